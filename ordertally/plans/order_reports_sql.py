@@ -242,3 +242,63 @@ DAILY_TOTALS_AS_OF = "WITH " + ORDERS.replace(
     "FROM order_log\n  WHERE sent_at <= TIMESTAMPTZ '2026-11-11 12:00:00+00' AND value IS NOT NULL") + """
 SELECT day_key, CAST(sum(price) AS DECIMAL(28,2)) AS sale_amount, count(*) AS order_count
 FROM orders GROUP BY ALL"""
+
+OPAQUE_TOTALS_SINK = "WITH " + ORDERS + """,
+sub AS (SELECT day_key, txid AS batch_id, sum(price) AS a FROM orders GROUP BY ALL)
+SELECT day_key, batch_id,
+       CAST(sum(a) OVER (PARTITION BY day_key ORDER BY batch_id) AS DECIMAL(28,2)) AS value,
+       CAST(sum(a) OVER (PARTITION BY day_key ORDER BY batch_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS DECIMAL(28,2)) AS prev_value
+FROM sub"""
+
+TOTALS_VERSION_HISTORY = "WITH cells AS (" + OPAQUE_TOTALS_SINK + """)
+SELECT day_key, batch_id,
+       CAST(row_number() OVER (PARTITION BY day_key ORDER BY batch_id DESC) AS INTEGER) AS version,
+       value, prev_value
+FROM cells
+QUALIFY version <= 1000"""
+
+COMPACT_TOTALS_TABLE = "WITH cells AS (" + OPAQUE_TOTALS_SINK + """)
+SELECT day_key, batch_id, value FROM cells
+QUALIFY row_number() OVER (PARTITION BY day_key ORDER BY batch_id DESC) = 1"""
+
+LOAD_ORDER_TABLE = "WITH " + ORDERS + """
+SELECT topic, topic_partition, msg_offset, sent_at, ts_ms,
+       make_timestamp(ts_ms * 1000)::TIMESTAMPTZ AS event_time, day_key, hour_key, minute_key,
+       consumer, product_name, price, country, province, city
+FROM orders"""
+
+# Orders kept by a watermark of the given delay, one transaction per batch.
+KEPT_AFTER_WATERMARK = """,
+marks AS (
+  SELECT txid, max(max_ts) OVER (ORDER BY txid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - {delay_ms} AS wm
+  FROM (SELECT txid, max(ts_ms) AS max_ts FROM orders GROUP BY txid)
+),
+kept AS (SELECT o.* FROM orders o JOIN marks m USING (txid) WHERE m.wm IS NULL OR o.ts_ms >= m.wm)"""
+
+PRODUCT_SLIDING_APPEND = "WITH " + ORDERS + KEPT_AFTER_WATERMARK.format(delay_ms=60000) + """,
+w AS (SELECT product_name, (ts_ms // 20000 - i) * 20000 AS start_ms FROM kept, range(3) r(i))
+SELECT product_name, make_timestamp(start_ms * 1000)::TIMESTAMPTZ AS window_start,
+       make_timestamp((start_ms + 60000) * 1000)::TIMESTAMPTZ AS window_end, count(*) AS units
+FROM w
+WHERE start_ms + 60000 <= (SELECT max(ts_ms) FROM orders) - 60000
+GROUP BY ALL"""
+
+REGION_HOUR_TOTALS_EXPIRING = "WITH " + ORDERS + KEPT_AFTER_WATERMARK.format(delay_ms=3600000) + """
+SELECT country, province, city,
+       make_timestamp((ts_ms - ts_ms % 3600000) * 1000)::TIMESTAMPTZ AS hour_start,
+       CAST(sum(price) AS DECIMAL(28,2)) AS sale_amount, count(*) AS order_count
+FROM kept GROUP BY ALL"""
+
+REGION_HOUR_TOTALS = "WITH " + ORDERS + """
+SELECT country, province, city, hour_key,
+       concat_ws('_', city, province, country, hour_key) AS region_hour_key,
+       CAST(sum(price) AS DECIMAL(28,2)) AS sale_amount, count(*) AS order_count
+FROM orders GROUP BY ALL"""
+
+ORDER_STREAM_SCAN = "SELECT value FROM order_log WHERE topic = 'orders'"
+
+RESUMABLE_INGEST = """
+SELECT txid, topic, topic_partition, msg_offset, msg_key, value, sent_at
+FROM order_log WHERE topic = 'orders'"""

@@ -1,0 +1,56 @@
+"""Delivering a stored log to a folder topic in transaction order, and running
+streaming jobs to completion after each delivery.
+
+This is how a historical log is replayed through the same streaming jobs that
+consume the live topic: transactions arrive in ascending txid ranges, and
+after each arrival every job runs once with ``trigger(availableNow=True)``,
+restarting from its checkpoint, exactly as a scheduled job would.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import StreamingQueryException
+
+from ordertally.sources import topic
+
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def txid_ranges(log: DataFrame, deliveries: int) -> list[tuple[int, int]]:
+    """Split the log's txid span into ``deliveries`` contiguous ranges."""
+    low, high = log.agg(F.min("txid"), F.max("txid")).first()
+    if low is None:
+        return []
+    step = max(1, -(-(high - low + 1) // deliveries))
+    return [(start, min(start + step - 1, high)) for start in range(low, high + 1, step)]
+
+
+def run_to_end(start: Callable[[], StreamingQuery], restarts: int = 3) -> int:
+    """Run a query until it has consumed everything available.
+
+    A failed run is restarted from its checkpoint up to ``restarts`` times;
+    returns how many restarts were needed.
+    """
+    for attempt in range(restarts + 1):
+        query = start()
+        try:
+            query.awaitTermination()
+            return attempt
+        except StreamingQueryException:
+            if attempt == restarts:
+                raise
+    return restarts
+
+
+def deliver_in_order(log: DataFrame, topic_dir: str, ranges: Iterable[tuple[int, int]],
+                     jobs: list[Callable[[], StreamingQuery]]) -> None:
+    """Deliver each txid range, then run every job over what has arrived."""
+    for first, last in ranges:
+        topic.append_transactions(log, topic_dir, first, last)
+        for job in jobs:
+            run_to_end(job)
