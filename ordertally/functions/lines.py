@@ -59,21 +59,30 @@ def price_token_value(token: Column) -> Column:
     return F.when(token.rlike(DECIMAL_NUMBER), token.try_cast(MONEY))
 
 
-def parse_line(tokens: Column) -> dict[str, Column]:
-    """Typed fields and reject reason of a tokenised line.
+def token_checks(tokens: Column) -> dict[str, Column]:
+    """First stage of parsing: token count and the two typed tokens.
 
-    Returns ``{field: Column}`` for the seven line fields plus
-    ``reject_reason``; typed fields are null on rejected lines.
+    ``_ts`` and ``_price`` are null when their token is invalid.
     """
     ts_token = F.get(tokens, 0)
-    price_token = F.get(tokens, 3)
-    price = price_token_value(price_token)
-    reason = (F.when(F.size(tokens) < 7, F.lit(TOO_FEW_FIELDS))
-              .when(~timestamp_token_valid(ts_token), F.lit(BAD_TIMESTAMP))
-              .when(price.isNull(), F.lit(BAD_PRICE)))
-    accepted = reason.isNull()
-    fields = {
-        "ts_ms": F.when(accepted, ts_token.try_cast("bigint")),
+    return {
+        "_n": F.size(tokens),
+        "_ts": F.when(timestamp_token_valid(ts_token), ts_token.try_cast("bigint")),
+        "_price": price_token_value(F.get(tokens, 3)),
+    }
+
+
+def reject_reason(n_tokens: Column, ts: Column, price: Column) -> Column:
+    """Second stage: the first failing check, or null for a good line."""
+    return (F.when(n_tokens < 7, F.lit(TOO_FEW_FIELDS))
+            .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
+            .when(price.isNull(), F.lit(BAD_PRICE)))
+
+
+def typed_fields(tokens: Column, ts: Column, price: Column, accepted: Column) -> dict[str, Column]:
+    """Third stage: the seven typed fields, null on rejected lines."""
+    return {
+        "ts_ms": F.when(accepted, ts),
         "consumer": F.when(accepted, F.get(tokens, 1)),
         "product_name": F.when(accepted, F.get(tokens, 2)),
         "price": F.when(accepted, price),
@@ -81,6 +90,15 @@ def parse_line(tokens: Column) -> dict[str, Column]:
         "province": F.when(accepted, F.get(tokens, 5)),
         "city": F.when(accepted, F.get(tokens, 6)),
     }
+
+
+def parse_line(tokens: Column) -> dict[str, Column]:
+    """Typed fields and reject reason of a tokenised line in one expression set
+    (for single-column uses; tables go through the staged form in
+    :func:`ordertally.operators.records.parse_order_records`)."""
+    checks = token_checks(tokens)
+    reason = reject_reason(checks["_n"], checks["_ts"], checks["_price"])
+    fields = typed_fields(tokens, checks["_ts"], checks["_price"], reason.isNull())
     fields["reject_reason"] = reason
     return fields
 

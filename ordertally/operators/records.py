@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordertally.functions import keys, lines
+from ordertally.schemas import MONEY
 
 MESSAGE_ID = ["topic", "topic_partition", "msg_offset"]
 ORDER_FIELDS = ["ts_ms", "consumer", "product_name", "price", "country", "province", "city"]
@@ -21,17 +23,29 @@ def drop_empty_records(log: DataFrame) -> DataFrame:
     return log.where(F.col("value").isNotNull() & (F.col("value") != ""))
 
 
-def parse_order_records(log: DataFrame, value: str = "value") -> DataFrame:
+def _tokenised(log: DataFrame) -> DataFrame:
+    """Non-empty lines with their tokens, checked tokens and reject reason.
+
+    Each stage is its own projection over named columns, so every expression
+    (split, regular expressions, casts) is evaluated once per line.
+    """
+    tokenised = drop_empty_records(log).withColumn("_tokens", lines.line_tokens(F.col("value")))
+    checked = tokenised.withColumns(lines.token_checks(F.col("_tokens")))
+    return checked.withColumn("reject_reason", lines.reject_reason(
+        F.col("_n"), F.col("_ts"), F.col("_price")))
+
+
+def parse_order_records(log: DataFrame) -> DataFrame:
     """Add the typed order fields and ``reject_reason`` to non-empty lines.
 
     Bad lines are tagged instead of failing the job, so one malformed message
     can never stop a stream on every restart. Reasons, first match wins:
     ``too_few_fields``, ``bad_timestamp``, ``bad_price``.
     """
-    non_empty = drop_empty_records(log) if value == "value" else log.where(
-        F.col(value).isNotNull() & (F.col(value) != ""))
-    tokenised = non_empty.withColumn("_tokens", lines.line_tokens(F.col(value)))
-    return tokenised.withColumns(lines.parse_line(F.col("_tokens"))).drop("_tokens")
+    staged = _tokenised(log)
+    fields = lines.typed_fields(F.col("_tokens"), F.col("_ts"), F.col("_price"),
+                                F.col("reject_reason").isNull())
+    return staged.withColumns(fields).drop("_tokens", "_n", "_ts", "_price")
 
 
 def dedupe_messages(log: DataFrame) -> DataFrame:
@@ -42,16 +56,40 @@ def dedupe_messages(log: DataFrame) -> DataFrame:
 def accepted_orders(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Orders: accepted lines, once per message, with their message columns.
 
+    Accepted lines are selected with a generator (one row for a good line,
+    none for a bad one) rather than a filter, so the optimizer cannot copy the
+    parsing expressions into a pushed-down predicate and evaluate them twice.
     Parsing happens before the dedupe so that only the narrow typed columns a
-    query needs cross the shuffle, never the raw line.
+    query needs cross the shuffle, never the raw line. Copies of a message are
+    identical rows, so the dedupe is a ``distinct``: a hash aggregate without
+    per-column buffers (``dropDuplicates`` would keep ``first()`` buffers and
+    fall back to a sort-based aggregate for text columns).
     """
-    parsed = parse_order_records(log).where(F.col("reject_reason").isNull()).drop("reject_reason")
-    return dedupe_messages(parsed) if dedupe else parsed
+    staged = _tokenised(log)
+    order = F.struct(*[c.alias(name) for name, c in lines.typed_fields(
+        F.col("_tokens"), F.col("_ts"), F.col("_price"), F.lit(True)).items()])
+    keep = F.when(F.col("reject_reason").isNull(), F.array(order)).otherwise(
+        F.array().cast(T.ArrayType(order_struct_type())))
+    others = [c for c in log.columns if c != "value"]
+    parsed = staged.select(*others, F.inline(keep))
+    return parsed.distinct() if dedupe else parsed
+
+
+def order_struct_type() -> T.StructType:
+    return T.StructType([
+        T.StructField("ts_ms", T.LongType()),
+        T.StructField("consumer", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("price", MONEY),
+        T.StructField("country", T.StringType()),
+        T.StructField("province", T.StringType()),
+        T.StructField("city", T.StringType()),
+    ])
 
 
 def rejected_lines(log: DataFrame) -> DataFrame:
     """Non-empty lines that failed parsing, with message id and reason."""
-    parsed = parse_order_records(log).where(F.col("reject_reason").isNotNull())
+    parsed = _tokenised(log).where(F.col("reject_reason").isNotNull())
     return parsed.select(*MESSAGE_ID, "txid", "sent_at", "value", "reject_reason")
 
 

@@ -14,20 +14,20 @@ FORECAST_REGION = ["country"]
 
 
 def distinct_consumers_by_day_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.distinct_consumers_by_day(orders(spark, folder))
+    return approx.distinct_consumers_by_day(orders(spark, folder, "ts_ms", "consumer"))
 
 
 def product_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.product_price_quantiles(orders(spark, folder))
+    return approx.product_price_quantiles(orders(spark, folder, "product_name", "price"))
 
 
 def heavy_hitter_products_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.heavy_hitter_products(orders(spark, folder))
+    return approx.heavy_hitter_products(orders(spark, folder, "ts_ms", "product_name"))
 
 
 def hourly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's hourly sales amount forecast for the day after the log ends."""
-    hourly = forecast.hourly_region_amounts(orders(spark, folder), FORECAST_REGION)
+    hourly = forecast.hourly_region_amounts(orders(spark, folder, "ts_ms", "price", *FORECAST_REGION), FORECAST_REGION)
     end = forecast.last_day(hourly)
     target = (end or dt.date(1970, 1, 1)) + dt.timedelta(days=1)
     return forecast.forecast_day(hourly, FORECAST_REGION, target)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertally.functions import keys
 from ordertally.operators import lookups, totals, windows
-from ordertally.plans.order_reports import orders
+from ordertally.plans.order_reports import AMOUNTS, REGION_AMOUNTS, orders
 from ordertally.sources import tables
 
 
@@ -20,32 +20,32 @@ def split_request_keys(spark: SparkSession, folder: str) -> DataFrame:
 def state_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     requests = lookups.calls_of(tables.lookup_requests(spark, folder), lookups.SALE_AMOUNT_OF_DAY)
     key_rows = lookups.split_request_keys(requests)
-    daily = totals.daily_sales_amount(orders(spark, folder))
+    daily = totals.daily_sales_amount(orders(spark, folder, *AMOUNTS))
     return lookups.state_lookup_join(key_rows, daily).withColumn("pos", F.col("pos").cast("int"))
 
 
 def lookup_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    daily = totals.daily_sales_amount(orders(spark, folder))
+    daily = totals.daily_sales_amount(orders(spark, folder, *AMOUNTS))
     answer = lookups.lookup_daily_sales(tables.lookup_requests(spark, folder), daily)
     return answer.withColumn("pos", F.col("pos").cast("int"))
 
 
 def lookup_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
-    daily = totals.daily_order_count(orders(spark, folder))
+    daily = totals.daily_order_count(orders(spark, folder, *AMOUNTS))
     answer = lookups.lookup_daily_orders(tables.lookup_requests(spark, folder), daily)
     return answer.withColumn("pos", F.col("pos").cast("int"))
 
 
 def lookup_region_hour_sales(spark: SparkSession, folder: str,
                              drop_missing: bool = False) -> DataFrame:
-    region_hours = totals.region_hour_totals(orders(spark, folder))
+    region_hours = totals.region_hour_totals(orders(spark, folder, *REGION_AMOUNTS))
     answer = lookups.lookup_region_hour_sales(tables.lookup_requests(spark, folder),
                                               region_hours, drop_missing)
     return answer.withColumn("pos", F.col("pos").cast("int"))
 
 
 def lookup_product_window(spark: SparkSession, folder: str) -> DataFrame:
-    sliding = windows.product_sales_sliding(orders(spark, folder))
+    sliding = windows.product_sales_sliding(orders(spark, folder, "ts_ms", "product_name"))
     answer = lookups.lookup_product_window(tables.lookup_requests(spark, folder), sliding)
     return answer.select("request_id", F.col("pos").cast("int"), "product_name", "window_end", "units")
 
@@ -57,7 +57,7 @@ def lookup_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
     their (request_id, pos) ids and left-joined back to the key rows.
     """
     requests = tables.lookup_requests(spark, folder)
-    o = orders(spark, folder)
+    o = orders(spark, folder, *REGION_AMOUNTS, "product_name")
     daily = totals.daily_sales_and_orders(o)
     answered = (
         lookups.lookup_daily_sales(requests, daily).select("request_id", "pos")

@@ -16,9 +16,22 @@ from ordertally.sources import tables
 MESSAGE_ID = records.MESSAGE_ID
 
 
-def orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted orders, once per message, from the log in ``folder``."""
-    return records.accepted_orders(tables.order_log(spark, folder))
+# Columns an order carries besides its message id.
+ORDER_COLUMNS = ("txid", "sent_at", *records.ORDER_FIELDS)
+AMOUNTS = ("ts_ms", "price")
+REGION_AMOUNTS = ("ts_ms", "price", "country", "province", "city")
+
+
+def orders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Accepted orders from the log in ``folder``, once per message.
+
+    Only the message id and ``columns`` (default: all) are kept before the
+    dedupe, so the shuffle carries just what the query reads. Copies of a
+    message are identical rows, so a distinct over the id and these columns
+    keeps each message once; it plans as a hash aggregate with no buffers.
+    """
+    parsed = records.accepted_orders(tables.order_log(spark, folder), dedupe=False)
+    return parsed.select(*MESSAGE_ID, *(columns or ORDER_COLUMNS)).distinct()
 
 
 def drop_empty_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,71 +71,71 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_daily_subtotals(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.batch_daily_subtotals(orders(spark, folder))
+    return totals.batch_daily_subtotals(orders(spark, folder, "txid", *AMOUNTS))
 
 
 def daily_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.daily_sales_amount(orders(spark, folder))
+    return totals.daily_sales_amount(orders(spark, folder, *AMOUNTS))
 
 
 def daily_order_count(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.daily_order_count(orders(spark, folder))
+    return totals.daily_order_count(orders(spark, folder, *AMOUNTS))
 
 
 def daily_sales_and_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.daily_sales_and_orders(orders(spark, folder))
+    return totals.daily_sales_and_orders(orders(spark, folder, *AMOUNTS))
 
 
 def region_hour_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.region_hour_totals(orders(spark, folder)).select(
+    return totals.region_hour_totals(orders(spark, folder, *REGION_AMOUNTS)).select(
         *totals.REGION, "hour_key", "region_hour_key", "sale_amount")
 
 
 def region_hour_order_count(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.region_hour_totals(orders(spark, folder)).select(
+    return totals.region_hour_totals(orders(spark, folder, *REGION_AMOUNTS)).select(
         *totals.REGION, "hour_key", "region_hour_key", "order_count")
 
 
 def minute_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.minute_sales_amount(orders(spark, folder))
+    return totals.minute_sales_amount(orders(spark, folder, *AMOUNTS))
 
 
 def totals_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """New running totals of each day after every batch (txid) that touched it."""
-    sub = totals.batch_daily_subtotals(orders(spark, folder))
+    sub = totals.batch_daily_subtotals(orders(spark, folder, "txid", *AMOUNTS))
     run = totals.running_totals(sub, ["day_key"], "txid", ["sale_amount", "order_count"])
     return run.select("day_key", "txid", "sale_amount", "order_count")
 
 
 def region_hour_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """New running amount of each region-hour after every batch that touched it."""
-    sub = (records.with_hour_key(orders(spark, folder))
+    sub = (records.with_hour_key(orders(spark, folder, "txid", *REGION_AMOUNTS))
            .groupBy(*totals.REGION, "hour_key", "txid").agg(totals.sale_amount()))
     run = totals.running_totals(sub, [*totals.REGION, "hour_key"], "txid", ["sale_amount"])
     return run.select(*totals.REGION, "hour_key", "txid", "sale_amount")
 
 
 def product_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.product_sales_sliding(orders(spark, folder))
+    return windows.product_sales_sliding(orders(spark, folder, "ts_ms", "product_name"))
 
 
 def top_products_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.top_products_per_window(windows.product_sales_sliding(orders(spark, folder)))
+    return windows.top_products_per_window(windows.product_sales_sliding(orders(spark, folder, "ts_ms", "product_name")))
 
 
 def product_daily_units(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.product_daily_units(orders(spark, folder))
+    return totals.product_daily_units(orders(spark, folder, "ts_ms", "product_name", "price"))
 
 
 def top_products_by_day(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    ranked = windows.top_n(totals.product_daily_units(orders(spark, folder)),
+    ranked = windows.top_n(totals.product_daily_units(orders(spark, folder, "ts_ms", "product_name", "price")),
                            ["day_key"], n, "units", "product_name")
     return ranked.select("day_key", F.col("rank").cast("int"), "product_name", "units", "sale_amount")
 
 
 def late_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: orders, and those sent at or after the next UTC midnight."""
-    o = records.with_day_key(orders(spark, folder))
+    o = records.with_day_key(orders(spark, folder, "sent_at", *AMOUNTS))
     next_midnight_ms = (F.floor(F.col("ts_ms") / 86_400_000) + 1) * 86_400_000
     sent_ms = F.unix_millis(F.col("sent_at"))
     late = sent_ms >= next_midnight_ms
@@ -139,7 +152,7 @@ def region_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     ``rollup`` expands each row once per level before one partial aggregate,
     so all four levels come from a single exchange.
     """
-    o = records.with_day_key(orders(spark, folder))
+    o = records.with_day_key(orders(spark, folder, *REGION_AMOUNTS))
     rolled = (o.rollup("day_key", "country", "province", "city")
               .agg(totals.sale_amount(), totals.order_count(),
                    F.grouping_id().alias("_gid")))
@@ -156,7 +169,7 @@ def hourly_daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     Both sides come from the same deduplicated orders; the region-hour side is
     rolled up to the day before the join, so the join is day-to-day.
     """
-    o = orders(spark, folder)
+    o = orders(spark, folder, *REGION_AMOUNTS)
     daily = totals.daily_sales_and_orders(o)
     hourly = (totals.region_hour_totals(o)
               .groupBy(F.substring("hour_key", 1, 8).alias("day_key"))
@@ -209,4 +222,5 @@ def daily_totals_as_of(spark: SparkSession, folder: str,
     """
     cutoff = F.to_timestamp(F.lit(as_of))
     log = tables.order_log(spark, folder).where(F.col("sent_at") <= cutoff)
-    return totals.daily_sales_and_orders(records.accepted_orders(log))
+    accepted = records.accepted_orders(log, dedupe=False)
+    return totals.daily_sales_and_orders(accepted.select(*MESSAGE_ID, *AMOUNTS).distinct())

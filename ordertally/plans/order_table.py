@@ -76,7 +76,9 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 def load(spark: SparkSession, log: DataFrame, table_dir: str) -> None:
     """Upsert the accepted orders and rejected lines of ``log`` by message id."""
     ids = records.MESSAGE_ID
-    new_orders = records.with_time_keys(records.accepted_orders(log)).join(
+    accepted = records.accepted_orders(log, dedupe=False).select(
+        *ids, "sent_at", *records.ORDER_FIELDS).distinct()
+    new_orders = records.with_time_keys(accepted).join(
         read_orders(spark, table_dir).select(*ids), ids, "left_anti")
     (new_orders.select(*[f.name for f in ORDER_TABLE.fields])
      .write.mode("append").partitionBy("day_key").parquet(f"{table_dir}/orders"))

@@ -58,7 +58,7 @@ def produce_order_messages(spark: SparkSession, folder: str, topic_name: str = "
 
 
 def encode_order_records(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.encode_orders(orders(spark, folder))
+    return publish.encode_orders(orders(spark, folder, *records.ORDER_FIELDS))
 
 
 def publish_order_messages(spark: SparkSession, folder: str, target: str = "orders_copy",
@@ -77,4 +77,4 @@ def publish_order_messages(spark: SparkSession, folder: str, target: str = "orde
 
 
 def catalog_price_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.catalog_price_mismatches(orders(spark, folder), tables.products(spark, folder))
+    return publish.catalog_price_mismatches(orders(spark, folder, "product_name", "price"), tables.products(spark, folder))

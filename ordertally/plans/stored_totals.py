@@ -60,7 +60,7 @@ def seller_cells(trades: DataFrame) -> DataFrame:
 
 def _opaque_table(spark: SparkSession, folder: str, job: str) -> BatchTable:
     table = BatchTable(spark, f"{work_dir(spark, job)}/daily_cells", OPAQUE_DAILY)
-    table.write_many(opaque_daily_cells(orders(spark, folder)), transactional=False)
+    table.write_many(opaque_daily_cells(orders(spark, folder, "txid", "ts_ms", "price")), transactional=False)
     return table
 
 

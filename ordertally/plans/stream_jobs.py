@@ -231,13 +231,13 @@ def serve_product_minute_sales(spark: SparkSession, folder: str) -> DataFrame:
 def product_sliding_append(spark: SparkSession, folder: str) -> DataFrame:
     """Closed sliding windows as an append-mode stream with a one-minute
     watermark emits them, one delivery transaction per micro-batch."""
-    o = orders(spark, folder)
+    o = orders(spark, folder, "txid", "ts_ms", "product_name")
     return late_data.closed_sliding_counts(o, "txid", 60_000).select(
         "product_name", "window_start", "window_end", "units")
 
 
 def region_hour_totals_expiring(spark: SparkSession, folder: str) -> DataFrame:
     """Region-hour totals with a one-hour watermark, one transaction per micro-batch."""
-    o = orders(spark, folder)
+    o = orders(spark, folder, "txid", "ts_ms", "price", "country", "province", "city")
     return late_data.expiring_region_hour_totals(o, "txid", 3_600_000).select(
         "country", "province", "city", "hour_start", "sale_amount", "order_count")
