@@ -40,7 +40,9 @@ def line_tokens(value: Column) -> Column:
     Empty tokens between two spaces are kept; an all-space line becomes the
     single empty token.
     """
-    return F.split(F.rtrim(F.translate(value, '"', "")), " ")
+    # replace() deletes a literal substring with a byte search; it is far
+    # cheaper per row than translate(), which maps every character.
+    return F.split(F.rtrim(F.replace(value, F.lit('"'), F.lit(""))), " ")
 
 
 def timestamp_token_valid(token: Column) -> Column:

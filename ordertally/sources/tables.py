@@ -17,8 +17,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
+def rebalance_orders(log: DataFrame, partitions: int) -> DataFrame:
+    """Spread rows evenly over ``partitions`` tasks; contents are unchanged."""
+    return log.repartition(partitions)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer splits than the session has cores.
+
+    Parsing is the costliest per-row work; a log stored as a few large
+    unsplittable files would otherwise be parsed by a few tasks. A scan of
+    many files already has enough splits and is left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return rebalance_orders(df, cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def order_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "order_log")
+    """The raw order log, spread over the session's cores when under-split."""
+    return spread_if_narrow(read_table(spark, folder, "order_log"))
 
 
 def shop_orders(spark: SparkSession, folder: str) -> DataFrame:
