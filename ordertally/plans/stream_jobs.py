@@ -18,7 +18,8 @@ from ordertally.plans.order_reports import orders
 from ordertally.session import work_dir
 from ordertally.sources import tables, topic
 from ordertally.streaming import jobs
-from ordertally.streaming.delivery import AVAILABLE_NOW, deliver_in_order, run_to_end, txid_ranges
+from ordertally.streaming.delivery import (AVAILABLE_NOW, CONTINUOUS, deliver_in_order, run_to_end,
+                                           txid_ranges)
 from ordertally.streaming.store import BatchTable
 
 # Number of deliveries a log is replayed in.
@@ -41,16 +42,16 @@ def order_stream_scan(spark: SparkSession, folder: str, topic_name: str = "order
     log = _order_log(spark, folder)
     ranges = txid_ranges(log, DELIVERIES)
 
-    def scan(skip_all: bool = False):
+    def scan(skip_all: bool = False, trigger: dict = CONTINUOUS):
         stream = topic.order_stream(spark, topic_dir, topic_name).select("value")
         if skip_all:
             stream = stream.where(F.lit(False))
         return (stream.writeStream.format("parquet").option("path", out)
-                .option("checkpointLocation", ckpt).trigger(**AVAILABLE_NOW).start())
+                .option("checkpointLocation", ckpt).trigger(**trigger).start())
 
     if start == "latest":
         topic.append_transactions(log, topic_dir, ranges[0][0], ranges[-1][1])
-        run_to_end(lambda: scan(skip_all=True))
+        run_to_end(lambda: scan(skip_all=True, trigger=AVAILABLE_NOW))
         ranges = []
     deliver_in_order(log, topic_dir, ranges, [scan])
     try:
@@ -69,17 +70,19 @@ def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
     def ingest():
         return (topic.order_stream(spark, topic_dir, "orders").writeStream.format("parquet")
                 .option("path", out).option("checkpointLocation", ckpt)
-                .trigger(**AVAILABLE_NOW).start())
+                .trigger(**CONTINUOUS).start())
 
     deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [ingest])
     return spark.read.schema(schemas.ORDER_LOG).parquet(out)
 
 
-def _daily_totals_run(spark: SparkSession, folder: str, job: str, fail_batches=()):
+def _daily_totals_run(spark: SparkSession, folder: str, job: str, fail_batches=(),
+                      stop_after=()):
     """Run the daily totals stream with its quarantine; returns the totals table.
 
     ``fail_batches`` names micro-batch ids whose first publish attempt fails
-    after its rows are written but before they are committed.
+    after its rows are written but before they are committed; ``stop_after``
+    names deliveries after which the jobs are stopped and restarted.
     """
     run = work_dir(spark, job)
     topic_dir = f"{run}/topic"
@@ -98,14 +101,15 @@ def _daily_totals_run(spark: SparkSession, folder: str, job: str, fail_batches=(
 
     def totals_job():
         return jobs.start_totals(jobs.daily_totals(topic.order_stream(spark, topic_dir)),
-                                 publish_or_fail, f"{run}/checkpoint/totals", AVAILABLE_NOW)
+                                 publish_or_fail, f"{run}/checkpoint/totals", CONTINUOUS)
 
     def quarantine_job():
         return jobs.start_quarantine(topic.order_stream(spark, topic_dir), f"{run}/quarantine",
-                                     f"{run}/checkpoint/quarantine", AVAILABLE_NOW)
+                                     f"{run}/checkpoint/quarantine", CONTINUOUS)
 
     log = _order_log(spark, folder)
-    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [totals_job, quarantine_job])
+    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [totals_job, quarantine_job],
+                     stop_after)
     return table
 
 
@@ -115,9 +119,11 @@ def ingest_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restart_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily totals through stops after every delivery and failed publishes of
-    micro-batches 1 and 2, each restarted from the checkpoint."""
-    table = _daily_totals_run(spark, folder, "restart_daily_totals", fail_batches=(1, 2))
+    """Daily totals through a stop after the first and second deliveries and
+    failed publishes of micro-batches 1 and 2, each restarted from the
+    checkpoint."""
+    table = _daily_totals_run(spark, folder, "restart_daily_totals", fail_batches=(1, 2),
+                              stop_after=(0, 1))
     return table.current(["day_key"]).select("day_key", "sale_amount", "order_count")
 
 
@@ -130,11 +136,11 @@ def _region_hour_run(spark: SparkSession, folder: str, job: str) -> BatchTable:
 
     def totals_job():
         return jobs.start_totals(jobs.region_hour_totals(topic.order_stream(spark, topic_dir)),
-                                 publish, f"{run}/checkpoint/totals", AVAILABLE_NOW)
+                                 publish, f"{run}/checkpoint/totals", CONTINUOUS)
 
     def quarantine_job():
         return jobs.start_quarantine(topic.order_stream(spark, topic_dir), f"{run}/quarantine",
-                                     f"{run}/checkpoint/quarantine", AVAILABLE_NOW)
+                                     f"{run}/checkpoint/quarantine", CONTINUOUS)
 
     log = _order_log(spark, folder)
     deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [totals_job, quarantine_job])
@@ -160,7 +166,7 @@ def ingest_seller_totals(spark: SparkSession, folder: str) -> DataFrame:
     def totals_job():
         stream = spark.readStream.schema(schemas.SELLER_TRADES).parquet(topic_dir)
         return jobs.start_totals(jobs.seller_totals(stream), publish,
-                                 f"{run}/checkpoint", AVAILABLE_NOW)
+                                 f"{run}/checkpoint", CONTINUOUS)
 
     trades = tables.seller_trades(spark, folder)
     deliver_in_order(trades, topic_dir, txid_ranges(trades, DELIVERIES), [totals_job])
@@ -217,7 +223,7 @@ def serve_product_minute_sales(spark: SparkSession, folder: str) -> DataFrame:
 
     def counts_job():
         return jobs.start_totals(jobs.sliding_counts(topic.order_stream(spark, topic_dir)),
-                                 publish, f"{run}/checkpoint/counts", AVAILABLE_NOW)
+                                 publish, f"{run}/checkpoint/counts", CONTINUOUS)
 
     log = _order_log(spark, folder)
     deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [counts_job])

@@ -3,8 +3,9 @@ streaming jobs to completion after each delivery.
 
 This is how a historical log is replayed through the same streaming jobs that
 consume the live topic: transactions arrive in ascending txid ranges, and
-after each arrival every job runs once with ``trigger(availableNow=True)``,
-restarting from its checkpoint, exactly as a scheduled job would.
+after each arrival every job processes what has arrived before the next range
+is delivered. Jobs can be stopped between deliveries and are then restarted
+from their checkpoints, exactly as a redeployed job would be.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.errors import StreamingQueryException
 from ordertally.sources import topic
 
 AVAILABLE_NOW = {"availableNow": True}
+# Back-to-back micro-batches for a query that keeps running between deliveries.
+CONTINUOUS = {"processingTime": "0 seconds"}
 
 
 def txid_ranges(log: DataFrame, deliveries: int) -> list[tuple[int, int]]:
@@ -47,10 +50,44 @@ def run_to_end(start: Callable[[], StreamingQuery], restarts: int = 3) -> int:
     return restarts
 
 
+def drain(job: Callable[[], StreamingQuery], query: StreamingQuery,
+          restarts: int = 3) -> StreamingQuery:
+    """Wait until ``query`` has processed everything available.
+
+    A query that fails meanwhile is started again from its checkpoint (up to
+    ``restarts`` times); returns the query that is now running.
+    """
+    for attempt in range(restarts + 1):
+        try:
+            query.processAllAvailable()
+            return query
+        except StreamingQueryException:
+            if attempt == restarts:
+                raise
+            query = job()
+    return query
+
+
 def deliver_in_order(log: DataFrame, topic_dir: str, ranges: Iterable[tuple[int, int]],
-                     jobs: list[Callable[[], StreamingQuery]]) -> None:
-    """Deliver each txid range, then run every job over what has arrived."""
-    for first, last in ranges:
-        topic.append_transactions(log, topic_dir, first, last)
-        for job in jobs:
-            run_to_end(job)
+                     jobs: list[Callable[[], StreamingQuery]],
+                     stop_after: Iterable[int] = ()) -> None:
+    """Start every job once, deliver each txid range and let the jobs catch
+    up before the next range arrives, so micro-batches follow txid order.
+
+    ``stop_after`` names delivery indexes after which all jobs are stopped and
+    started again from their checkpoints.
+    """
+    stops = set(stop_after)
+    running: list[StreamingQuery] = []
+    try:
+        for index, (first, last) in enumerate(ranges):
+            topic.append_transactions(log, topic_dir, first, last)
+            running = running or [job() for job in jobs]
+            running = [drain(job, query) for job, query in zip(jobs, running)]
+            if index in stops:
+                for query in running:
+                    query.stop()
+                running = [job() for job in jobs]
+    finally:
+        for query in running:
+            query.stop()

@@ -88,8 +88,14 @@ def start_quarantine(log_stream: DataFrame, out_dir: str, checkpoint: str,
 
 def publisher(table: BatchTable, transactional: bool,
               shape: Callable[[DataFrame, int], DataFrame] | None = None):
-    """foreachBatch function storing each micro-batch's rows as one batch id."""
+    """foreachBatch function storing each micro-batch's rows as one batch id.
+
+    A batch without rows (a batch that only moved the watermark) stores
+    nothing: there is no total to publish and nothing a replay could repeat.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = shape(batch, batch_id) if shape else batch.withColumn("batch_id", F.lit(batch_id))
         table.write(rows, batch_id, transactional)
     return publish
