@@ -125,3 +125,50 @@ def lookup_product_window(requests: DataFrame, sliding_counts: DataFrame) -> Dat
     joined = key_rows.join(counts, ["request_key", "window_end"], "inner")
     return joined.select("request_id", "pos", F.col("request_key").alias("product_name"),
                          "window_start", "window_end", "units")
+
+
+# Which totals a lookup function reads.
+KEY_KINDS = {
+    SALE_AMOUNT_OF_DAY: "day",
+    ORDERS_OF_DAY: "day",
+    SALE_AMOUNT_OF_REGION_HOUR: "region_hour",
+    UNITS_OF_PRODUCT_LAST_MINUTE: "product_window",
+}
+
+
+def key_kind(fn: F.Column) -> F.Column:
+    """The kind of totals ``fn`` reads; null for an unknown function."""
+    kind = F.lit(None).cast("string")
+    for name, value in reversed(KEY_KINDS.items()):
+        kind = F.when(fn == name, F.lit(value)).otherwise(kind)
+    return kind
+
+
+def probe_window_end_ms(fn: F.Column, requested_at: F.Column) -> F.Column:
+    """Window end probed by a product lookup (epoch ms); 0 for other kinds."""
+    as_of_ms = F.unix_millis(requested_at)
+    return F.when(fn == UNITS_OF_PRODUCT_LAST_MINUTE,
+                  as_of_ms - F.pmod(as_of_ms, F.lit(WINDOW_SLIDE_MS))).otherwise(F.lit(0))
+
+
+def answerable_keys(orders: DataFrame) -> DataFrame:
+    """Distinct ``(kind, key, window_end_ms)`` the published totals can answer.
+
+    Each order contributes its day, its region-hour key and its product in
+    each of its three sliding windows (by window end).
+    """
+    ts = F.col("ts_ms")
+    first_end = ts - F.pmod(ts, F.lit(WINDOW_SLIDE_MS)) + F.lit(WINDOW_SLIDE_MS)
+    entries = [
+        F.struct(F.lit("day").alias("kind"), keys.day_key(ts).alias("key"),
+                 F.lit(0).cast("bigint").alias("window_end_ms")),
+        F.struct(F.lit("region_hour").alias("kind"),
+                 keys.region_hour_key(F.col("city"), F.col("province"), F.col("country"),
+                                      keys.hour_key(ts)).alias("key"),
+                 F.lit(0).cast("bigint").alias("window_end_ms")),
+    ] + [
+        F.struct(F.lit("product_window").alias("kind"), F.col("product_name").alias("key"),
+                 (first_end + F.lit(i * WINDOW_SLIDE_MS)).cast("bigint").alias("window_end_ms"))
+        for i in range(WINDOW_LENGTH_MS // WINDOW_SLIDE_MS)
+    ]
+    return orders.select(F.inline(F.array(*entries))).distinct()

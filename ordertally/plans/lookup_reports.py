@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions import keys
-from ordertally.operators import lookups, totals, windows
+from ordertally.operators import lookups, records, totals, windows
 from ordertally.plans.order_reports import AMOUNTS, REGION_AMOUNTS, orders
 from ordertally.sources import tables
 
@@ -53,22 +53,19 @@ def lookup_product_window(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per function and UTC call day: key occurrences and how many were answered.
 
-    The orders are parsed once and feed all four totals; answers are reduced to
-    their (request_id, pos) ids and left-joined back to the key rows.
+    A key is answered when the totals hold a row for it, which depends only
+    on which keys occur, not on how often. So one pass over the orders (no
+    dedupe needed) emits every answerable key of the four functions, a
+    distinct reduces them, and one join tags each requested key as a hit.
     """
     requests = tables.lookup_requests(spark, folder)
-    o = orders(spark, folder, *REGION_AMOUNTS, "product_name")
-    daily = totals.daily_sales_and_orders(o)
-    answered = (
-        lookups.lookup_daily_sales(requests, daily).select("request_id", "pos")
-        .unionByName(lookups.lookup_daily_orders(requests, daily).select("request_id", "pos"))
-        .unionByName(lookups.lookup_region_hour_sales(requests, totals.region_hour_totals(o),
-                                                      drop_missing=True).select("request_id", "pos"))
-        .unionByName(lookups.lookup_product_window(requests, windows.product_sales_sliding(o))
-                     .select("request_id", "pos"))
-        .withColumn("_hit", F.lit(1)))
-    key_rows = lookups.split_request_keys(requests).select(
-        "request_id", "pos", "fn", keys.utc_day(F.col("requested_at")).alias("call_day"))
-    joined = key_rows.join(answered, ["request_id", "pos"], "left")
+    o = records.accepted_orders(tables.order_log(spark, folder), dedupe=False)
+    answerable = lookups.answerable_keys(o).withColumn("_hit", F.lit(1))
+    key_rows = lookups.split_request_keys(requests)
+    probes = key_rows.select(
+        "fn", keys.utc_day(F.col("requested_at")).alias("call_day"),
+        lookups.key_kind(F.col("fn")).alias("kind"), F.col("request_key").alias("key"),
+        lookups.probe_window_end_ms(F.col("fn"), F.col("requested_at")).alias("window_end_ms"))
+    joined = probes.join(answerable, ["kind", "key", "window_end_ms"], "left")
     return joined.groupBy("fn", "call_day").agg(
         F.count(F.lit(1)).alias("keys"), F.count("_hit").alias("hits"))

@@ -166,19 +166,24 @@ def region_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals against the sum of their region-hour totals.
 
-    Both sides come from the same deduplicated orders; the region-hour side is
-    rolled up to the day before the join, so the join is day-to-day.
+    Both levels come from one grouping-sets aggregate over the deduplicated
+    orders (one scan, one exchange); the region-hour rows are then rolled up
+    to their day and joined day-to-day with the daily rows.
     """
-    o = orders(spark, folder, *REGION_AMOUNTS)
-    daily = totals.daily_sales_and_orders(o)
-    hourly = (totals.region_hour_totals(o)
+    o = records.with_hour_key(records.with_day_key(orders(spark, folder, *REGION_AMOUNTS)))
+    levels = (o.groupingSets([["day_key"], ["day_key", *totals.REGION, "hour_key"]],
+                             "day_key", *totals.REGION, "hour_key")
+              .agg(F.sum("price").alias("amount"), F.grouping_id().alias("_gid")))
+    daily = levels.where(F.col("_gid") != 0).select("day_key", F.col("amount").alias("daily_amount"))
+    hourly = (levels.where(F.col("_gid") == 0)
               .groupBy(F.substring("hour_key", 1, 8).alias("day_key"))
-              .agg(F.sum("sale_amount").alias("hourly_amount")))
+              .agg(F.sum("amount").alias("hourly_amount")))
     joined = daily.join(hourly, "day_key", "left")
     hourly_amount = F.coalesce(F.col("hourly_amount"), F.lit(0)).cast(totals.TOTAL)
     return joined.select(
-        "day_key", F.col("sale_amount").alias("daily_amount"), hourly_amount.alias("hourly_amount"),
-        (F.col("sale_amount") - hourly_amount).cast("decimal(29,2)").alias("diff"))
+        "day_key", F.col("daily_amount").cast(totals.TOTAL).alias("daily_amount"),
+        hourly_amount.alias("hourly_amount"),
+        (F.col("daily_amount") - hourly_amount).cast("decimal(29,2)").alias("diff"))
 
 
 def partition_load_counts(spark: SparkSession, folder: str) -> DataFrame:
