@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordertally.functions import keys, lines
 
@@ -31,6 +32,21 @@ def bounded_broadcast(small: DataFrame, max_rows: int = CATALOG_BROADCAST_ROWS)
     return F.broadcast(small) if small.count() <= max_rows else small
 
 
+def route_messages(messages: DataFrame, key: str, partitions: int,
+                   out: str = "topic_partition") -> DataFrame:
+    """Add the partition each message is routed to.
+
+    Text keys use the integer after their last dot (see
+    :func:`ordertally.functions.keys.route_by_key_suffix`); keys of any other
+    type use the length of their text modulo ``partitions``.
+    """
+    if isinstance(messages.schema[key].dataType, T.StringType):
+        route = keys.route_by_key_suffix(F.col(key), partitions)
+    else:
+        route = F.pmod(F.length(F.col(key).cast("string")), F.lit(partitions))
+    return messages.withColumn(out, route)
+
+
 def split_address(shop_orders: DataFrame) -> DataFrame:
     parts = keys.address_parts(F.col("address"))
     return shop_orders.select("order_id", "address", parts["country"].alias("country"),

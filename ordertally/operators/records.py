@@ -18,6 +18,16 @@ MESSAGE_ID = ["topic", "topic_partition", "msg_offset"]
 ORDER_FIELDS = ["ts_ms", "consumer", "product_name", "price", "country", "province", "city"]
 
 
+def project_columns(df: DataFrame, *columns: str) -> DataFrame:
+    """Keep the named columns; rows are neither dropped nor deduplicated."""
+    return df.select(*columns)
+
+
+def drop_null_results(df: DataFrame, *columns: str) -> DataFrame:
+    """Drop rows where any of ``columns`` is null (a lookup that found nothing)."""
+    return df.dropna(subset=list(columns))
+
+
 def drop_empty_records(log: DataFrame) -> DataFrame:
     """Drop lines that are null or the empty string; white space is kept."""
     return log.where(F.col("value").isNotNull() & (F.col("value") != ""))
@@ -35,14 +45,20 @@ def _tokenised(log: DataFrame) -> DataFrame:
         F.col("_n"), F.col("_ts"), F.col("_price")))
 
 
-def parse_order_records(log: DataFrame) -> DataFrame:
+def parse_order_records(log: DataFrame, strict: bool = False) -> DataFrame:
     """Add the typed order fields and ``reject_reason`` to non-empty lines.
 
     Bad lines are tagged instead of failing the job, so one malformed message
     can never stop a stream on every restart. Reasons, first match wins:
-    ``too_few_fields``, ``bad_timestamp``, ``bad_price``.
+    ``too_few_fields``, ``bad_timestamp``, ``bad_price``. With ``strict`` the
+    job fails on the first bad line instead.
     """
     staged = _tokenised(log)
+    if strict:
+        staged = staged.withColumn("reject_reason", F.when(
+            F.col("reject_reason").isNotNull(),
+            F.raise_error(F.concat(F.lit("unparsable order line ("), F.col("reject_reason"),
+                                   F.lit("): "), F.col("value")))).cast("string"))
     fields = lines.typed_fields(F.col("_tokens"), F.col("_ts"), F.col("_price"),
                                 F.col("reject_reason").isNull())
     return staged.withColumns(fields).drop("_tokens", "_n", "_ts", "_price")

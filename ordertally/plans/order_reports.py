@@ -58,6 +58,16 @@ def region_hour_key(spark: SparkSession, folder: str) -> DataFrame:
     return records.with_region_hour_key(accepted).select(*MESSAGE_ID, "region_hour_key")
 
 
+def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rejected message once: message id, send time, raw value and reason.
+
+    This is the quarantine the loading and ingest jobs write; copies of a
+    message are identical, so a distinct keeps one.
+    """
+    rejected = records.rejected_lines(tables.order_log(spark, folder))
+    return rejected.select(*MESSAGE_ID, "txid", "sent_at", "value", "reject_reason").distinct()
+
+
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Unusable messages per UTC send day and reason ('empty' or the parse reason)."""
     log = records.dedupe_messages(tables.order_log(spark, folder).select(*MESSAGE_ID, "value", "sent_at"))

@@ -302,3 +302,7 @@ ORDER_STREAM_SCAN = "SELECT value FROM order_log WHERE topic = 'orders'"
 RESUMABLE_INGEST = """
 SELECT txid, topic, topic_partition, msg_offset, msg_key, value, sent_at
 FROM order_log WHERE topic = 'orders'"""
+
+QUARANTINE_LINES = "WITH " + PARSED_LINES + """
+SELECT DISTINCT c.topic, c.topic_partition, c.msg_offset, c.txid, c.sent_at, c.value, c.reject_reason
+FROM checked c WHERE c.reject_reason IS NOT NULL"""

@@ -34,6 +34,7 @@ CASES = [
     (jobs.partition_load_counts, sql.PARTITION_LOAD_COUNTS),
     (jobs.route_by_key_suffix, sql.ROUTE_BY_KEY_SUFFIX),
     (jobs.daily_totals_as_of, sql.DAILY_TOTALS_AS_OF),
+    (jobs.quarantine_lines, sql.QUARANTINE_LINES),
 ]
 
 

@@ -157,3 +157,17 @@ def test_split_address(spark, address, parts):
     df = spark.createDataFrame([(1, address)], "order_id bigint, address string")
     row = publish.split_address(df).first()
     assert (row["country"], row["province"], row["city"]) == parts
+
+
+def test_strict_parsing_fails_on_a_bad_line(spark):
+    from pyspark.errors import PySparkException
+    good = f'"{T}" "Tom" "iPad" "1.00" "CN" "JS" "SZ"'
+    assert records.parse_order_records(log_of(spark, [good]), strict=True).count() == 1
+    with pytest.raises(PySparkException):
+        records.parse_order_records(log_of(spark, [good, "x y"]), strict=True).collect()
+
+
+def test_non_text_keys_route_by_their_length(spark):
+    df = spark.createDataFrame([(12345,), (7,)], "k bigint")
+    got = [r["p"] for r in publish.route_messages(df, "k", 4, "p").orderBy("k").collect()]
+    assert got == [1, 1]
