@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordertally import schemas
 from ordertally.functions import keys, lines
 from ordertally.schemas import MONEY
 
-MESSAGE_ID = ["topic", "topic_partition", "msg_offset"]
+MESSAGE_ID = schemas.MESSAGE_ID
 ORDER_FIELDS = ["ts_ms", "consumer", "product_name", "price", "country", "province", "city"]
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(18, 2)
 TOTAL = T.DecimalType(28, 2)
 
+# Columns naming one topic message.
+MESSAGE_ID = ["topic", "topic_partition", "msg_offset"]
+
 # Raw messages of the order topic.
 ORDER_LOG = T.StructType([
     T.StructField("txid", T.LongType()),

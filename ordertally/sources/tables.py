@@ -18,19 +18,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def rebalance_orders(log: DataFrame, partitions: int) -> DataFrame:
-    """Spread rows evenly over ``partitions`` tasks; contents are unchanged."""
-    return log.repartition(partitions)
+    """Spread messages evenly over ``partitions`` tasks by message id.
+
+    Message ids are unique apart from redelivered copies, so the spread is
+    even, and copies of one message land in the same task: a later dedupe
+    by message id needs no second shuffle.
+    """
+    return log.repartition(partitions, *schemas.MESSAGE_ID)
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer splits than the session has cores.
+def spread_if_narrow(log: DataFrame) -> DataFrame:
+    """Rebalance a log scan that yields fewer splits than the session has cores.
 
     Parsing is the costliest per-row work; a log stored as a few large
     unsplittable files would otherwise be parsed by a few tasks. A scan of
     many files already has enough splits and is left as it is (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return rebalance_orders(df, cores) if df.rdd.getNumPartitions() < cores else df
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    return rebalance_orders(log, cores) if log.rdd.getNumPartitions() < cores else log
 
 
 def order_log(spark: SparkSession, folder: str) -> DataFrame:

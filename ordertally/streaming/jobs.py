@@ -15,6 +15,7 @@ time, never on the event time: late orders always count in their own day.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,13 +102,50 @@ def publisher(table: BatchTable, transactional: bool,
     return publish
 
 
+@contextmanager
+def query_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply session settings while a streaming query starts.
+
+    A query keeps a copy of the session's settings from the moment it starts,
+    so these apply to that query only; the session is restored afterwards.
+    """
+    saved = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def stateful_settings(spark: SparkSession, state_partitions: int | None = None) -> dict[str, str]:
+    """Settings for a stateful query.
+
+    * state partitions: fixed in the checkpoint at the first start; sized to
+      the cluster's cores (the dedupe state grows with the message rate) rather
+      than to whatever shuffle width the session uses for batch jobs;
+    * no batches that only advance the watermark: the next data batch evicts
+      expired dedupe state just as well, without publishing an empty batch.
+    """
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
 def start_totals(aggregate: DataFrame, publish, checkpoint: str, trigger: dict,
-                 name: str | None = None) -> StreamingQuery:
+                 name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a running-totals query in update mode with a foreachBatch publisher."""
     writer = (aggregate.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with query_settings(aggregate.sparkSession, stateful_settings(aggregate.sparkSession,
+                                                                  state_partitions)):
+        return writer.start()
 
 
 def daily_totals(log_stream: DataFrame) -> DataFrame:
