@@ -187,13 +187,24 @@ def sliding_counts(log_stream: DataFrame) -> DataFrame:
     return windows.product_sales_sliding(stream_orders(log_stream))
 
 
-def sliding_counts_append(log_stream: DataFrame, delay: str = "60 seconds") -> DataFrame:
-    """Sliding counts emitted once per window after the event-time watermark
-    passes its end; orders later than ``delay`` are dropped. Redelivered
-    copies are removed before counting.
+def event_time_orders(log_stream: DataFrame, delay: str) -> DataFrame:
+    """Orders with an event-time watermark of ``delay``, each message once.
+
+    The dedupe shares the event-time watermark: a query has one global
+    watermark (the minimum of all it declares), so a second one on the send
+    time would hold every window open. Copies of a message carry the same
+    event time, so a copy arriving after the watermark passed it is dropped
+    as late, as its original would be.
     """
-    o = stream_orders(log_stream).withColumn("event_time", F.timestamp_millis("ts_ms"))
-    return (o.withWatermark("event_time", delay)
+    o = (records.accepted_orders(log_stream, dedupe=False)
+         .withColumn("event_time", F.timestamp_millis("ts_ms")))
+    return o.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(records.MESSAGE_ID)
+
+
+def sliding_counts_append(log_stream: DataFrame, delay: str = "60 seconds") -> DataFrame:
+    """Sliding counts emitted once per window, after the event-time watermark
+    passes its end (append mode); orders later than ``delay`` are dropped."""
+    return (event_time_orders(log_stream, delay)
             .groupBy("product_name", windows.sliding_window(F.col("event_time")).alias("w"))
             .agg(F.count(F.lit(1)).alias("units"))
             .select("product_name", F.col("w.start").alias("window_start"),
@@ -201,10 +212,9 @@ def sliding_counts_append(log_stream: DataFrame, delay: str = "60 seconds") -> D
 
 
 def region_hour_totals_expiring(log_stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Region-hour totals keyed by a one-hour event-time window, so state for an
-    hour is dropped once the watermark passes its end."""
-    o = stream_orders(log_stream).withColumn("event_time", F.timestamp_millis("ts_ms"))
-    return (o.withWatermark("event_time", delay)
+    """Region-hour totals keyed by a one-hour event-time window, so the state of
+    an hour is dropped once the watermark passes its end."""
+    return (event_time_orders(log_stream, delay)
             .groupBy(*totals.REGION, F.window("event_time", "1 hour").alias("w"))
             .agg(totals.sale_amount(), totals.order_count())
             .select(*totals.REGION, F.col("w.start").alias("hour_start"), "sale_amount", "order_count"))

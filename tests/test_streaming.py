@@ -80,3 +80,64 @@ def test_uncommitted_attempt_is_invisible(spark):
     (cells(spark, [("a", 7)]).withColumn("batch_id", F.lit(1).cast("bigint"))
      .select("key", "batch_id", "value").write.parquet(f"{table.data_dir}/attempt=crashed"))
     assert [r["value"] for r in table.current(["key"]).collect()] == [Decimal(1)]
+
+
+def test_live_append_windows_close_once_and_drop_late_orders(spark):
+    """Deliveries at 65 s, 400 s, 410 s, then a 66 s order, one per batch, with a
+    one-minute watermark: the 65 s order's three windows are emitted once with
+    count 1, and the 66 s order arrives after its windows closed. The lines are
+    made up for the test."""
+    from ordertally.sources import topic
+    from ordertally.streaming import delivery, jobs
+
+    def line(seconds):
+        return f'"{seconds * 1000}" "c" "p" "1.00" "CN" "JS" "SZ"'
+
+    rows = [(i + 1, "orders", 0, i, None, line(s), None)
+            for i, s in enumerate([65, 400, 410, 66])]
+    log = spark.createDataFrame(rows, "txid bigint, topic string, topic_partition int, "
+                                "msg_offset bigint, msg_key string, value string, sent_at timestamp")
+    log = log.withColumn("sent_at", F.timestamp_seconds(F.col("txid") * 600))
+    run = work_dir(spark, "test_live_append")
+    topic_dir, out = f"{run}/topic", f"{run}/windows"
+
+    def job():
+        counts = jobs.sliding_counts_append(topic.order_stream(spark, topic_dir))
+        return (counts.writeStream.outputMode("append").format("parquet").option("path", out)
+                .option("checkpointLocation", f"{run}/checkpoint")
+                .trigger(**delivery.CONTINUOUS).start())
+
+    delivery.deliver_in_order(log, topic_dir, [(t, t) for t in range(1, 5)], [job])
+    got = sorted((int(r["window_start"].timestamp()), r["units"])
+                 for r in spark.read.parquet(out).collect())
+    assert got == [(20, 1), (40, 1), (60, 1)]
+
+
+def test_live_expiring_region_hours_drop_late_orders(spark):
+    """Orders at hours 5, 9 and then 5 again, one delivery each, with a one-hour
+    watermark: the second hour-5 order is late and dropped. Made-up lines."""
+    from ordertally.sources import topic
+    from ordertally.streaming import delivery, jobs
+
+    def line(ms):
+        return f'"{ms}" "c" "p" "2.50" "CN" "JS" "SZ"'
+
+    hour = 3_600_000
+    rows = [(i + 1, "orders", 0, i, None, line(ms), None)
+            for i, ms in enumerate([5 * hour, 9 * hour, 5 * hour + 1, 11 * hour])]
+    log = spark.createDataFrame(rows, "txid bigint, topic string, topic_partition int, "
+                                "msg_offset bigint, msg_key string, value string, sent_at timestamp")
+    log = log.withColumn("sent_at", F.timestamp_seconds(F.col("txid") * 600))
+    run = work_dir(spark, "test_live_expiring")
+    topic_dir, out = f"{run}/topic", f"{run}/hours"
+
+    def job():
+        hours = jobs.region_hour_totals_expiring(topic.order_stream(spark, topic_dir))
+        return (hours.writeStream.outputMode("append").format("parquet").option("path", out)
+                .option("checkpointLocation", f"{run}/checkpoint")
+                .trigger(**delivery.CONTINUOUS).start())
+
+    delivery.deliver_in_order(log, topic_dir, [(t, t) for t in range(1, 5)], [job])
+    got = sorted((int(r["hour_start"].timestamp()) // 3600, r["order_count"])
+                 for r in spark.read.parquet(out).collect())
+    assert got == [(5, 1), (9, 1)]
