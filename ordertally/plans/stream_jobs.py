@@ -187,27 +187,22 @@ def _serve(spark: SparkSession, folder: str, run: str, serve) -> None:
     run_to_end(serve_job)
 
 
-DAILY_ANSWERS = "request_id bigint, pos int, fn string, request_key string, " \
-                "sale_amount decimal(28,2), order_count bigint, batch_id bigint"
-
-
 def serve_daily_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """saleAmtOfDay and numOrderOfDay calls, streamed and answered from the
     latest committed daily totals."""
-    from pyspark.sql.types import _parse_datatype_string
     totals_table = _daily_totals_run(spark, folder, "serve_daily_lookups")
     run = work_dir(spark, "serve_daily_lookups")
-    answers = BatchTable(spark, f"{run}/answers", _parse_datatype_string(DAILY_ANSWERS))
+    answers = BatchTable(spark, f"{run}/answers", jobs.DAILY_ANSWERS)
     _serve(spark, folder, run, jobs.daily_lookup_server(spark, totals_table, answers))
     return answers.rows().drop("batch_id")
 
 
 def serve_region_hour_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
+    """saleTotalAmtOfAddrAndHour calls, streamed and answered from the latest
+    committed region-hour cells (summed per key, misses kept as null)."""
     cells = _region_hour_run(spark, folder, "serve_region_hour_lookups")
     run = work_dir(spark, "serve_region_hour_lookups")
-    answers = BatchTable(spark, f"{run}/answers", _parse_datatype_string(
-        "request_id bigint, pos int, request_key string, sale_amount decimal(28,2), batch_id bigint"))
+    answers = BatchTable(spark, f"{run}/answers", jobs.REGION_HOUR_ANSWERS)
     _serve(spark, folder, run, jobs.region_hour_lookup_server(spark, cells, answers))
     return answers.rows().drop("batch_id")
 
@@ -215,7 +210,6 @@ def serve_region_hour_lookups(spark: SparkSession, folder: str) -> DataFrame:
 def serve_product_minute_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding product counts kept up to date by a stream and stored, then
     unitsOfProductLastMinute calls answered from the stored counts."""
-    from pyspark.sql.types import _parse_datatype_string
     run = work_dir(spark, "serve_product_minute_sales")
     topic_dir = f"{run}/topic"
     counts = BatchTable(spark, f"{run}/sliding_counts", jobs.SLIDING_COUNTS)
@@ -227,9 +221,7 @@ def serve_product_minute_sales(spark: SparkSession, folder: str) -> DataFrame:
 
     log = _order_log(spark, folder)
     deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [counts_job])
-    answers = BatchTable(spark, f"{run}/answers", _parse_datatype_string(
-        "request_id bigint, pos int, product_name string, window_start timestamp, "
-        "window_end timestamp, units bigint, batch_id bigint"))
+    answers = BatchTable(spark, f"{run}/answers", jobs.PRODUCT_WINDOW_ANSWERS)
     _serve(spark, folder, run, jobs.product_window_lookup_server(spark, counts, answers))
     return answers.rows().drop("batch_id")
 

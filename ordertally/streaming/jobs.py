@@ -63,6 +63,35 @@ SLIDING_COUNTS = T.StructType([
     T.StructField("units", T.LongType()),
 ])
 
+# Answers of the lookup servers, stored per batch of calls.
+DAILY_ANSWERS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("fn", T.StringType()),
+    T.StructField("request_key", T.StringType()),
+    T.StructField("sale_amount", schemas.TOTAL),
+    T.StructField("order_count", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+REGION_HOUR_ANSWERS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("request_key", T.StringType()),
+    T.StructField("sale_amount", schemas.TOTAL),
+    T.StructField("batch_id", T.LongType()),
+])
+
+PRODUCT_WINDOW_ANSWERS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 REGION_HOUR = [*totals.REGION, "hour_key"]
 
 
