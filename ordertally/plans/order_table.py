@@ -14,7 +14,6 @@ A rerun on a grown log adds only messages whose id is not yet in the table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertally import schemas

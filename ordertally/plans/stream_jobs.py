@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally import schemas
-from ordertally.operators import late_data, records
+from ordertally.operators import late_data
 from ordertally.plans.order_reports import orders
 from ordertally.session import work_dir
 from ordertally.sources import tables, topic
@@ -193,7 +193,7 @@ def serve_daily_lookups(spark: SparkSession, folder: str) -> DataFrame:
     totals_table = _daily_totals_run(spark, folder, "serve_daily_lookups")
     run = work_dir(spark, "serve_daily_lookups")
     answers = BatchTable(spark, f"{run}/answers", jobs.DAILY_ANSWERS)
-    _serve(spark, folder, run, jobs.daily_lookup_server(spark, totals_table, answers))
+    _serve(spark, folder, run, jobs.daily_lookup_server(totals_table, answers))
     return answers.rows().drop("batch_id")
 
 
@@ -203,7 +203,7 @@ def serve_region_hour_lookups(spark: SparkSession, folder: str) -> DataFrame:
     cells = _region_hour_run(spark, folder, "serve_region_hour_lookups")
     run = work_dir(spark, "serve_region_hour_lookups")
     answers = BatchTable(spark, f"{run}/answers", jobs.REGION_HOUR_ANSWERS)
-    _serve(spark, folder, run, jobs.region_hour_lookup_server(spark, cells, answers))
+    _serve(spark, folder, run, jobs.region_hour_lookup_server(cells, answers))
     return answers.rows().drop("batch_id")
 
 
@@ -222,7 +222,7 @@ def serve_product_minute_sales(spark: SparkSession, folder: str) -> DataFrame:
     log = _order_log(spark, folder)
     deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [counts_job])
     answers = BatchTable(spark, f"{run}/answers", jobs.PRODUCT_WINDOW_ANSWERS)
-    _serve(spark, folder, run, jobs.product_window_lookup_server(spark, counts, answers))
+    _serve(spark, folder, run, jobs.product_window_lookup_server(counts, answers))
     return answers.rows().drop("batch_id")
 
 

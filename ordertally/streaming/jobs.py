@@ -249,7 +249,7 @@ def region_hour_totals_expiring(log_stream: DataFrame, delay: str = "1 hour") ->
             .select(*totals.REGION, F.col("w.start").alias("hour_start"), "sale_amount", "order_count"))
 
 
-def daily_lookup_server(spark: SparkSession, daily: BatchTable, answers: BatchTable):
+def daily_lookup_server(daily: BatchTable, answers: BatchTable):
     """foreachBatch function answering day lookups from the latest committed totals.
 
     The totals are re-read for every batch of calls, so answers always reflect
@@ -263,7 +263,7 @@ def daily_lookup_server(spark: SparkSession, daily: BatchTable, answers: BatchTa
     return serve
 
 
-def region_hour_lookup_server(spark: SparkSession, cells: BatchTable, answers: BatchTable):
+def region_hour_lookup_server(cells: BatchTable, answers: BatchTable):
     def serve(calls: DataFrame, batch_id: int) -> None:
         current = cells.current(REGION_HOUR).withColumn(
             "region_hour_key", F.concat_ws("_", "city", "province", "country", "hour_key"))
@@ -273,7 +273,7 @@ def region_hour_lookup_server(spark: SparkSession, cells: BatchTable, answers: B
     return serve
 
 
-def product_window_lookup_server(spark: SparkSession, counts: BatchTable, answers: BatchTable):
+def product_window_lookup_server(counts: BatchTable, answers: BatchTable):
     def serve(calls: DataFrame, batch_id: int) -> None:
         current = counts.current(["product_name", "window_start"])
         answered = lookups.lookup_product_window(calls, current)
