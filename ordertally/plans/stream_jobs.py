@@ -27,7 +27,8 @@ DELIVERIES = 4
 
 
 def _order_log(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.order_log(spark, folder)
+    """The stored log as the topic received it (deliveries copy it unchanged)."""
+    return tables.read_table(spark, folder, "order_log")
 
 
 def order_stream_scan(spark: SparkSession, folder: str, topic_name: str = "orders",

@@ -26,6 +26,8 @@ from ordertally import schemas
 from ordertally.operators import lookups, records, totals, windows
 from ordertally.streaming.store import BatchTable
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # How long after its first copy a redelivered message can still arrive.
 REDELIVERY_DELAY = "1 hour"
 
@@ -120,12 +122,11 @@ def publisher(table: BatchTable, transactional: bool,
               shape: Callable[[DataFrame, int], DataFrame] | None = None):
     """foreachBatch function storing each micro-batch's rows as one batch id.
 
-    A batch without rows (a batch that only moved the watermark) stores
-    nothing: there is no total to publish and nothing a replay could repeat.
+    The batch is written with a single action: any second action on it (a
+    count, an emptiness check) would run the micro-batch's plan, stateful
+    operators included, a second time.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         rows = shape(batch, batch_id) if shape else batch.withColumn("batch_id", F.lit(batch_id))
         table.write(rows, batch_id, transactional)
     return publish
@@ -158,11 +159,15 @@ def stateful_settings(spark: SparkSession, state_partitions: int | None = None)
       the cluster's cores (the dedupe state grows with the message rate) rather
       than to whatever shuffle width the session uses for batch jobs;
     * no batches that only advance the watermark: the next data batch evicts
-      expired dedupe state just as well, without publishing an empty batch.
+      expired dedupe state just as well, without publishing an empty batch;
+    * RocksDB state off the JVM heap, committing only each batch's changes
+      (changelog checkpointing) instead of uploading full snapshots.
     """
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     return {"spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def start_totals(aggregate: DataFrame, publish, checkpoint: str, trigger: dict,
