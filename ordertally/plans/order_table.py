@@ -63,6 +63,23 @@ def read_orders(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], ORDER_TABLE).select(*COLUMNS)
 
 
+def typed_orders(spark: SparkSession, table_dir: str, *columns: str,
+                 first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Orders from the loaded table, for reports that run repeatedly.
+
+    The table is already typed and holds each message once, so a report reads
+    only the columns it needs, skips parsing and dedupe, and a day range
+    prunes whole ``day_key`` partitions. Pass the result to the functions in
+    :mod:`ordertally.operators.totals` and friends.
+    """
+    orders = spark.read.schema(ORDER_TABLE).parquet(f"{table_dir}/orders")
+    if first_day:
+        orders = orders.where(orders["day_key"] >= first_day)
+    if last_day:
+        orders = orders.where(orders["day_key"] <= last_day)
+    return orders.select(*records.MESSAGE_ID, *(columns or COLUMNS[3:]))
+
+
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
         return spark.read.schema(QUARANTINE).parquet(f"{table_dir}/quarantine")

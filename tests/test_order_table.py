@@ -30,3 +30,11 @@ def test_orders_table_is_partitioned_by_day(spark, small_dir, capsys):
     capsys.readouterr()
     one_day.explain()
     assert "PartitionFilters: [isnotnull(day_key" in capsys.readouterr().out
+
+
+def test_reports_from_the_loaded_table_equal_reports_from_the_log(spark, small_dir):
+    from ordertally.operators import totals
+    table_dir = work_dir(spark, "test_order_table_reports")
+    order_table.load(spark, tables.order_log(spark, small_dir), table_dir)
+    daily = totals.daily_sales_and_orders(order_table.typed_orders(spark, table_dir, "ts_ms", "price"))
+    assert_same(daily, small_dir, order_reports_sql.DAILY_SALES_AND_ORDERS)
