@@ -131,7 +131,8 @@ def restart_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 def _region_hour_run(spark: SparkSession, folder: str, job: str) -> BatchTable:
     run = work_dir(spark, job)
     topic_dir = f"{run}/topic"
-    cells = BatchTable(spark, f"{run}/region_hour_cells", jobs.REGION_HOUR_CELLS)
+    cells = BatchTable(spark, f"{run}/region_hour_cells", jobs.REGION_HOUR_CELLS,
+                       partition_by="hour_day")
     publish = jobs.publisher(cells, transactional=False, shape=jobs.opaque_cells(
         cells, jobs.REGION_HOUR, ["sale_amount", "order_count"]))
 

@@ -43,6 +43,7 @@ REGION_HOUR_CELLS = T.StructType([
     T.StructField("province", T.StringType()),
     T.StructField("city", T.StringType()),
     T.StructField("hour_key", T.StringType()),
+    T.StructField("hour_day", T.StringType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("sale_amount", schemas.TOTAL),
     T.StructField("order_count", T.LongType()),
@@ -122,13 +123,20 @@ def publisher(table: BatchTable, transactional: bool,
               shape: Callable[[DataFrame, int], DataFrame] | None = None):
     """foreachBatch function storing each micro-batch's rows as one batch id.
 
-    The batch is written with a single action: any second action on it (a
-    count, an emptiness check) would run the micro-batch's plan, stateful
-    operators included, a second time.
+    Without ``shape`` the batch is written with a single action. A ``shape``
+    may read the batch more than once, so the batch is then persisted: a
+    second action on an unpersisted micro-batch would run its plan, stateful
+    operators included, again.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = shape(batch, batch_id) if shape else batch.withColumn("batch_id", F.lit(batch_id))
-        table.write(rows, batch_id, transactional)
+        if shape is None:
+            table.write(batch.withColumn("batch_id", F.lit(batch_id)), batch_id, transactional)
+            return
+        batch.persist()
+        try:
+            table.write(shape(batch, batch_id), batch_id, transactional)
+        finally:
+            batch.unpersist()
     return publish
 
 
@@ -188,18 +196,26 @@ def daily_totals(log_stream: DataFrame) -> DataFrame:
 
 
 def region_hour_totals(log_stream: DataFrame) -> DataFrame:
+    """Streaming amount and count per region and UTC hour, with the hour's day
+    (``hour_day``) to partition the stored cells by."""
     o = records.with_hour_key(stream_orders(log_stream))
-    return o.groupBy(*REGION_HOUR).agg(totals.sale_amount(), totals.order_count())
+    return (o.groupBy(*REGION_HOUR).agg(totals.sale_amount(), totals.order_count())
+            .withColumn("hour_day", F.substring("hour_key", 1, 8)))
 
 
 def opaque_cells(table: BatchTable, key: list[str], measures: list[str]):
     """Shape a batch of new totals into opaque cells ``(value, previous)``.
 
-    The previous value of each touched key is the latest committed row from an
-    earlier batch id, so redoing a batch computes the same cells.
+    The previous value of each touched key is its latest committed row from an
+    earlier batch id, so redoing a batch computes the same cells. When the
+    table is partitioned (by the event day of the key), only the partitions the
+    batch touches are read: a few days, however long the table's history.
     """
     def shape(batch: DataFrame, batch_id: int) -> DataFrame:
         earlier = table.rows().where(F.col("batch_id") < batch_id)
+        if table.partition_by:
+            touched = [r[0] for r in batch.select(table.partition_by).distinct().collect()]
+            earlier = earlier.where(F.col(table.partition_by).isin(touched))
         prev_cols = {m: f"prev_{m}" for m in measures}
         latest = (earlier.groupBy(*key)
                   .agg(F.max_by(F.struct(*measures), "batch_id").alias("_p"))

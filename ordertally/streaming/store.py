@@ -38,10 +38,20 @@ COMMIT_SCHEMA = T.StructType([
 class BatchTable:
     """A table of ``(key..., batch_id, values...)`` rows written per batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 partition_by: str | None = None):
+        """``partition_by`` names a column of ``schema`` that splits every
+        attempt's rows into folders, so readers filtering on it prune the rest."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
+
+    def _write(self, rows: DataFrame, attempt: str) -> None:
+        writer = rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(f"{self.data_dir}/attempt={attempt}")
 
     @property
     def data_dir(self) -> str:
@@ -71,9 +81,7 @@ class BatchTable:
         if transactional and self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .select(*[f.name for f in self.schema.fields])
-         .write.mode("errorifexists").parquet(f"{self.data_dir}/attempt={attempt}"))
+        self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), attempt)
         self.commit(batch_id, attempt)
         return True
 
@@ -86,8 +94,7 @@ class BatchTable:
         if transactional:
             rows = rows.join(self.commits().select("batch_id"), "batch_id", "left_anti")
         attempt = uuid.uuid4().hex
-        cols = [f.name for f in self.schema.fields]
-        rows.select(*cols).write.mode("errorifexists").parquet(f"{self.data_dir}/attempt={attempt}")
+        self._write(rows, attempt)
         committed = (rows.select("batch_id").distinct()
                      .select(F.col("batch_id").cast("bigint"), F.lit(attempt).alias("attempt"),
                              F.lit(time.time_ns()).alias("committed_at")))
@@ -99,8 +106,10 @@ class BatchTable:
 
     def rows(self) -> DataFrame:
         """All committed rows, with their ``batch_id``."""
-        partitioned = T.StructType(
-            list(self.schema.fields) + [T.StructField("attempt", T.StringType())])
+        fields = [f for f in self.schema.fields if f.name != self.partition_by]
+        fields += [T.StructField("attempt", T.StringType())]
+        fields += [f for f in self.schema.fields if f.name == self.partition_by]
+        partitioned = T.StructType(fields)
         try:
             data = self.spark.read.schema(partitioned).parquet(self.data_dir)
         except Exception as err:
