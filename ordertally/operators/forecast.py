@@ -29,6 +29,9 @@ from ordertally.schemas import TOTAL
 
 HISTORY_DAYS = 56
 LEVEL_DAYS = 14
+# Regions seen on fewer days are not forecast (too little history to learn
+# a profile; this also leaves out regions made up by shifted fields).
+MIN_HISTORY_DAYS = 7
 
 
 def hourly_region_amounts(orders: DataFrame, region: list[str]) -> DataFrame:
@@ -40,7 +43,8 @@ def hourly_region_amounts(orders: DataFrame, region: list[str]) -> DataFrame:
 
 
 def forecast_day(hourly: DataFrame, region: list[str], target: dt.date,
-                 history_days: int = HISTORY_DAYS, level_days: int = LEVEL_DAYS) -> DataFrame:
+                 history_days: int = HISTORY_DAYS, level_days: int = LEVEL_DAYS,
+                 min_history_days: int = MIN_HISTORY_DAYS) -> DataFrame:
     """Hourly forecast of ``target`` from the ``history_days`` days before it."""
     first = target - dt.timedelta(days=history_days)
     past = hourly.where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(target)))
@@ -48,9 +52,10 @@ def forecast_day(hourly: DataFrame, region: list[str], target: dt.date,
     level_from = target - dt.timedelta(days=level_days)
     level = (daily.where(F.col("day") >= F.lit(level_from)).groupBy(*region)
              .agg(F.percentile_approx("day_amount", 0.5).alias("level")))
-    overall = daily.groupBy(*region).agg(
+    overall = (daily.groupBy(*region).agg(
         F.percentile_approx("day_amount", 0.5).alias("_all_median"),
         F.count(F.lit(1)).alias("history_days"))
+        .where(F.col("history_days") >= min_history_days))
     weekday = (daily.where(F.dayofweek("day") == F.dayofweek(F.lit(target))).groupBy(*region)
                .agg(F.percentile_approx("day_amount", 0.5).alias("_weekday_median")))
     shares = past.groupBy(*region, "hour").agg(F.sum("amount").alias("_hour_amount"))
