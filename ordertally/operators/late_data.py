@@ -17,15 +17,26 @@ from ordertally.operators import totals, windows
 
 
 def batch_watermarks(orders: DataFrame, batch: str, delay_ms: int) -> DataFrame:
-    """``(batch, watermark_ms)``: the watermark in force while ``batch`` runs;
-    null for the first batch."""
+    """``(batch, watermark_ms, final_ms)``: the watermark in force while
+    ``batch`` runs (null for the first batch) and the watermark after the
+    last batch.
+
+    The window runs over one row per batch (ordered by batch, so one task);
+    that table grows with the time span of the log (one row per ten minutes),
+    never with the number of orders.
+    """
     per_batch = orders.groupBy(batch).agg(F.max("ts_ms").alias("_max_ts"))
-    earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(batch, (F.max("_max_ts").over(earlier) - F.lit(delay_ms)).alias("watermark_ms"))
+    ordered = Window.orderBy(batch)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return per_batch.select(
+        batch,
+        (F.max("_max_ts").over(earlier) - F.lit(delay_ms)).alias("watermark_ms"),
+        (F.max("_max_ts").over(everything) - F.lit(delay_ms)).alias("final_ms"))
 
 
 def kept_orders(orders: DataFrame, batch: str, delay_ms: int) -> DataFrame:
-    """Orders not later than the watermark of their batch."""
+    """Orders not later than the watermark of their batch, with ``final_ms``."""
     marks = batch_watermarks(orders, batch, delay_ms)
     joined = orders.join(marks, batch, "inner")
     keep = F.col("watermark_ms").isNull() | (F.col("ts_ms") >= F.col("watermark_ms"))
@@ -35,11 +46,13 @@ def kept_orders(orders: DataFrame, batch: str, delay_ms: int) -> DataFrame:
 def closed_sliding_counts(orders: DataFrame, batch: str = "txid", delay_ms: int = 60_000) -> DataFrame:
     """Sliding product counts as an append-mode stream emits them: counts of
     kept orders, only for windows ending at or before the final watermark."""
-    counts = windows.product_sales_sliding(kept_orders(orders, batch, delay_ms))
-    last_ts = orders.agg(F.max("ts_ms")).first()[0]
-    if last_ts is None:
-        return counts
-    return counts.where(F.unix_millis(F.col("window_end")) <= F.lit(last_ts - delay_ms))
+    kept = kept_orders(orders, batch, delay_ms).withColumn(
+        "event_time", F.timestamp_millis(F.col("ts_ms")))
+    counts = (kept.groupBy("product_name", windows.sliding_window(F.col("event_time")).alias("w"))
+              .agg(F.count(F.lit(1)).alias("units"), F.max("final_ms").alias("_final_ms")))
+    closed = counts.where(F.unix_millis(F.col("w.end")) <= F.col("_final_ms"))
+    return closed.select("product_name", F.col("w.start").alias("window_start"),
+                         F.col("w.end").alias("window_end"), "units")
 
 
 def expiring_region_hour_totals(orders: DataFrame, batch: str = "txid",
