@@ -66,8 +66,18 @@ def parse_order_records(log: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def dedupe_messages(log: DataFrame) -> DataFrame:
-    """Keep each topic message once; copies of a message are identical."""
-    return log.dropDuplicates(MESSAGE_ID)
+    """Keep each topic message once.
+
+    Copies of a message are identical rows, so a ``distinct`` over the message
+    id and whatever columns the caller kept is a dedupe by id; it plans as a
+    hash aggregate without per-column buffers (``dropDuplicates`` keeps
+    ``first()`` buffers, which fall back to a sort aggregate for text).
+    For batch DataFrames; streams use a watermarked dedupe instead.
+    """
+    missing = [c for c in MESSAGE_ID if c not in log.columns]
+    if missing:
+        raise ValueError(f"dedupe by message needs the message id columns, missing {missing}")
+    return log.distinct()
 
 
 def accepted_orders(log: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -89,7 +99,7 @@ def accepted_orders(log: DataFrame, dedupe: bool = True) -> DataFrame:
         F.array().cast(T.ArrayType(order_struct_type())))
     others = [c for c in log.columns if c != "value"]
     parsed = staged.select(*others, F.inline(keep))
-    return parsed.distinct() if dedupe else parsed
+    return dedupe_messages(parsed) if dedupe else parsed
 
 
 def order_struct_type() -> T.StructType:
@@ -104,10 +114,34 @@ def order_struct_type() -> T.StructType:
     ])
 
 
+def keep_where(df: DataFrame, condition: F.Column, *columns: str) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, with ``columns``.
+
+    Written as a generator (one row or none per input row) instead of a
+    filter: the optimizer pushes a filter below the projections that compute
+    its inputs and inlines them, so expensive parsing would run twice.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    row_type = df.select(row.alias("_r")).schema["_r"].dataType
+    kept = F.when(condition, F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type)))
+    return df.select(F.inline(kept))
+
+
 def rejected_lines(log: DataFrame) -> DataFrame:
     """Non-empty lines that failed parsing, with message id and reason."""
-    parsed = _tokenised(log).where(F.col("reject_reason").isNotNull())
-    return parsed.select(*MESSAGE_ID, "txid", "sent_at", "value", "reject_reason")
+    return keep_where(_tokenised(log), F.col("reject_reason").isNotNull(),
+                      *MESSAGE_ID, "txid", "sent_at", "value", "reject_reason")
+
+
+def unusable_messages(log: DataFrame, *columns: str) -> DataFrame:
+    """Messages that yield no order, tagged ``reason``: 'empty' for a null or
+    empty line, else the parse reject reason; with ``columns`` of the log."""
+    tokenised = log.withColumn("_tokens", lines.line_tokens(F.col("value")))
+    checked = tokenised.withColumns(lines.token_checks(F.col("_tokens")))
+    empty = F.col("value").isNull() | (F.col("value") == "")
+    tagged = checked.withColumn("reason", F.when(empty, F.lit("empty")).otherwise(
+        lines.reject_reason(F.col("_n"), F.col("_ts"), F.col("_price"))))
+    return keep_where(tagged, F.col("reason").isNotNull(), *MESSAGE_ID, *columns, "reason")
 
 
 def with_time_keys(orders: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -69,15 +69,15 @@ def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Unusable messages per UTC send day and reason ('empty' or the parse reason)."""
-    log = records.dedupe_messages(tables.order_log(spark, folder).select(*MESSAGE_ID, "value", "sent_at"))
-    tokens = F.col("_tokens")
-    empty = F.col("value").isNull() | (F.col("value") == "")
-    reason = F.when(empty, F.lit("empty")).otherwise(lines.parse_line(tokens)["reject_reason"])
-    tagged = (log.withColumn("_tokens", lines.line_tokens(F.col("value")))
-              .select(keys.utc_day(F.col("sent_at")).alias("sent_day"), reason.alias("reason")))
-    return (tagged.where(F.col("reason").isNotNull())
-            .groupBy("sent_day", "reason").agg(F.count(F.lit(1)).alias("messages")))
+    """Unusable messages per UTC send day and reason ('empty' or the parse reason).
+
+    Each message is tagged first, so the dedupe carries only the message id,
+    the send day and the reason, never the raw line.
+    """
+    tagged = records.unusable_messages(tables.order_log(spark, folder), "sent_at")
+    days = tagged.select(*MESSAGE_ID, keys.utc_day(F.col("sent_at")).alias("sent_day"), "reason")
+    return (records.dedupe_messages(days).groupBy("sent_day", "reason")
+            .agg(F.count(F.lit(1)).alias("messages")))
 
 
 def batch_daily_subtotals(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,7 +96,10 @@ def load(spark: SparkSession, log: DataFrame, table_dir: str) -> None:
         *ids, "sent_at", *records.ORDER_FIELDS).distinct()
     new_orders = records.with_time_keys(accepted).join(
         read_orders(spark, table_dir).select(*ids), ids, "left_anti")
-    (new_orders.select(*[f.name for f in ORDER_TABLE.fields])
+    # The rebalance hint clusters rows by day before the write, so each day
+    # gets a few files instead of one per task, and adaptive execution splits
+    # a day too large for one task (the sale day) and merges small ones.
+    (new_orders.select(*[f.name for f in ORDER_TABLE.fields]).hint("rebalance", "day_key")
      .write.mode("append").partitionBy("day_key").parquet(f"{table_dir}/orders"))
     rejected = records.dedupe_messages(records.rejected_lines(log)).join(
         read_quarantine(spark, table_dir).select(*ids), ids, "left_anti")

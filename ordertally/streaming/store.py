@@ -48,7 +48,11 @@ class BatchTable:
         self.partition_by = partition_by
 
     def _write(self, rows: DataFrame, attempt: str) -> None:
-        writer = rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        rows = rows.select(*[f.name for f in self.schema.fields])
+        if self.partition_by:
+            # Few files per partition value; adaptive execution splits a hot one.
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(f"{self.data_dir}/attempt={attempt}")
