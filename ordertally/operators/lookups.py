@@ -105,6 +105,42 @@ def lookup_region_hour_sales(requests: DataFrame, region_hour_totals: DataFrame,
     return joined.select("request_id", "pos", "request_key", "sale_amount")
 
 
+def region_hour_key_amounts(orders: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Sales amount per region-hour key straight from orders.
+
+    Summing the orders of a key equals summing the totals of the groups that
+    share it. ``only`` (column ``region_hour_key``) restricts the sum to those
+    keys with a semi-join before the aggregate.
+    """
+    keyed = orders.withColumn("region_hour_key", keys.region_hour_key(
+        F.col("city"), F.col("province"), F.col("country"), keys.hour_key(F.col("ts_ms"))))
+    if only is not None:
+        keyed = keyed.join(only.select("region_hour_key"), "region_hour_key", "left_semi")
+    return keyed.groupBy("region_hour_key").agg(
+        F.sum("price").cast("decimal(28,2)").alias("sale_amount"))
+
+
+def requested_region_hours(requests: DataFrame) -> DataFrame:
+    """Distinct region-hour keys named by saleTotalAmtOfAddrAndHour calls."""
+    key_rows = split_request_keys(calls_of(requests, SALE_AMOUNT_OF_REGION_HOUR))
+    return key_rows.select(F.col("request_key").alias("region_hour_key")).distinct()
+
+
+def lookup_region_hour_keys(requests: DataFrame, amounts_by_key: DataFrame,
+                            drop_missing: bool = False) -> DataFrame:
+    """saleTotalAmtOfAddrAndHour against amounts already summed per key."""
+    key_rows = split_request_keys(calls_of(requests, SALE_AMOUNT_OF_REGION_HOUR))
+    joined = attach(key_rows, amounts_by_key, "region_hour_key", ["sale_amount"], drop_missing)
+    return joined.select("request_id", "pos", "request_key", "sale_amount")
+
+
+def requested_product_windows(requests: DataFrame) -> DataFrame:
+    """Distinct (product_name, window_end) probed by unitsOfProductLastMinute calls."""
+    key_rows = split_request_keys(calls_of(requests, UNITS_OF_PRODUCT_LAST_MINUTE))
+    return key_rows.select(F.col("request_key").alias("product_name"),
+                           latest_window_end(F.col("requested_at")).alias("window_end")).distinct()
+
+
 def latest_window_end(as_of: F.Column) -> F.Column:
     """End of the latest finished 20-second-aligned window at ``as_of`` (TIMESTAMP)."""
     as_of_ms = F.unix_millis(as_of)
@@ -151,11 +187,12 @@ def probe_window_end_ms(fn: F.Column, requested_at: F.Column) -> F.Column:
                   as_of_ms - F.pmod(as_of_ms, F.lit(WINDOW_SLIDE_MS))).otherwise(F.lit(0))
 
 
-def answerable_keys(orders: DataFrame) -> DataFrame:
+def answerable_keys(orders: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Distinct ``(kind, key, window_end_ms)`` the published totals can answer.
 
     Each order contributes its day, its region-hour key and its product in
-    each of its three sliding windows (by window end).
+    each of its three sliding windows (by window end). ``only`` (same
+    columns) keeps just those entries, with a semi-join before the distinct.
     """
     ts = F.col("ts_ms")
     first_end = ts - F.pmod(ts, F.lit(WINDOW_SLIDE_MS)) + F.lit(WINDOW_SLIDE_MS)
@@ -171,4 +208,7 @@ def answerable_keys(orders: DataFrame) -> DataFrame:
                  (first_end + F.lit(i * WINDOW_SLIDE_MS)).cast("bigint").alias("window_end_ms"))
         for i in range(WINDOW_LENGTH_MS // WINDOW_SLIDE_MS)
     ]
-    return orders.select(F.inline(F.array(*entries))).distinct()
+    entries_df = orders.select(F.inline(F.array(*entries)))
+    if only is not None:
+        entries_df = entries_df.join(only, ["kind", "key", "window_end_ms"], "left_semi")
+    return entries_df.distinct()

@@ -20,13 +20,26 @@ def sliding_window(event_time: F.Column) -> F.Column:
     return F.window(event_time, WINDOW_LENGTH, WINDOW_SLIDE)
 
 
-def product_sales_sliding(orders: DataFrame) -> DataFrame:
-    """Units per (product_name, window); no rows for empty windows."""
-    return (orders.withColumn("event_time", keys.event_time(F.col("ts_ms")))
-            .groupBy("product_name", sliding_window(F.col("event_time")).alias("w"))
-            .agg(F.count(F.lit(1)).alias("units"))
-            .select("product_name", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "units"))
+def product_sales_sliding(orders: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Units per (product_name, window); no rows for empty windows.
+
+    ``only`` (columns ``product_name, window_end``) restricts the result to
+    those windows: each order's windows are matched against it with a
+    semi-join before anything is aggregated, so a lookup aggregates only the
+    orders it asks about.
+    """
+    timed = orders.withColumn("event_time", keys.event_time(F.col("ts_ms")))
+    if only is None:
+        return (timed.groupBy("product_name", sliding_window(F.col("event_time")).alias("w"))
+                .agg(F.count(F.lit(1)).alias("units"))
+                .select("product_name", F.col("w.start").alias("window_start"),
+                        F.col("w.end").alias("window_end"), "units"))
+    placed = timed.select("product_name", sliding_window(F.col("event_time")).alias("w")).select(
+        "product_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
+    wanted = placed.join(only.select("product_name", "window_end"), ["product_name", "window_end"],
+                         "left_semi")
+    return (wanted.groupBy("product_name", "window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("units")))
 
 
 def top_n(ranked_input: DataFrame, group: list[str], n: int, value: str,

@@ -38,15 +38,22 @@ def lookup_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_region_hour_sales(spark: SparkSession, folder: str,
                              drop_missing: bool = False) -> DataFrame:
-    region_hours = totals.region_hour_totals(orders(spark, folder, *REGION_AMOUNTS))
-    answer = lookups.lookup_region_hour_sales(tables.lookup_requests(spark, folder),
-                                              region_hours, drop_missing)
+    """Amounts of the requested region-hour keys; only orders of requested keys
+    are aggregated."""
+    requests = tables.lookup_requests(spark, folder)
+    amounts = lookups.region_hour_key_amounts(orders(spark, folder, *REGION_AMOUNTS),
+                                              only=lookups.requested_region_hours(requests))
+    answer = lookups.lookup_region_hour_keys(requests, amounts, drop_missing)
     return answer.withColumn("pos", F.col("pos").cast("int"))
 
 
 def lookup_product_window(spark: SparkSession, folder: str) -> DataFrame:
-    sliding = windows.product_sales_sliding(orders(spark, folder, "ts_ms", "product_name"))
-    answer = lookups.lookup_product_window(tables.lookup_requests(spark, folder), sliding)
+    """Units of the requested products in the requested windows; only those
+    (product, window) pairs are counted."""
+    requests = tables.lookup_requests(spark, folder)
+    sliding = windows.product_sales_sliding(orders(spark, folder, "ts_ms", "product_name"),
+                                            only=lookups.requested_product_windows(requests))
+    answer = lookups.lookup_product_window(requests, sliding)
     return answer.select("request_id", F.col("pos").cast("int"), "product_name", "window_end", "units")
 
 
@@ -60,12 +67,13 @@ def lookup_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
     """
     requests = tables.lookup_requests(spark, folder)
     o = records.accepted_orders(tables.order_log(spark, folder), dedupe=False)
-    answerable = lookups.answerable_keys(o).withColumn("_hit", F.lit(1))
     key_rows = lookups.split_request_keys(requests)
     probes = key_rows.select(
         "fn", keys.utc_day(F.col("requested_at")).alias("call_day"),
         lookups.key_kind(F.col("fn")).alias("kind"), F.col("request_key").alias("key"),
         lookups.probe_window_end_ms(F.col("fn"), F.col("requested_at")).alias("window_end_ms"))
+    wanted = probes.select("kind", "key", "window_end_ms").distinct()
+    answerable = lookups.answerable_keys(o, only=wanted).withColumn("_hit", F.lit(1))
     joined = probes.join(answerable, ["kind", "key", "window_end_ms"], "left")
     return joined.groupBy("fn", "call_day").agg(
         F.count(F.lit(1)).alias("keys"), F.count("_hit").alias("hits"))
