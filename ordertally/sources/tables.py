@@ -18,13 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def rebalance_orders(log: DataFrame, partitions: int) -> DataFrame:
-    """Spread messages evenly over ``partitions`` tasks by message id.
+    """Spread rows evenly over ``partitions`` tasks; contents are unchanged.
 
-    Message ids are unique apart from redelivered copies, so the spread is
-    even, and copies of one message land in the same task: a later dedupe
-    by message id needs no second shuffle.
+    Round-robin rather than by message id: a message redelivered many times
+    would otherwise put all its copies in one task. The dedupe that follows
+    combines copies inside every task before its own exchange.
     """
-    return log.repartition(partitions, *schemas.MESSAGE_ID)
+    return log.repartition(partitions)
 
 
 def spread_if_narrow(log: DataFrame) -> DataFrame:
