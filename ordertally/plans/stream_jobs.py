@@ -176,17 +176,22 @@ def ingest_seller_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _serve(spark: SparkSession, folder: str, run: str, serve) -> None:
-    """Stream the lookup calls through ``serve`` (a foreachBatch function)."""
+    """Stream the lookup calls through ``serve`` (a foreachBatch function).
+
+    Calls arrive in request-id ranges (request ids follow call time), so the
+    server runs several batches, each against the totals committed by then.
+    """
     requests_dir = f"{run}/requests"
-    tables.lookup_requests(spark, folder).write.parquet(requests_dir)
+    requests = tables.lookup_requests(spark, folder)
 
     def serve_job():
         calls = spark.readStream.schema(schemas.LOOKUP_REQUESTS).parquet(requests_dir)
         return (calls.writeStream.foreachBatch(serve)
                 .option("checkpointLocation", f"{run}/checkpoint/serve")
-                .trigger(**AVAILABLE_NOW).start())
+                .trigger(**CONTINUOUS).start())
 
-    run_to_end(serve_job)
+    deliver_in_order(requests, requests_dir, txid_ranges(requests, DELIVERIES, "request_id"),
+                     [serve_job], key="request_id")
 
 
 def serve_daily_lookups(spark: SparkSession, folder: str) -> DataFrame:

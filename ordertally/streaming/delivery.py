@@ -24,9 +24,9 @@ AVAILABLE_NOW = {"availableNow": True}
 CONTINUOUS = {"processingTime": "0 seconds"}
 
 
-def txid_ranges(log: DataFrame, deliveries: int) -> list[tuple[int, int]]:
-    """Split the log's txid span into ``deliveries`` contiguous ranges."""
-    low, high = log.agg(F.min("txid"), F.max("txid")).first()
+def txid_ranges(log: DataFrame, deliveries: int, key: str = "txid") -> list[tuple[int, int]]:
+    """Split the log's span of ``key`` into ``deliveries`` contiguous ranges."""
+    low, high = log.agg(F.min(key), F.max(key)).first()
     if low is None:
         return []
     step = max(1, -(-(high - low + 1) // deliveries))
@@ -70,7 +70,7 @@ def drain(job: Callable[[], StreamingQuery], query: StreamingQuery,
 
 def deliver_in_order(log: DataFrame, topic_dir: str, ranges: Iterable[tuple[int, int]],
                      jobs: list[Callable[[], StreamingQuery]],
-                     stop_after: Iterable[int] = ()) -> None:
+                     stop_after: Iterable[int] = (), key: str = "txid") -> None:
     """Start every job once, deliver each txid range and let the jobs catch
     up before the next range arrives, so micro-batches follow txid order.
 
@@ -81,7 +81,7 @@ def deliver_in_order(log: DataFrame, topic_dir: str, ranges: Iterable[tuple[int,
     running: list[StreamingQuery] = []
     try:
         for index, (first, last) in enumerate(ranges):
-            topic.append_transactions(log, topic_dir, first, last)
+            topic.append_transactions(log, topic_dir, first, last, key)
             running = running or [job() for job in jobs]
             running = [drain(job, query) for job, query in zip(jobs, running)]
             if index in stops:

@@ -141,3 +141,14 @@ def test_live_expiring_region_hours_drop_late_orders(spark):
     got = sorted((int(r["hour_start"].timestamp()) // 3600, r["order_count"])
                  for r in spark.read.parquet(out).collect())
     assert got == [(5, 1), (9, 1)]
+
+
+def test_snapshot_readers_see_the_last_complete_version(spark):
+    from ordertally.streaming.store import Snapshot
+    schema = T.StructType([T.StructField("key", T.StringType()),
+                           T.StructField("value", T.DecimalType(28, 2))])
+    snapshot = Snapshot(spark, work_dir(spark, "test_snapshot"), schema)
+    assert snapshot.read().count() == 0
+    snapshot.replace(cells(spark, [("a", 1), ("b", 2)]))
+    snapshot.replace(cells(spark, [("a", 3)]))
+    assert [(r["key"], r["value"]) for r in snapshot.read().collect()] == [("a", Decimal(3))]
