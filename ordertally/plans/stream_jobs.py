@@ -62,8 +62,9 @@ def order_stream_scan(spark: SparkSession, folder: str, topic_name: str = "order
 
 
 def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the topic into a table with a checkpoint; every delivery is a
-    stop and restart, and the file sink's commit log keeps the copy exact."""
+    """Copy the topic into a table with a checkpoint. The copy is stopped and
+    restarted from its checkpoint after every delivery but the last; the file
+    sink's commit log, kept with the read positions, keeps the copy exact."""
     run = work_dir(spark, "resumable_ingest")
     topic_dir, out, ckpt = f"{run}/topic", f"{run}/table", f"{run}/checkpoint"
     log = _order_log(spark, folder)
@@ -73,7 +74,8 @@ def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
                 .option("path", out).option("checkpointLocation", ckpt)
                 .trigger(**CONTINUOUS).start())
 
-    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [ingest])
+    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [ingest],
+                     stop_after=range(DELIVERIES - 1))
     return spark.read.schema(schemas.ORDER_LOG).parquet(out)
 
 
@@ -159,7 +161,8 @@ def ingest_region_hour_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_seller_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Seller totals from the trade topic, stored transactionally per batch id."""
+    """Seller totals from the trade topic, stored transactionally per batch id;
+    the job is stopped and restarted from its checkpoint once on the way."""
     run = work_dir(spark, "ingest_seller_totals")
     topic_dir = f"{run}/topic"
     table = BatchTable(spark, f"{run}/seller_totals", jobs.SELLER_TOTALS)
@@ -171,7 +174,7 @@ def ingest_seller_totals(spark: SparkSession, folder: str) -> DataFrame:
                                  f"{run}/checkpoint", CONTINUOUS)
 
     trades = tables.seller_trades(spark, folder)
-    deliver_in_order(trades, topic_dir, txid_ranges(trades, DELIVERIES), [totals_job])
+    deliver_in_order(trades, topic_dir, txid_ranges(trades, DELIVERIES), [totals_job], stop_after=(1,))
     return table.current(["seller_id"]).select("seller_id", "total_price", "last_txid")
 
 
