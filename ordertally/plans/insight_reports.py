@@ -14,14 +14,17 @@ FORECAST_REGION = ["country"]
 
 
 def distinct_consumers_by_day_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per day (HyperLogLog++, 1% relative standard deviation)."""
     return approx.distinct_consumers_by_day(orders(spark, folder, "ts_ms", "consumer"))
 
 
 def product_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count and estimated median, 90th and 99th percentile price per product."""
     return approx.product_price_quantiles(orders(spark, folder, "product_name", "price"))
 
 
 def heavy_hitter_products_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least 1% of a day's orders, with their units."""
     return approx.heavy_hitter_products(orders(spark, folder, "ts_ms", "product_name"))
 
 

@@ -13,11 +13,13 @@ from ordertally.sources import tables
 
 
 def split_request_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per key occurrence of every lookup call, with its 0-based position."""
     key_rows = lookups.split_request_keys(tables.lookup_requests(spark, folder))
     return key_rows.select("request_id", "fn", F.col("pos").cast("int"), "request_key")
 
 
 def state_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
+    """saleAmtOfDay keys with the day's current amount, null for unknown days."""
     requests = lookups.calls_of(tables.lookup_requests(spark, folder), lookups.SALE_AMOUNT_OF_DAY)
     key_rows = lookups.split_request_keys(requests)
     daily = totals.daily_sales_amount(orders(spark, folder, *AMOUNTS))
@@ -25,12 +27,14 @@ def state_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """saleAmtOfDay calls answered per key occurrence; unknown days give no row."""
     daily = totals.daily_sales_amount(orders(spark, folder, *AMOUNTS))
     answer = lookups.lookup_daily_sales(tables.lookup_requests(spark, folder), daily)
     return answer.withColumn("pos", F.col("pos").cast("int"))
 
 
 def lookup_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """numOrderOfDay calls answered per key occurrence; unknown days give no row."""
     daily = totals.daily_order_count(orders(spark, folder, *AMOUNTS))
     answer = lookups.lookup_daily_orders(tables.lookup_requests(spark, folder), daily)
     return answer.withColumn("pos", F.col("pos").cast("int"))

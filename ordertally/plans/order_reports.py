@@ -35,25 +35,31 @@ def orders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def drop_empty_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log without null or empty lines; lines of white space stay."""
     return records.drop_empty_records(tables.order_log(spark, folder))
 
 
 def parse_order_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty line with its typed fields, or null fields and a reject reason."""
     parsed = records.parse_order_records(tables.order_log(spark, folder))
     return parsed.select(*MESSAGE_ID, *records.ORDER_FIELDS, "reject_reason")
 
 
 def dedupe_order_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log with each topic message once (redelivered copies removed), null and
+    empty lines kept."""
     return records.dedupe_messages(tables.order_log(spark, folder))
 
 
 def time_bucket_keys(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Accepted lines with their event time and day, hour and minute keys in ``tz``."""
     accepted = records.accepted_orders(tables.order_log(spark, folder), dedupe=False)
     keyed = records.with_time_keys(accepted, tz)
     return keyed.select(*MESSAGE_ID, "ts_ms", "event_time", "day_key", "hour_key", "minute_key")
 
 
 def region_hour_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines with their city_province_country_hour lookup key."""
     accepted = records.accepted_orders(tables.order_log(spark, folder), dedupe=False)
     return records.with_region_hour_key(accepted).select(*MESSAGE_ID, "region_hour_key")
 
@@ -81,32 +87,40 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_daily_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery batch and day: the partial amount and count later merged into running
+    totals."""
     return totals.batch_daily_subtotals(orders(spark, folder, "txid", *AMOUNTS))
 
 
 def daily_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales amount per UTC day."""
     return totals.daily_sales_amount(orders(spark, folder, *AMOUNTS))
 
 
 def daily_order_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of orders per UTC day."""
     return totals.daily_order_count(orders(spark, folder, *AMOUNTS))
 
 
 def daily_sales_and_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales amount and order count per UTC day from one aggregate."""
     return totals.daily_sales_and_orders(orders(spark, folder, *AMOUNTS))
 
 
 def region_hour_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales amount per country, province, city and UTC hour, with the joined lookup key."""
     return totals.region_hour_totals(orders(spark, folder, *REGION_AMOUNTS)).select(
         *totals.REGION, "hour_key", "region_hour_key", "sale_amount")
 
 
 def region_hour_order_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count per country, province, city and UTC hour, with the joined lookup key."""
     return totals.region_hour_totals(orders(spark, folder, *REGION_AMOUNTS)).select(
         *totals.REGION, "hour_key", "region_hour_key", "order_count")
 
 
 def minute_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales amount and order count per UTC minute."""
     return totals.minute_sales_amount(orders(spark, folder, *AMOUNTS))
 
 
@@ -126,18 +140,22 @@ def region_hour_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per product in every one-minute window sliding by 20 s that holds an order."""
     return windows.product_sales_sliding(orders(spark, folder, "ts_ms", "product_name"))
 
 
 def top_products_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-selling products of every sliding window, ties broken by name."""
     return windows.top_products_per_window(windows.product_sales_sliding(orders(spark, folder, "ts_ms", "product_name")))
 
 
 def product_daily_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and sales amount per product and UTC day."""
     return totals.product_daily_units(orders(spark, folder, "ts_ms", "product_name", "price"))
 
 
 def top_products_by_day(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` best-selling products of every day by units, ties broken by name."""
     ranked = windows.top_n(totals.product_daily_units(orders(spark, folder, "ts_ms", "product_name", "price")),
                            ["day_key"], n, "units", "product_name")
     return ranked.select("day_key", F.col("rank").cast("int"), "product_name", "units", "sale_amount")
@@ -223,6 +241,8 @@ def partition_load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_by_key_suffix(spark: SparkSession, folder: str, partitions: int = 12) -> DataFrame:
+    """The topic partition each message key routes to (integer after the key's last dot,
+    modulo ``partitions``)."""
     log = tables.order_log(spark, folder)
     return log.select(*MESSAGE_ID, "msg_key",
                       keys.route_by_key_suffix(F.col("msg_key"), partitions).alias("route"))

@@ -9,8 +9,10 @@ from ordertally.sources import tables
 
 
 def seller_sales_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's exact trade total and number of distinct trades."""
     return totals.seller_sales_total(tables.seller_trades(spark, folder))
 
 
 def seller_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's exact trade total and distinct trades per UTC trade day."""
     return totals.seller_daily_sales(tables.seller_trades(spark, folder))

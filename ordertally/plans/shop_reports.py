@@ -13,10 +13,13 @@ from ordertally.sources import tables, topic
 
 
 def split_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Placed orders with their address split into country, province and city."""
     return publish.split_address(tables.shop_orders(spark, folder))
 
 
 def catalog_price_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Placed orders with the catalog's product name and list price (nulls for unknown
+    products)."""
     priced = publish.price_orders(tables.shop_orders(spark, folder), tables.products(spark, folder))
     return priced.select("order_id", "product_id", "product_name", "price")
 
@@ -28,6 +31,7 @@ def validated_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_shop_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct placed order with the first reason it cannot be published, or null."""
     return validated_orders(spark, folder).select("order_id", "reject_reason")
 
 
@@ -58,6 +62,8 @@ def produce_order_messages(spark: SparkSession, folder: str, topic_name: str = "
 
 
 def encode_order_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's wire line, or null with reason 'unencodable' when a field cannot travel
+    in one."""
     return publish.encode_orders(orders(spark, folder, *records.ORDER_FIELDS))
 
 
@@ -77,4 +83,6 @@ def publish_order_messages(spark: SparkSession, folder: str, target: str = "orde
 
 
 def catalog_price_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose product name is not in the catalog or whose price matches no catalog
+    price of that name."""
     return publish.catalog_price_mismatches(orders(spark, folder, "product_name", "price"), tables.products(spark, folder))

@@ -65,10 +65,14 @@ def _opaque_table(spark: SparkSession, folder: str, job: str) -> BatchTable:
 
 
 def opaque_totals_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's running sales amount after every batch that touched it, stored as value
+    and previous value; a rewritten batch replaces its rows."""
     return _opaque_table(spark, folder, "opaque_totals_sink").rows()
 
 
 def transactional_totals_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's running trade total after every batch holding one of its trades; a
+    batch id already committed is skipped."""
     table = BatchTable(spark, f"{work_dir(spark, 'transactional_totals_sink')}/seller_cells",
                        SELLER_CELLS)
     table.write_many(seller_cells(tables.seller_trades(spark, folder)), transactional=True)
@@ -76,6 +80,8 @@ def transactional_totals_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totals_version_history(spark: SparkSession, folder: str, versions: int = 1000) -> DataFrame:
+    """The newest ``versions`` stored versions of each daily total, version 1 being the
+    newest."""
     table = _opaque_table(spark, folder, "totals_version_history")
     return table.history(["day_key"], versions).select(
         "day_key", "batch_id", F.col("version").cast("int"), "value", "prev_value")

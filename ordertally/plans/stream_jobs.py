@@ -117,6 +117,8 @@ def _daily_totals_run(spark: SparkSession, folder: str, job: str, fail_batches=(
 
 
 def ingest_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales amount and order count kept by a stream over the order topic and
+    published after every batch; returns the latest committed totals."""
     table = _daily_totals_run(spark, folder, "ingest_daily_totals")
     return table.current(["day_key"]).select("day_key", "sale_amount", "order_count")
 
@@ -152,6 +154,8 @@ def _region_hour_run(spark: SparkSession, folder: str, job: str) -> BatchTable:
 
 
 def ingest_region_hour_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Region-hour amount and order count kept by a stream and stored as opaque cells
+    (value and previous value per batch); returns the newest version of each cell."""
     cells = _region_hour_run(spark, folder, "ingest_region_hour_totals")
     current = cells.history(jobs.REGION_HOUR, versions=1000).where(F.col("version") == 1)
     return current.select(
