@@ -30,9 +30,26 @@ def wall_clock(ts_ms: Column, tz: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
+def _padded(value: Column, width: int) -> Column:
+    return F.lpad(value.cast("string"), width, "0")
+
+
 def time_key(ts_ms: Column, pattern: str, tz: str = "UTC") -> Column:
-    """Epoch milliseconds formatted with ``pattern`` in ``tz``."""
-    return F.date_format(wall_clock(ts_ms, tz), pattern)
+    """Epoch milliseconds as ``yyyyMMdd``, ``yyyyMMddHH`` or ``yyyyMMddHHmm`` in ``tz``.
+
+    The fields are read from the zone-free wall clock and padded, never
+    formatted through the session time zone, so no session setting (or a
+    daylight-saving gap in it) can move a key.
+    """
+    wall = wall_clock(ts_ms, tz)
+    parts = [_padded(F.year(wall), 4), _padded(F.month(wall), 2), _padded(F.dayofmonth(wall), 2)]
+    if pattern in (HOUR_PATTERN, MINUTE_PATTERN):
+        parts.append(_padded(F.hour(wall), 2))
+    if pattern == MINUTE_PATTERN:
+        parts.append(_padded(F.minute(wall), 2))
+    if pattern not in (DAY_PATTERN, HOUR_PATTERN, MINUTE_PATTERN):
+        raise ValueError(f"unsupported key pattern {pattern}")
+    return F.concat(*parts)
 
 
 def day_key(ts_ms: Column, tz: str = "UTC") -> Column:
