@@ -132,31 +132,48 @@ def restart_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return table.current(["day_key"]).select("day_key", "sale_amount", "order_count")
 
 
-def _region_hour_run(spark: SparkSession, folder: str, job: str) -> BatchTable:
+def region_hour_cells(spark: SparkSession, folder: str, job: str = "region_hour_cells",
+                      fail_batches=(), stop_after=()) -> BatchTable:
+    """Run the region-hour stream with its quarantine; returns the opaque cells.
+
+    Cells are partitioned by the event day of their hour. ``fail_batches``
+    names micro-batch ids whose first publish fails after its rows are
+    written but before they are committed; ``stop_after`` names deliveries
+    after which the jobs are stopped and restarted from their checkpoints.
+    """
     run = work_dir(spark, job)
     topic_dir = f"{run}/topic"
     cells = BatchTable(spark, f"{run}/region_hour_cells", jobs.REGION_HOUR_CELLS,
                        partition_by="hour_day")
-    publish = jobs.publisher(cells, transactional=False, shape=jobs.opaque_cells(
-        cells, jobs.REGION_HOUR, ["sale_amount", "order_count"]))
+    shape = jobs.opaque_cells(cells, jobs.REGION_HOUR, ["sale_amount", "order_count"])
+    publish = jobs.publisher(cells, transactional=False, shape=shape)
+    pending = set(fail_batches)
+
+    def publish_or_fail(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in pending:
+            pending.discard(batch_id)
+            cells.write_attempt(shape(batch, batch_id), f"failed-{batch_id}")
+            raise RuntimeError(f"publish of batch {batch_id} interrupted")
+        publish(batch, batch_id)
 
     def totals_job():
         return jobs.start_totals(jobs.region_hour_totals(topic.order_stream(spark, topic_dir)),
-                                 publish, f"{run}/checkpoint/totals", CONTINUOUS)
+                                 publish_or_fail, f"{run}/checkpoint/totals", CONTINUOUS)
 
     def quarantine_job():
         return jobs.start_quarantine(topic.order_stream(spark, topic_dir), f"{run}/quarantine",
                                      f"{run}/checkpoint/quarantine", CONTINUOUS)
 
     log = _order_log(spark, folder)
-    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [totals_job, quarantine_job])
+    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [totals_job, quarantine_job],
+                     stop_after)
     return cells
 
 
 def ingest_region_hour_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Region-hour amount and order count kept by a stream and stored as opaque cells
     (value and previous value per batch); returns the newest version of each cell."""
-    cells = _region_hour_run(spark, folder, "ingest_region_hour_totals")
+    cells = region_hour_cells(spark, folder, "ingest_region_hour_totals")
     current = cells.history(jobs.REGION_HOUR, versions=1000).where(F.col("version") == 1)
     return current.select(
         *jobs.REGION_HOUR,
@@ -214,7 +231,7 @@ def serve_daily_lookups(spark: SparkSession, folder: str) -> DataFrame:
 def serve_region_hour_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """saleTotalAmtOfAddrAndHour calls, streamed and answered from the latest
     committed region-hour cells (summed per key, misses kept as null)."""
-    cells = _region_hour_run(spark, folder, "serve_region_hour_lookups")
+    cells = region_hour_cells(spark, folder, "serve_region_hour_lookups")
     run = work_dir(spark, "serve_region_hour_lookups")
     answers = BatchTable(spark, f"{run}/answers", jobs.REGION_HOUR_ANSWERS)
     _serve(spark, folder, run, jobs.region_hour_lookup_server(cells, answers))

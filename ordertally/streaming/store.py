@@ -47,7 +47,8 @@ class BatchTable:
         self.schema = schema
         self.partition_by = partition_by
 
-    def _write(self, rows: DataFrame, attempt: str) -> None:
+    def write_attempt(self, rows: DataFrame, attempt: str) -> None:
+        """Write rows into attempt folder ``attempt`` without committing them."""
         rows = rows.select(*[f.name for f in self.schema.fields])
         if self.partition_by:
             # Few files per partition value; adaptive execution splits a hot one.
@@ -85,7 +86,7 @@ class BatchTable:
         if transactional and self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
-        self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), attempt)
+        self.write_attempt(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), attempt)
         self.commit(batch_id, attempt)
         return True
 
@@ -98,7 +99,7 @@ class BatchTable:
         if transactional:
             rows = rows.join(self.commits().select("batch_id"), "batch_id", "left_anti")
         attempt = uuid.uuid4().hex
-        self._write(rows, attempt)
+        self.write_attempt(rows, attempt)
         committed = (rows.select("batch_id").distinct()
                      .select(F.col("batch_id").cast("bigint"), F.lit(attempt).alias("attempt"),
                              F.lit(time.time_ns()).alias("committed_at")))

@@ -152,3 +152,20 @@ def test_snapshot_readers_see_the_last_complete_version(spark):
     snapshot.replace(cells(spark, [("a", 1), ("b", 2)]))
     snapshot.replace(cells(spark, [("a", 3)]))
     assert [(r["key"], r["value"]) for r in snapshot.read().collect()] == [("a", Decimal(3))]
+
+
+def test_region_hour_cells_survive_a_failed_publish_and_chain(spark, small_dir):
+    from pyspark.sql import Window
+
+    from ordertally.streaming import jobs as stream
+    cells = stream_jobs.region_hour_cells(spark, small_dir, "test_region_hour_cells",
+                                          fail_batches=(1,), stop_after=(1,))
+    current = cells.current(stream.REGION_HOUR).select(
+        *stream.REGION_HOUR,
+        F.concat_ws("_", "city", "province", "country", "hour_key").alias("region_hour_key"),
+        "sale_amount", "order_count")
+    assert_same(current, small_dir, order_reports_sql.REGION_HOUR_TOTALS)
+    history = cells.rows()
+    w = Window.partitionBy(*stream.REGION_HOUR).orderBy("batch_id")
+    chained = history.withColumn("_before", F.lag("sale_amount").over(w))
+    assert chained.where(~F.col("prev_sale_amount").eqNullSafe(F.col("_before"))).count() == 0
