@@ -181,6 +181,16 @@ def ingest_region_hour_totals(spark: SparkSession, folder: str) -> DataFrame:
         "sale_amount", "order_count")
 
 
+def region_hour_versions(spark: SparkSession, folder: str, versions: int = 1000) -> DataFrame:
+    """The stored versions of every region-hour cell written by the region-hour
+    ingest, at most ``versions`` per cell, version 1 being the newest: batch id,
+    amount and count, and the values before that batch."""
+    cells = region_hour_cells(spark, folder, "region_hour_versions")
+    history = cells.history(jobs.REGION_HOUR, versions)
+    return history.select(*jobs.REGION_HOUR, "batch_id", F.col("version").cast("int"),
+                          "sale_amount", "order_count", "prev_sale_amount", "prev_order_count")
+
+
 def ingest_seller_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Seller totals from the trade topic, stored transactionally per batch id;
     the job is stopped and restarted from its checkpoint once on the way."""

@@ -169,3 +169,13 @@ def test_region_hour_cells_survive_a_failed_publish_and_chain(spark, small_dir):
     w = Window.partitionBy(*stream.REGION_HOUR).orderBy("batch_id")
     chained = history.withColumn("_before", F.lag("sale_amount").over(w))
     assert chained.where(~F.col("prev_sale_amount").eqNullSafe(F.col("_before"))).count() == 0
+
+
+def test_region_hour_versions_chain_and_number(spark, small_dir):
+    from pyspark.sql import Window
+    versions = stream_jobs.region_hour_versions(spark, small_dir, versions=2)
+    cell = ["country", "province", "city", "hour_key"]
+    assert versions.groupBy(*cell).count().where("count > 2").count() == 0
+    newest = Window.partitionBy(*cell).orderBy(F.desc("batch_id"))
+    numbered = versions.withColumn("_n", F.row_number().over(newest))
+    assert numbered.where(F.col("_n") != F.col("version")).count() == 0
