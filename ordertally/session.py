@@ -37,6 +37,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def cores(spark: SparkSession) -> int:
+    """Task slots of the session (default parallelism); falls back to the
+    shuffle width where the session exposes no SparkContext."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -45,11 +54,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     under the system temp directory is created and registered once.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        found = spark.sparkContext.getCheckpointDir()
-        root = found if found else None
     if root:
         return root
+    found = spark.sparkContext.getCheckpointDir()
+    if found:
+        return found
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordertally-"))

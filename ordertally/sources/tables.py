@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertally import schemas
+from ordertally.session import cores
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,8 +35,12 @@ def spread_if_narrow(log: DataFrame) -> DataFrame:
     unsplittable files would otherwise be parsed by a few tasks. A scan of
     many files already has enough splits and is left as it is (no shuffle).
     """
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    return rebalance_orders(log, cores) if log.rdd.getNumPartitions() < cores else log
+    slots = cores(log.sparkSession)
+    try:
+        splits = log.rdd.getNumPartitions()
+    except Exception:  # sessions that do not expose RDDs plan the scan themselves
+        return log
+    return rebalance_orders(log, slots) if splits < slots else log
 
 
 def order_log(spark: SparkSession, folder: str) -> DataFrame:

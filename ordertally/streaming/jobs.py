@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertally import schemas
+from ordertally.session import cores
 from ordertally.operators import lookups, records, totals, windows
 from ordertally.streaming.store import BatchTable
 
@@ -171,7 +172,7 @@ def stateful_settings(spark: SparkSession, state_partitions: int | None = None)
     * RocksDB state off the JVM heap, committing only each batch's changes
       (changelog checkpointing) instead of uploading full snapshots.
     """
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    partitions = state_partitions or cores(spark)
     return {"spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
