@@ -96,9 +96,7 @@ def _daily_totals_run(spark: SparkSession, folder: str, job: str, fail_batches=(
     def publish_or_fail(batch: DataFrame, batch_id: int) -> None:
         if batch_id in pending:
             pending.discard(batch_id)
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(
-                *[f.name for f in jobs.DAILY_TOTALS.fields]
-            ).write.parquet(f"{table.data_dir}/attempt=failed-{batch_id}")
+            table.write_attempt(batch.withColumn("batch_id", F.lit(batch_id)), f"failed-{batch_id}")
             raise RuntimeError(f"publish of batch {batch_id} interrupted")
         publish(batch, batch_id)
 

@@ -49,7 +49,8 @@ class BatchTable:
 
     def write_attempt(self, rows: DataFrame, attempt: str) -> None:
         """Write rows into attempt folder ``attempt`` without committing them."""
-        rows = rows.select(*[f.name for f in self.schema.fields])
+        # Store the declared types, whatever precision the producer computed.
+        rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if self.partition_by:
             # Few files per partition value; adaptive execution splits a hot one.
             rows = rows.hint("rebalance", self.partition_by)
@@ -153,7 +154,8 @@ class Snapshot:
 
     def replace(self, rows: DataFrame) -> None:
         version = uuid.uuid4().hex
-        rows.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{version}")
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        typed.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{version}")
         self.log.commit(0, version)
 
     def read(self) -> DataFrame:

@@ -179,3 +179,17 @@ def test_region_hour_versions_chain_and_number(spark, small_dir):
     newest = Window.partitionBy(*cell).orderBy(F.desc("batch_id"))
     numbered = versions.withColumn("_n", F.row_number().over(newest))
     assert numbered.where(F.col("_n") != F.col("version")).count() == 0
+
+
+def test_backfill_rules_for_many_batches(spark):
+    rows = spark.createDataFrame([("a", 1, Decimal(1)), ("a", 2, Decimal(3)), ("b", 2, Decimal(5))],
+                                 "key string, batch_id bigint, value decimal(28,2)")
+    again = rows.withColumn("value", F.col("value") * 10)
+    transactional = BatchTable(spark, work_dir(spark, "test_backfill_tx"), CELL)
+    transactional.write_many(rows, transactional=True)
+    transactional.write_many(again, transactional=True)
+    assert sorted(r["value"] for r in transactional.rows().collect()) == [1, 3, 5]
+    opaque = BatchTable(spark, work_dir(spark, "test_backfill_opaque"), CELL)
+    opaque.write_many(rows, transactional=False)
+    opaque.write_many(again, transactional=False)
+    assert sorted(r["value"] for r in opaque.rows().collect()) == [10, 30, 50]
