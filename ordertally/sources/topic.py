@@ -40,6 +40,21 @@ def order_stream(spark: SparkSession, topic_dir: str, topic: str = "orders") ->
     return stream.where(F.col("topic") == topic)
 
 
+def from_kafka_records(raw: DataFrame) -> DataFrame:
+    """Kafka records (``key``, ``value`` as bytes, ``topic``, ``partition``,
+    ``offset``, ``timestamp``) as order-log columns; ``txid`` is the send
+    time's ten-minute slot."""
+    return raw.select(
+        txid_of(F.col("timestamp")).alias("txid"),
+        F.col("topic"),
+        F.col("partition").cast("int").alias("topic_partition"),
+        F.col("offset").cast("bigint").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("sent_at"),
+    )
+
+
 def kafka_order_stream(spark: SparkSession, servers: str, topic: str = "orders",
                        start: str = "latest") -> DataFrame:
     """Stream the order topic from Kafka in the order-log columns.
@@ -48,15 +63,16 @@ def kafka_order_stream(spark: SparkSession, servers: str, topic: str = "orders",
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", start).load())
-    return raw.select(
-        txid_of(F.col("timestamp")).alias("txid"),
-        F.col("topic"),
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("msg_offset"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("sent_at"),
-    )
+    return from_kafka_records(raw)
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Keyed string messages (``topic``, ``msg_key``, ``value``, optional
+    ``topic_partition``) as the columns the Kafka sink writes."""
+    cols = [F.col("topic"), F.col("msg_key").alias("key"), F.col("value")]
+    if "topic_partition" in messages.columns:
+        cols.append(F.col("topic_partition").alias("partition"))
+    return messages.select(*cols)
 
 
 def write_messages(messages: DataFrame, topic_dir: str) -> None:
@@ -65,12 +81,8 @@ def write_messages(messages: DataFrame, topic_dir: str) -> None:
 
 
 def write_kafka(messages: DataFrame, servers: str) -> None:
-    """Send keyed string messages to Kafka (``topic``, ``msg_key``, ``value``,
-    optional ``topic_partition``)."""
-    cols = [F.col("topic"), F.col("msg_key").alias("key"), F.col("value")]
-    if "topic_partition" in messages.columns:
-        cols.append(F.col("topic_partition").alias("partition"))
-    (messages.select(*cols).write.format("kafka")
+    """Send keyed string messages to Kafka, one acknowledgement per record."""
+    (to_kafka_records(messages).write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("kafka.acks", "1").save())
 
 
