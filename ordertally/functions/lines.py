@@ -94,17 +94,6 @@ def typed_fields(tokens: Column, ts: Column, price: Column, accepted: Column) ->
     }
 
 
-def parse_line(tokens: Column) -> dict[str, Column]:
-    """Typed fields and reject reason of a tokenised line in one expression set
-    (for single-column uses; tables go through the staged form in
-    :func:`ordertally.operators.records.parse_order_records`)."""
-    checks = token_checks(tokens)
-    reason = reject_reason(checks["_n"], checks["_ts"], checks["_price"])
-    fields = typed_fields(tokens, checks["_ts"], checks["_price"], reason.isNull())
-    fields["reject_reason"] = reason
-    return fields
-
-
 def unencodable(*texts: Column) -> Column:
     """True when any text cannot travel in a wire line unchanged.
 

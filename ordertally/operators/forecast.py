@@ -27,35 +27,33 @@ from pyspark.sql import functions as F
 from ordertally.functions import keys
 from ordertally.schemas import TOTAL
 
-HISTORY_DAYS = 56
 LEVEL_DAYS = 14
-# Regions seen on fewer days are not forecast (too little history to learn
-# a profile; this also leaves out regions made up by shifted fields).
-MIN_HISTORY_DAYS = 7
 
 
 def hourly_region_amounts(orders: DataFrame, region: list[str]) -> DataFrame:
-    """(region..., day, hour, amount): sales per region, UTC day and hour of day."""
+    """(region..., day, hour, amount, last_sent): sales per region, UTC day and hour of day,
+    and when the last of these orders was sent."""
     ts = F.col("ts_ms")
     return (orders.withColumns({"day": F.to_date(keys.day_key(ts), "yyyyMMdd"),
                                 "hour": F.hour(keys.wall_clock(ts)).cast("int")})
-            .groupBy(*region, "day", "hour").agg(F.sum("price").alias("amount")))
+            .groupBy(*region, "day", "hour").agg(F.sum("price").alias("amount"), F.max("sent_at").alias("last_sent")))
 
 
 def forecast_day(hourly: DataFrame, region: list[str], target: dt.date,
-                 history_days: int = HISTORY_DAYS, level_days: int = LEVEL_DAYS,
-                 min_history_days: int = MIN_HISTORY_DAYS) -> DataFrame:
-    """Hourly forecast of ``target`` from the ``history_days`` days before it."""
-    first = target - dt.timedelta(days=history_days)
-    past = hourly.where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(target)))
+                 level_days: int = LEVEL_DAYS) -> DataFrame:
+    """Hourly forecast of ``target`` from all days before it, for every region seen on them.
+
+    ``history_days`` of a row tells on how many days its region had orders: the fewer, the
+    less the forecast is worth.
+    """
+    past = hourly.where(F.col("day") < F.lit(target))
     daily = past.groupBy(*region, "day").agg(F.sum("amount").alias("day_amount"))
     level_from = target - dt.timedelta(days=level_days)
     level = (daily.where(F.col("day") >= F.lit(level_from)).groupBy(*region)
              .agg(F.percentile_approx("day_amount", 0.5).alias("level")))
     overall = (daily.groupBy(*region).agg(
         F.percentile_approx("day_amount", 0.5).alias("_all_median"),
-        F.count(F.lit(1)).alias("history_days"))
-        .where(F.col("history_days") >= min_history_days))
+        F.count(F.lit(1)).alias("history_days")))
     weekday = (daily.where(F.dayofweek("day") == F.dayofweek(F.lit(target))).groupBy(*region)
                .agg(F.percentile_approx("day_amount", 0.5).alias("_weekday_median")))
     shares = past.groupBy(*region, "hour").agg(F.sum("amount").alias("_hour_amount"))
@@ -75,8 +73,3 @@ def forecast_day(hourly: DataFrame, region: list[str], target: dt.date,
         F.date_format(hour_ts, "yyyyMMddHH").alias("hour_key"),
         amount.cast("double").cast(TOTAL).alias("forecast_amount"),
         "history_days")
-
-
-def last_day(hourly: DataFrame) -> dt.date | None:
-    """Latest day present (one scalar read back to the driver)."""
-    return hourly.agg(F.max("day")).first()[0]

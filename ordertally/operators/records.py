@@ -19,16 +19,6 @@ MESSAGE_ID = schemas.MESSAGE_ID
 ORDER_FIELDS = ["ts_ms", "consumer", "product_name", "price", "country", "province", "city"]
 
 
-def project_columns(df: DataFrame, *columns: str) -> DataFrame:
-    """Keep the named columns; rows are neither dropped nor deduplicated."""
-    return df.select(*columns)
-
-
-def drop_null_results(df: DataFrame, *columns: str) -> DataFrame:
-    """Drop rows where any of ``columns`` is null (a lookup that found nothing)."""
-    return df.dropna(subset=list(columns))
-
-
 def drop_empty_records(log: DataFrame) -> DataFrame:
     """Drop lines that are null or the empty string; white space is kept."""
     return log.where(F.col("value").isNotNull() & (F.col("value") != ""))

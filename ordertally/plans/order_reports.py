@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally import schemas
 from ordertally.functions import keys
 from ordertally.operators import records, totals, windows
+from ordertally.session import work_dir
 from ordertally.sources import tables
+from ordertally.streaming.store import BatchTable
 
 MESSAGE_ID = records.MESSAGE_ID
 
@@ -46,9 +49,11 @@ def parse_order_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_order_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw log with each topic message once (redelivered copies removed), null and
-    empty lines kept."""
-    return records.dedupe_messages(tables.order_log(spark, folder))
+    """Write the raw log with each topic message once (redelivered copies removed, null and
+    empty lines kept) to a new folder, and return the stored log."""
+    path = f"{work_dir(spark, 'dedupe_order_messages')}/order_log"
+    records.dedupe_messages(tables.order_log(spark, folder)).write.parquet(path)
+    return spark.read.schema(schemas.ORDER_LOG).parquet(path)
 
 
 def time_bucket_keys(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
@@ -99,7 +104,7 @@ def daily_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_order_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of orders per UTC day."""
-    return totals.daily_order_count(orders(spark, folder, *AMOUNTS))
+    return totals.daily_order_count(orders(spark, folder, "ts_ms"))
 
 
 def daily_sales_and_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,19 +129,31 @@ def minute_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
     return totals.minute_sales_amount(orders(spark, folder, *AMOUNTS))
 
 
+def _published_by_batch(spark: SparkSession, job: str, changes: DataFrame) -> DataFrame:
+    """Publish changed totals under the batch (txid) that changed them, and return what
+    readers of the committed batches see."""
+    rows = changes.withColumnRenamed("txid", "batch_id")
+    table = BatchTable(spark, f"{work_dir(spark, job)}/changes", rows.schema)
+    table.write_many(rows, transactional=False)
+    return table.rows().withColumnRenamed("batch_id", "txid")
+
+
 def totals_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """New running totals of each day after every batch (txid) that touched it."""
+    """New running totals of each day after every batch (txid) that touched it, published
+    with the batch."""
     sub = totals.batch_daily_subtotals(orders(spark, folder, "txid", *AMOUNTS))
     run = totals.running_totals(sub, ["day_key"], "txid", ["sale_amount", "order_count"])
-    return run.select("day_key", "txid", "sale_amount", "order_count")
+    return _published_by_batch(spark, "totals_changelog", run.select("day_key", "txid", "sale_amount", "order_count"))
 
 
 def region_hour_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """New running amount of each region-hour after every batch that touched it."""
+    """New running amount of each region-hour after every batch that touched it, published
+    with the batch."""
     sub = (records.with_hour_key(orders(spark, folder, "txid", *REGION_AMOUNTS))
            .groupBy(*totals.REGION, "hour_key", "txid").agg(totals.sale_amount()))
     run = totals.running_totals(sub, [*totals.REGION, "hour_key"], "txid", ["sale_amount"])
-    return run.select(*totals.REGION, "hour_key", "txid", "sale_amount")
+    return _published_by_batch(spark, "region_hour_changelog",
+                               run.select(*totals.REGION, "hour_key", "txid", "sale_amount"))
 
 
 def product_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,25 +209,18 @@ def region_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily totals against the sum of their region-hour totals.
+    """Each day's total against the sum of its region-hour totals.
 
-    Both levels come from one grouping-sets aggregate over the deduplicated
-    orders (one scan, one exchange); the region-hour rows are then rolled up
-    to their day and joined day-to-day with the daily rows.
+    The two sides are the reports themselves, computed apart from each other, so a fault in
+    either one shows as a difference.
     """
-    o = records.with_hour_key(records.with_day_key(orders(spark, folder, *REGION_AMOUNTS)))
-    levels = (o.groupingSets([["day_key"], ["day_key", *totals.REGION, "hour_key"]],
-                             "day_key", *totals.REGION, "hour_key")
-              .agg(F.sum("price").alias("amount"), F.grouping_id().alias("_gid")))
-    daily = levels.where(F.col("_gid") != 0).select("day_key", F.col("amount").alias("daily_amount"))
-    hourly = (levels.where(F.col("_gid") == 0)
+    daily = daily_sales_and_orders(spark, folder).select("day_key", F.col("sale_amount").alias("daily_amount"))
+    hourly = (region_hour_sales_amount(spark, folder)
               .groupBy(F.substring("hour_key", 1, 8).alias("day_key"))
-              .agg(F.sum("amount").alias("hourly_amount")))
-    joined = daily.join(hourly, "day_key", "left")
+              .agg(F.sum("sale_amount").alias("hourly_amount")))
     hourly_amount = F.coalesce(F.col("hourly_amount"), F.lit(0)).cast(totals.TOTAL)
-    return joined.select(
-        "day_key", F.col("daily_amount").cast(totals.TOTAL).alias("daily_amount"),
-        hourly_amount.alias("hourly_amount"),
+    return daily.join(hourly, "day_key", "left").select(
+        "day_key", "daily_amount", hourly_amount.alias("hourly_amount"),
         (F.col("daily_amount") - hourly_amount).cast("decimal(29,2)").alias("diff"))
 
 

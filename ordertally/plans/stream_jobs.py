@@ -9,6 +9,7 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,9 @@ def order_stream_scan(spark: SparkSession, folder: str, topic_name: str = "order
     deliver_in_order(log, topic_dir, ranges, [scan])
     try:
         return spark.read.schema("value string").parquet(out)
-    except Exception:
+    except AnalysisException as err:  # the stream has written nothing yet
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "value string")
 
 

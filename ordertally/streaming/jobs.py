@@ -6,10 +6,9 @@ batch touched. A ``foreachBatch`` sink stores those rows in a
 :class:`~ordertally.streaming.store.BatchTable` under the micro-batch id, so
 a batch Spark re-runs after a failure publishes the same values again.
 
-Redelivered copies of a message are identical rows with the same send time,
-so ``dropDuplicatesWithinWatermark`` on the message id removes them while
-keeping only a bounded window of ids in state. The watermark is on the send
-time, never on the event time: late orders always count in their own day.
+Each message counts once, however late it or its copies arrive: the ids of
+all messages stay in the state store, on the executors' disks. A watermark would
+bound that state, but it also discards late messages never seen before.
 """
 
 from __future__ import annotations
@@ -29,9 +28,6 @@ from ordertally.streaming.store import BatchTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# How long after its first copy a redelivered message can still arrive.
-REDELIVERY_DELAY = "1 hour"
-
 DAILY_TOTALS = T.StructType([
     T.StructField("day_key", T.StringType()),
     T.StructField("batch_id", T.LongType()),
@@ -99,25 +95,23 @@ PRODUCT_WINDOW_ANSWERS = T.StructType([
 REGION_HOUR = [*totals.REGION, "hour_key"]
 
 
-def unique_messages(log_stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Each topic message once, with bounded dedupe state."""
-    return (log_stream.withWatermark("sent_at", delay)
-            .dropDuplicatesWithinWatermark(records.MESSAGE_ID))
-
-
-def stream_orders(log_stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    return records.accepted_orders(unique_messages(log_stream, delay), dedupe=False)
+def stream_orders(log_stream: DataFrame) -> DataFrame:
+    """Orders of the topic, each message once. Lines are parsed before the dedupe, so only
+    typed columns are shuffled, never raw lines."""
+    return records.accepted_orders(log_stream, dedupe=False).dropDuplicates(records.MESSAGE_ID)
 
 
 def start_quarantine(log_stream: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict) -> StreamingQuery:
-    """Append rejected lines (message id, raw value, reason) to a Parquet folder.
+    """Append rejected lines (message id, raw value, reason) to a Parquet folder, each
+    message once.
 
     The file sink's own commit log makes the output exactly-once across restarts.
     """
-    rejected = records.rejected_lines(log_stream)
-    return (rejected.writeStream.format("parquet").option("path", out_dir)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    rejected = records.rejected_lines(log_stream).dropDuplicates(records.MESSAGE_ID)
+    with query_settings(log_stream.sparkSession, stateful_settings(log_stream.sparkSession)):
+        return (rejected.writeStream.format("parquet").option("path", out_dir)
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def publisher(table: BatchTable, transactional: bool,
@@ -167,8 +161,8 @@ def stateful_settings(spark: SparkSession, state_partitions: int | None = None)
     * state partitions: fixed in the checkpoint at the first start; sized to
       the cluster's cores (the dedupe state grows with the message rate) rather
       than to whatever shuffle width the session uses for batch jobs;
-    * no batches that only advance the watermark: the next data batch evicts
-      expired dedupe state just as well, without publishing an empty batch;
+    * no batches that only advance a watermark: the next data batch evicts
+      expired state just as well, without publishing an empty batch;
     * RocksDB state off the JVM heap, committing only each batch's changes
       (changelog checkpointing) instead of uploading full snapshots.
     """
@@ -225,9 +219,9 @@ def opaque_cells(table: BatchTable, key: list[str], measures: list[str]):
     return shape
 
 
-def seller_totals(trade_stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
+def seller_totals(trade_stream: DataFrame) -> DataFrame:
     """Streaming exact trade total per seller, each trade once."""
-    unique = trade_stream.withWatermark("traded_at", delay).dropDuplicatesWithinWatermark(["trade_id"])
+    unique = trade_stream.dropDuplicates(["trade_id"])
     return unique.groupBy("seller_id").agg(
         F.sum("total_price").cast(schemas.TOTAL).alias("total_price"),
         F.max("txid").alias("last_txid"))

@@ -6,9 +6,9 @@ Layout under ``root``::
     commits/                          one small JSON record per committed batch id
 
 A write first lands its rows in a fresh attempt folder, then appends a commit
-record ``(batch_id, attempt, committed_at)`` for each batch id it holds. Readers join the data with the
-latest commit of each batch, so an attempt that failed before its commit is
-never seen. Nothing is deleted: a redone batch simply commits a newer attempt.
+record ``(batch_id, attempt, sequence)`` for each batch id it covers. Readers join the
+data with the latest commit of each batch, the one with the highest sequence number, so an
+attempt that failed before its commit is never seen and no clock decides which one is newer. Nothing is deleted: a redone batch simply commits a newer attempt.
 
 Two update rules:
 
@@ -21,7 +21,6 @@ with the same input gives the same table.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +30,7 @@ from pyspark.sql import types as T
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
-    T.StructField("committed_at", T.LongType()),
+    T.StructField("sequence", T.LongType()),
 ])
 
 
@@ -67,17 +66,23 @@ class BatchTable:
     def commits_dir(self) -> str:
         return f"{self.root}/commits"
 
-    def commits(self) -> DataFrame:
-        """Latest commit of each batch id."""
+    def commit_log(self) -> DataFrame:
+        """Every commit record."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_dir)
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_dir)
         except Exception as err:  # no commit yet
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return log.groupBy("batch_id").agg(
-            F.max_by("attempt", "committed_at").alias("attempt"),
-            F.max("committed_at").alias("committed_at"))
+
+    def commits(self) -> DataFrame:
+        """Latest commit of each batch id."""
+        return self.commit_log().groupBy("batch_id").agg(
+            F.max_by("attempt", "sequence").alias("attempt"))
+
+    def next_sequence(self) -> int:
+        """The number of the next commit. A table has one writer at a time."""
+        return (self.commit_log().agg(F.max("sequence")).first()[0] or 0) + 1
 
     def is_committed(self, batch_id: int) -> bool:
         return bool(self.commits().where(F.col("batch_id") == batch_id).limit(1).count())
@@ -91,23 +96,28 @@ class BatchTable:
         self.commit(batch_id, attempt)
         return True
 
-    def write_many(self, rows: DataFrame, transactional: bool) -> None:
+    def write_many(self, rows: DataFrame, transactional: bool, redone: DataFrame | None = None) -> None:
         """Store rows of many batch ids (column ``batch_id``) in one job.
 
         Used to backfill a table from a stored log. Transactional tables skip
-        the batch ids already committed; opaque ones replace them.
+        the batch ids already committed; opaque ones replace them. ``redone`` lists
+        (column ``batch_id``) batches that this write covers even if they have no rows
+        now, so that what they held before disappears.
         """
         if transactional:
             rows = rows.join(self.commits().select("batch_id"), "batch_id", "left_anti")
         attempt = uuid.uuid4().hex
         self.write_attempt(rows, attempt)
-        committed = (rows.select("batch_id").distinct()
-                     .select(F.col("batch_id").cast("bigint"), F.lit(attempt).alias("attempt"),
-                             F.lit(time.time_ns()).alias("committed_at")))
+        # The ids are read back from the files, so the plan that made the rows runs once.
+        batches = self.spark.read.parquet(f"{self.data_dir}/attempt={attempt}").select("batch_id")
+        if redone is not None and not transactional:
+            batches = batches.union(redone.select(F.col("batch_id").cast("bigint")))
+        committed = batches.distinct().select("batch_id", F.lit(attempt).alias("attempt"),
+                                              F.lit(self.next_sequence()).cast("bigint").alias("sequence"))
         committed.write.mode("append").json(self.commits_dir)
 
     def commit(self, batch_id: int, attempt: str) -> None:
-        record = self.spark.createDataFrame([(batch_id, attempt, time.time_ns())], COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(batch_id, attempt, self.next_sequence())], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.commits_dir)
 
     def rows(self) -> DataFrame:
@@ -162,5 +172,4 @@ class Snapshot:
         latest = self.log.commits().collect()
         if not latest:
             return self.spark.createDataFrame([], self.schema)
-        version = max(latest, key=lambda r: r["committed_at"])["attempt"]
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/{version}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/{latest[0]['attempt']}")

@@ -56,9 +56,9 @@ def test_heavy_hitters_match_a_brute_force_count(spark, medium_dir):
 
 
 def test_forecast_beats_a_flat_guess_on_a_held_out_day(spark, medium_dir):
-    o = orders(spark, medium_dir, "ts_ms", "price", "country")
+    o = orders(spark, medium_dir, "ts_ms", "sent_at", "price", "country")
     hourly = forecast.hourly_region_amounts(o, ["country"])
-    held_out = forecast.last_day(hourly) - dt.timedelta(days=1)
+    held_out = hourly.agg(F.max("day")).first()[0] - dt.timedelta(days=1)
     predicted = forecast.forecast_day(hourly, ["country"], held_out)
     actual = (hourly.where(F.col("day") == F.lit(held_out))
               .select("country", F.date_format(F.make_timestamp_ntz(
