@@ -117,7 +117,7 @@ def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 rows.append((_named(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], headers["WARC-Type"],
                              digest, _named(headers.get("WARC-Refers-To")), len(block) if stored else None))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, type=kind) for column, kind in zip(zip(*rows), kinds)], names=names)
+                [pa.array([row[i] for row in rows], type=kind) for i, kind in enumerate(kinds)], names=names)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
