@@ -64,7 +64,10 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
                                     "bytes": F.octet_length("payload").cast("long")})
     revisits = (resolve_revisits(with_header.select("page_id", "digest", "bytes").distinct(), min_bytes)
                 .where("refers_to is not null").select("page_id", "digest", "refers_to"))
-    records = with_header.join(revisits, ["page_id", "digest"], "left")
+    # Payloads are shuffled once: by the join's keys, into as many parts as there will be files.
+    files = parts_of(rows, archive_bytes, "payload")
+    records = (with_header.repartition(files, "page_id", "digest")
+               .join(revisits, ["page_id", "digest"], "left"))
     again = F.col("refers_to").isNotNull()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(NEWLINE))
     record = F.concat(
@@ -82,8 +85,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         line("Content-Length", F.when(again, 0).otherwise(F.col("bytes")).cast("string")),
         F.lit(NEWLINE), F.when(again, "").otherwise(F.col("payload")),
         F.lit(NEWLINE + "\r"))  # the writer's line end completes the last line break
-    files = parts_of(rows, archive_bytes, "payload")
-    (records.select("page_id", record.alias("value")).repartition(files, "page_id").select("value")
+    (records.select(record.alias("value"))
      .write.option("compression", "gzip").option("lineSep", "\n").text(path))
 
 
