@@ -19,11 +19,12 @@ from __future__ import annotations
 import gc
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -34,6 +35,7 @@ from ordertally.llm.frames import add_text_columns
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS = 500_000  # words whose pieces a Python worker remembers
 CACHED_PAIRS = 300_000
+SLICE_PIECES = 500_000  # pieces decoded at once
 MARK = "▁"  # stands for a space
 NEVER = float("inf")
 _UNIGRAM, _BPE = 1, 2
@@ -75,7 +77,12 @@ class PieceCoder:
                 self.unknown, self.shown[-1] = i, " ⁇ ".encode()
             elif piece.type == 4:
                 raise ValueError("user-defined pieces are not supported")
-        self.longest = max(map(len, self.coded), default=1)
+        # All ends of pieces, and whether they are pieces themselves. A letter always may be one.
+        self.endings = {text[at:]: len(text) - at == 1 for text in self.coded for at in range(len(text))}
+        self.endings |= dict.fromkeys(self.coded, True)
+        self.shown_bytes = np.frombuffer(b"".join(self.shown), dtype=np.uint8)
+        self.shown_sizes = np.array([len(text) for text in self.shown], dtype=np.int64)
+        self.shown_starts = np.cumsum(self.shown_sizes) - self.shown_sizes
         self.unknown_score = min(self.scores.values(), default=0.0) - 10.0
         self.words: dict[str, tuple[int, ...]] = {}
         self.ranks = {text: -score for text, score in self.scores.items()}
@@ -139,7 +146,7 @@ class PieceCoder:
     def learn_words(self, words: Iterable[str]) -> None:
         """Encode distinct marked words, given without their first mark, in sorted order. Each
         goes on from the prefix that it shares with the one before."""
-        known, pairs, scores = self.coded, self.pairs, self.scores
+        known, endings, pairs, scores = self.coded, self.endings, self.pairs, self.scores
         before, pieces, totals = "", [""], [0.0]
         for name in sorted(words):
             word = MARK + name
@@ -151,11 +158,14 @@ class PieceCoder:
             del pieces[shared + 1:], totals[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 best, total = word[end - 1], -NEVER
-                for start in range(max(0, end - self.longest), end):
+                for start in range(end - 1, -1, -1):
                     piece = word[start:end]
-                    if piece not in known and start < end - 1:
+                    whole = endings.get(piece)
+                    if whole is None and start < end - 1:
+                        break  # no longer piece can end here either
+                    if whole is False:
                         continue
-                    if self.bpe:
+                    if self.bpe:  # only one piece can
                         stands = pairs.get((pieces[start], piece))
                         if self.stand_together(pieces[start], piece) if stands is None else stands:
                             best = piece
@@ -191,10 +201,16 @@ class PieceCoder:
         offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
         return np.concatenate(parts) if parts else np.empty(0, dtype=np.int32), offsets
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that pieces stand for, without the space that encoding puts first."""
-        text = b"".join(map(self.shown.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The texts that pieces stand for, without the space that encoding puts first."""
+        sizes = self.shown_sizes[ids]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        source = np.arange(ends[-1]) + np.repeat(self.shown_starts[ids] - ends[:-1], sizes)
+        data, bounds = self.shown_bytes[source], ends[offsets]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [
+            None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+        return pa.array([text.decode("utf-8", "replace").removeprefix(" ") for text in texts.to_pylist()],
+                        type=pa.string())
 
 
 _coders: dict[bytes, PieceCoder] = {}
@@ -234,11 +250,17 @@ def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces") -> Data
     rest = docs.drop("decoded")
     names = [*rest.columns, "decoded"]
 
-    def run(batches):
-        decode = coder(model).decode
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if ids is None or not ids.is_valid else decode(ids.values.to_pylist())
-                     for ids in batch.column(pieces)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, type=pa.string())], names=names)
+            sizes = pc.fill_null(pc.list_value_length(batch.column(pieces)), 0).to_numpy()
+            part_of = np.cumsum(sizes) // SLICE_PIECES
+            cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), batch.num_rows]
+            for first, last in zip(cuts, cuts[1:]):
+                part = batch.slice(first, last - first)
+                column = part.column(pieces)
+                offsets = np.concatenate(([0], np.cumsum(sizes[first:last])))
+                texts = coder(model).decode(column.flatten().to_numpy(zero_copy_only=False), offsets)
+                texts = pc.if_else(column.is_valid(), texts, pa.scalar(None, pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=names)
 
     return rest.mapInArrow(run, T.StructType([*rest.schema, T.StructField("decoded", T.StringType())]))
