@@ -14,10 +14,11 @@ shuffled join above it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.functions import keys
+from ordertally.schemas import TOTAL
 
 SALE_AMOUNT_OF_DAY = "saleAmtOfDay"
 ORDERS_OF_DAY = "numOrderOfDay"
@@ -163,6 +164,49 @@ def lookup_product_window(requests: DataFrame, sliding_counts: DataFrame) -> Dat
                          "window_start", "window_end", "units")
 
 
+def totals_as_of_calls(requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """Day and region-hour calls answered with the orders sent up to the time of each call.
+
+    ``sales`` holds sums (``sale_amount``, ``order_count``) by ``day_key``, ``region_hour_key``
+    and ``sent_at``. saleAmtOfDay and saleTotalAmtOfAddrAndHour give the amount, numOrderOfDay
+    the count. Days without orders by then are omitted, such region-hours answered with null.
+
+    A key's sums are added up minute by minute, and within the minute of a call up to the
+    call. So neither a day's orders meet in one task, nor does each call meet each order.
+    """
+    calls = (split_request_keys(calls_of(requests, SALE_AMOUNT_OF_DAY, ORDERS_OF_DAY, SALE_AMOUNT_OF_REGION_HOUR))
+             .withColumn("by_day", F.col("fn") != SALE_AMOUNT_OF_REGION_HOUR)
+             .withColumnRenamed("requested_at", "at"))
+    asked = calls.select("by_day", "request_key").distinct()
+
+    def sums_by(column: str, by_day: bool) -> DataFrame:
+        named = asked.where(F.col("by_day") == by_day).select(F.col("request_key").alias(column))
+        return (sales.join(named, column, "left_semi").groupBy(F.col(column).alias("request_key"), F.col("sent_at").alias("at"))
+                .agg(F.sum("sale_amount").cast(TOTAL).alias("amount"), F.sum("order_count").alias("orders"))
+                .withColumn("by_day", F.lit(by_day)))
+
+    moments = (sums_by("day_key", True).unionByName(sums_by("region_hour_key", False))
+               .unionByName(calls, allowMissingColumns=True)
+               .withColumn("minute", F.date_trunc("minute", "at")))
+    key = ["by_day", "request_key"]
+    # Rows of the same instant count as well: a range ends after its last equal row.
+    in_minute = Window.partitionBy(*key, "minute").orderBy("at").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (moments.groupBy(*key, "minute").agg(F.sum("amount").alias("amount"), F.sum("orders").alias("orders"))
+               .select(*key, "minute", F.sum("amount").over(before).alias("amount_before"),
+                       F.sum("orders").over(before).alias("orders_before")))
+    answered = (moments.withColumns({"amount": F.sum("amount").over(in_minute), "orders": F.sum("orders").over(in_minute)})
+                .where(F.col("request_id").isNotNull()).join(minutes, [*key, "minute"]))
+    zero = F.lit(0)
+    amount = F.coalesce("amount", zero) + F.coalesce("amount_before", zero)
+    orders = F.coalesce("orders", zero) + F.coalesce("orders_before", zero)
+    return (answered.where((orders > 0) | ~F.col("by_day"))
+            .select("request_id", "pos", "fn", "request_key",
+                    F.when((F.col("fn") != ORDERS_OF_DAY) & (orders > 0), amount).cast(TOTAL).alias("sale_amount"),
+                    F.when(F.col("fn") == ORDERS_OF_DAY, orders).alias("order_count")))
+
+
 # Which totals a lookup function reads.
 KEY_KINDS = {
     SALE_AMOUNT_OF_DAY: "day",

@@ -95,3 +95,15 @@ GROUP BY ALL"""
 SERVE_PRODUCT_MINUTE_SALES = "WITH " + ORDERS + "," + REQUEST_KEYS + DAILY + PRODUCT_WINDOW_ANSWERS + """
 SELECT request_id, pos, product_name, window_end - INTERVAL 60 SECOND AS window_start, window_end, units
 FROM product_answers"""
+
+RUN_ORDER_SERVICE = "WITH " + ORDERS + "," + REQUEST_KEYS + """
+SELECT k.request_id, k.pos, k.fn, k.request_key,
+       CASE WHEN k.fn = 'saleAmtOfDay' THEN CAST(sum(o.price) AS DECIMAL(28,2)) END AS sale_amount,
+       CASE WHEN k.fn = 'numOrderOfDay' THEN count(*) END AS order_count
+FROM request_keys k JOIN orders o ON o.day_key = k.request_key AND o.sent_at <= k.requested_at
+WHERE k.fn IN ('saleAmtOfDay', 'numOrderOfDay') GROUP BY k.request_id, k.pos, k.fn, k.request_key
+UNION ALL
+SELECT k.request_id, k.pos, k.fn, k.request_key, CAST(sum(o.price) AS DECIMAL(28,2)), NULL
+FROM request_keys k LEFT JOIN orders o
+  ON concat_ws('_', o.city, o.province, o.country, o.hour_key) = k.request_key AND o.sent_at <= k.requested_at
+WHERE k.fn = 'saleTotalAmtOfAddrAndHour' GROUP BY k.request_id, k.pos, k.fn, k.request_key"""

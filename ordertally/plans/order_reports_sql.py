@@ -306,3 +306,25 @@ FROM order_log WHERE topic = 'orders'"""
 QUARANTINE_LINES = "WITH " + PARSED_LINES + """
 SELECT DISTINCT c.topic, c.topic_partition, c.msg_offset, c.txid, c.sent_at, c.value, c.reject_reason
 FROM checked c WHERE c.reject_reason IS NOT NULL"""
+
+REPAIR_DAILY_TOTALS = "WITH " + ORDERS + """,
+glued AS (
+  SELECT topic, topic_partition, msg_offset, string_split(value, '"') AS p
+  FROM order_log
+  WHERE regexp_full_match(value, '"[^" ]+""[^" ]+"( "[^" ]+"){4}')
+  QUALIFY row_number() OVER (PARTITION BY topic, topic_partition, msg_offset) = 1
+),
+both_kinds AS (
+  SELECT day_key, price, false AS recovered FROM orders
+  UNION ALL
+  SELECT strftime(make_timestamp(CAST(p[2] AS BIGINT) * 1000), '%Y%m%d'), CAST(p[6] AS DECIMAL(18,2)), true
+  FROM glued
+  WHERE regexp_full_match(p[2], '[+-]?[0-9]+')
+    AND coalesce(TRY_CAST(p[2] AS HUGEINT) BETWEEN 0 AND 253402300799999, false)
+    AND regexp_full_match(p[6], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+    AND TRY_CAST(p[6] AS DECIMAL(18,2)) IS NOT NULL
+)
+SELECT day_key, CAST(sum(price) AS DECIMAL(28,2)) AS sale_amount, count(*) AS order_count,
+       CAST(coalesce(sum(price) FILTER (recovered), 0) AS DECIMAL(28,2)) AS recovered_amount,
+       count(*) FILTER (recovered) AS recovered_count
+FROM both_kinds GROUP BY day_key"""

@@ -21,6 +21,7 @@ from ordertally.sources import tables, topic
 from ordertally.streaming import jobs
 from ordertally.streaming.delivery import (AVAILABLE_NOW, CONTINUOUS, deliver_in_order, run_to_end,
                                            txid_ranges)
+from ordertally.streaming.service import OrderService
 from ordertally.streaming.store import BatchTable
 
 # Number of deliveries a log is replayed in.
@@ -281,3 +282,18 @@ def region_hour_totals_expiring(spark: SparkSession, folder: str) -> DataFrame:
     o = orders(spark, folder, "txid", "ts_ms", "price", "country", "province", "city")
     return late_data.expiring_region_hour_totals(o, "txid", 3_600_000).select(
         "country", "province", "city", "hour_start", "sale_amount", "order_count")
+
+
+def run_order_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live order job over the stored log and lookup calls until both are used up, and
+    return its answers. Each call is answered with the orders sent up to its own time."""
+    service = OrderService(spark, work_dir(spark, "run_order_service"))
+    queries = service.start(topic.table_stream(spark, folder, "order_log"),
+                            topic.table_stream(spark, folder, "lookup_requests"))
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in reversed(queries):
+            query.stop()
+    return service.answers.rows().drop("batch_id")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally import schemas
+from ordertally.sources.tables import table_path
 
 # Delivery transactions are ten-minute slots of the send time, counted from here.
 TXID_ORIGIN = "2026-10-01T00:00:00Z"
@@ -40,6 +41,17 @@ def order_stream(spark: SparkSession, topic_dir: str, topic: str = "orders") ->
     return stream.where(F.col("topic") == topic)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream one of the shop's stored tables, file by file in the order they were written.
+
+    ``files_per_batch`` bounds a micro-batch, however long the table is.
+    """
+    # A pattern, because a stream takes a plain path for a folder and the table may be one file.
+    path = table_path(folder, name)
+    return (spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def from_kafka_records(raw: DataFrame) -> DataFrame:
     """Kafka records (``key``, ``value`` as bytes, ``topic``, ``partition``,
     ``offset``, ``timestamp``) as order-log columns; ``txid`` is the send

@@ -8,7 +8,8 @@ Layout under ``root``::
 A write first lands its rows in a fresh attempt folder, then appends a commit
 record ``(batch_id, attempt, sequence)`` for each batch id it covers. Readers join the
 data with the latest commit of each batch, the one with the highest sequence number, so an
-attempt that failed before its commit is never seen and no clock decides which one is newer. Nothing is deleted: a redone batch simply commits a newer attempt.
+attempt that failed before its commit is never seen and no clock decides which one is newer.
+A redone batch simply commits a newer attempt; only ``trim`` deletes files.
 
 Two update rules:
 
@@ -45,6 +46,7 @@ class BatchTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self.written: set[str] = set()  # attempts of this object, the only ones it may delete
 
     def write_attempt(self, rows: DataFrame, attempt: str) -> None:
         """Write rows into attempt folder ``attempt`` without committing them."""
@@ -57,6 +59,7 @@ class BatchTable:
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(f"{self.data_dir}/attempt={attempt}")
+        self.written.add(attempt)
 
     @property
     def data_dir(self) -> str:
@@ -149,6 +152,24 @@ class BatchTable:
         ranked = self.rows().withColumn("version", F.row_number().over(w))
         return ranked.where(F.col("version") <= versions)
 
+    def trim(self, key: list[str], versions: int) -> None:
+        """Keep only the ``versions`` latest rows of each key.
+
+        The kept rows are written anew and committed, and then the files they replace are
+        deleted, as far as this object wrote them. Files of earlier runs stay on disk, unread.
+        A reader that planned its read before may have to start again.
+        """
+        most = self.rows().groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+        if most <= versions:
+            return
+        replaced = set(self.written)
+        self.write_many(self.history(key, versions), transactional=False,
+                        redone=self.rows().select("batch_id").distinct())
+        for attempt in replaced:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.data_dir}/attempt={attempt}")
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            self.written.discard(attempt)
+
 
 class Snapshot:
     """A table replaced as a whole: readers see the last complete snapshot.
