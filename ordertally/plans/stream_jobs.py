@@ -1,9 +1,9 @@
 """Streaming jobs run over a stored log, each a function of (spark, folder).
 
-Each job replays the log in ascending txid ranges through a folder topic
-(see :mod:`ordertally.streaming.delivery`), runs the Structured Streaming
-query after every delivery from its checkpoint, and returns what it
-published. All state, checkpoints and outputs live in a new folder under the
+Each job runs its Structured Streaming query over the stored table, a bounded number of
+files at a time, and returns what it published. Jobs that stop, fail or start late on the
+way get the log in ascending txid ranges through a folder topic instead (see
+:mod:`ordertally.streaming.delivery`). All state, checkpoints and outputs live in a new folder under the
 session's ``spark.checkpoint.dir``.
 """
 
@@ -20,11 +20,11 @@ from ordertally.session import work_dir
 from ordertally.sources import tables, topic
 from ordertally.streaming import jobs
 from ordertally.streaming.delivery import (AVAILABLE_NOW, CONTINUOUS, deliver_in_order, run_to_end,
-                                           txid_ranges)
+                                           run_together, txid_ranges)
 from ordertally.streaming.service import OrderService
 from ordertally.streaming.store import BatchTable
 
-# Number of deliveries a log is replayed in.
+# Number of deliveries of a log that arrives bit by bit.
 DELIVERIES = 4
 
 
@@ -42,21 +42,21 @@ def order_stream_scan(spark: SparkSession, folder: str, topic_name: str = "order
     """
     run = work_dir(spark, "order_stream_scan")
     topic_dir, out, ckpt = f"{run}/topic", f"{run}/lines", f"{run}/checkpoint"
-    log = _order_log(spark, folder)
-    ranges = txid_ranges(log, DELIVERIES)
 
-    def scan(skip_all: bool = False, trigger: dict = CONTINUOUS):
-        stream = topic.order_stream(spark, topic_dir, topic_name).select("value")
+    def scan(trigger: dict, skip_all: bool = False):
+        if start == "latest":
+            stream = topic.order_stream(spark, topic_dir, topic_name)
+        else:
+            stream = topic.table_stream(spark, folder, "order_log").where(F.col("topic") == topic_name)
         if skip_all:
             stream = stream.where(F.lit(False))
-        return (stream.writeStream.format("parquet").option("path", out)
+        return (stream.select("value").writeStream.format("parquet").option("path", out)
                 .option("checkpointLocation", ckpt).trigger(**trigger).start())
 
     if start == "latest":
-        topic.append_transactions(log, topic_dir, ranges[0][0], ranges[-1][1])
-        run_to_end(lambda: scan(skip_all=True, trigger=AVAILABLE_NOW))
-        ranges = []
-    deliver_in_order(log, topic_dir, ranges, [scan])
+        topic.write_messages(_order_log(spark, folder), topic_dir)
+        run_to_end(lambda: scan(AVAILABLE_NOW, skip_all=True))
+    run_together([scan])
     try:
         return spark.read.schema("value string").parquet(out)
     except AnalysisException as err:  # the stream has written nothing yet
@@ -83,7 +83,25 @@ def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.ORDER_LOG).parquet(out)
 
 
-def _daily_totals_run(spark: SparkSession, folder: str, job: str, fail_batches=(),
+def _run_with_quarantine(spark: SparkSession, folder: str, run: str, totals_job, deliveries: int,
+                         stop_after=()) -> None:
+    """Run a totals job and the quarantine of rejected lines over the log: as it is stored, or
+    in several ``deliveries``, with stops after those named by ``stop_after``."""
+    def quarantine_job(source: DataFrame, trigger: dict):
+        return jobs.start_quarantine(source, f"{run}/quarantine", f"{run}/checkpoint/quarantine", trigger)
+
+    both = totals_job, quarantine_job
+    if deliveries == 1:
+        run_together([lambda trigger, job=job: job(topic.table_stream(spark, folder, "order_log"), trigger)
+                      for job in both])
+        return
+    log, topic_dir = _order_log(spark, folder), f"{run}/topic"
+    deliver_in_order(log, topic_dir, txid_ranges(log, deliveries),
+                     [lambda job=job: job(topic.order_stream(spark, topic_dir), CONTINUOUS) for job in both],
+                     stop_after)
+
+
+def _daily_totals_run(spark: SparkSession, folder: str, job: str, deliveries: int = 1, fail_batches=(),
                       stop_after=()):
     """Run the daily totals stream with its quarantine; returns the totals table.
 
@@ -92,7 +110,6 @@ def _daily_totals_run(spark: SparkSession, folder: str, job: str, fail_batches=(
     names deliveries after which the jobs are stopped and restarted.
     """
     run = work_dir(spark, job)
-    topic_dir = f"{run}/topic"
     table = BatchTable(spark, f"{run}/daily_totals", jobs.DAILY_TOTALS)
     publish = jobs.publisher(table, transactional=False)
     pending = set(fail_batches)
@@ -104,17 +121,10 @@ def _daily_totals_run(spark: SparkSession, folder: str, job: str, fail_batches=(
             raise RuntimeError(f"publish of batch {batch_id} interrupted")
         publish(batch, batch_id)
 
-    def totals_job():
-        return jobs.start_totals(jobs.daily_totals(topic.order_stream(spark, topic_dir)),
-                                 publish_or_fail, f"{run}/checkpoint/totals", CONTINUOUS)
+    def totals_job(source: DataFrame, trigger: dict):
+        return jobs.start_totals(jobs.daily_totals(source), publish_or_fail, f"{run}/checkpoint/totals", trigger)
 
-    def quarantine_job():
-        return jobs.start_quarantine(topic.order_stream(spark, topic_dir), f"{run}/quarantine",
-                                     f"{run}/checkpoint/quarantine", CONTINUOUS)
-
-    log = _order_log(spark, folder)
-    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [totals_job, quarantine_job],
-                     stop_after)
+    _run_with_quarantine(spark, folder, run, totals_job, deliveries, stop_after)
     return table
 
 
@@ -129,22 +139,23 @@ def restart_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals through a stop after the first and second deliveries and
     failed publishes of micro-batches 1 and 2, each restarted from the
     checkpoint."""
-    table = _daily_totals_run(spark, folder, "restart_daily_totals", fail_batches=(1, 2),
-                              stop_after=(0, 1))
+    table = _daily_totals_run(spark, folder, "restart_daily_totals", DELIVERIES,
+                              fail_batches=(1, 2), stop_after=(0, 1))
     return table.current(["day_key"]).select("day_key", "sale_amount", "order_count")
 
 
 def region_hour_cells(spark: SparkSession, folder: str, job: str = "region_hour_cells",
-                      fail_batches=(), stop_after=()) -> BatchTable:
+                      deliveries: int = 1, fail_batches=(), stop_after=(),
+                      versions: int = 1000) -> BatchTable:
     """Run the region-hour stream with its quarantine; returns the opaque cells.
 
     Cells are partitioned by the event day of their hour. ``fail_batches``
     names micro-batch ids whose first publish fails after its rows are
     written but before they are committed; ``stop_after`` names deliveries
-    after which the jobs are stopped and restarted from their checkpoints.
+    after which the jobs are stopped and restarted from their checkpoints. At most
+    ``versions`` versions of a cell stay in storage.
     """
     run = work_dir(spark, job)
-    topic_dir = f"{run}/topic"
     cells = BatchTable(spark, f"{run}/region_hour_cells", jobs.REGION_HOUR_CELLS,
                        partition_by="hour_day")
     shape = jobs.opaque_cells(cells, jobs.REGION_HOUR, ["sale_amount", "order_count"])
@@ -156,19 +167,14 @@ def region_hour_cells(spark: SparkSession, folder: str, job: str = "region_hour_
             pending.discard(batch_id)
             cells.write_attempt(shape(batch, batch_id), f"failed-{batch_id}")
             raise RuntimeError(f"publish of batch {batch_id} interrupted")
+        cells.make_room(jobs.REGION_HOUR, batch_id, versions)
         publish(batch, batch_id)
 
-    def totals_job():
-        return jobs.start_totals(jobs.region_hour_totals(topic.order_stream(spark, topic_dir)),
-                                 publish_or_fail, f"{run}/checkpoint/totals", CONTINUOUS)
+    def totals_job(source: DataFrame, trigger: dict):
+        return jobs.start_totals(jobs.region_hour_totals(source), publish_or_fail,
+                                 f"{run}/checkpoint/totals", trigger)
 
-    def quarantine_job():
-        return jobs.start_quarantine(topic.order_stream(spark, topic_dir), f"{run}/quarantine",
-                                     f"{run}/checkpoint/quarantine", CONTINUOUS)
-
-    log = _order_log(spark, folder)
-    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [totals_job, quarantine_job],
-                     stop_after)
+    _run_with_quarantine(spark, folder, run, totals_job, deliveries, stop_after)
     return cells
 
 
@@ -176,8 +182,7 @@ def ingest_region_hour_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Region-hour amount and order count kept by a stream and stored as opaque cells
     (value and previous value per batch); returns the newest version of each cell."""
     cells = region_hour_cells(spark, folder, "ingest_region_hour_totals")
-    current = cells.history(jobs.REGION_HOUR, versions=1000).where(F.col("version") == 1)
-    return current.select(
+    return cells.current(jobs.REGION_HOUR).select(
         *jobs.REGION_HOUR,
         F.concat_ws("_", "city", "province", "country", "hour_key").alias("region_hour_key"),
         "sale_amount", "order_count")
@@ -187,7 +192,7 @@ def region_hour_versions(spark: SparkSession, folder: str, versions: int = 1000)
     """The stored versions of every region-hour cell written by the region-hour
     ingest, at most ``versions`` per cell, version 1 being the newest: batch id,
     amount and count, and the values before that batch."""
-    cells = region_hour_cells(spark, folder, "region_hour_versions")
+    cells = region_hour_cells(spark, folder, "region_hour_versions", DELIVERIES)
     history = cells.history(jobs.REGION_HOUR, versions)
     return history.select(*jobs.REGION_HOUR, "batch_id", F.col("version").cast("int"),
                           "sale_amount", "order_count", "prev_sale_amount", "prev_order_count")
@@ -212,22 +217,11 @@ def ingest_seller_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _serve(spark: SparkSession, folder: str, run: str, serve) -> None:
-    """Stream the lookup calls through ``serve`` (a foreachBatch function).
-
-    Calls arrive in request-id ranges (request ids follow call time), so the
-    server runs several batches, each against the totals committed by then.
-    """
-    requests_dir = f"{run}/requests"
-    requests = tables.lookup_requests(spark, folder)
-
-    def serve_job():
-        calls = spark.readStream.schema(schemas.LOOKUP_REQUESTS).parquet(requests_dir)
-        return (calls.writeStream.foreachBatch(serve)
-                .option("checkpointLocation", f"{run}/checkpoint/serve")
-                .trigger(**CONTINUOUS).start())
-
-    deliver_in_order(requests, requests_dir, txid_ranges(requests, DELIVERIES, "request_id"),
-                     [serve_job], key="request_id")
+    """Stream the lookup calls through ``serve`` (a foreachBatch function), each batch of
+    calls against the totals committed by then."""
+    run_together([lambda trigger: (topic.table_stream(spark, folder, "lookup_requests").writeStream
+                                   .foreachBatch(serve).option("checkpointLocation", f"{run}/checkpoint/serve")
+                                   .trigger(**trigger).start())])
 
 
 def serve_daily_lookups(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,16 +248,14 @@ def serve_product_minute_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding product counts kept up to date by a stream and stored, then
     unitsOfProductLastMinute calls answered from the stored counts."""
     run = work_dir(spark, "serve_product_minute_sales")
-    topic_dir = f"{run}/topic"
     counts = BatchTable(spark, f"{run}/sliding_counts", jobs.SLIDING_COUNTS)
     publish = jobs.publisher(counts, transactional=False)
 
-    def counts_job():
-        return jobs.start_totals(jobs.sliding_counts(topic.order_stream(spark, topic_dir)),
-                                 publish, f"{run}/checkpoint/counts", CONTINUOUS)
+    def counts_job(trigger: dict):
+        return jobs.start_totals(jobs.sliding_counts(topic.table_stream(spark, folder, "order_log")),
+                                 publish, f"{run}/checkpoint/counts", trigger)
 
-    log = _order_log(spark, folder)
-    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [counts_job])
+    run_together([counts_job])
     answers = BatchTable(spark, f"{run}/answers", jobs.PRODUCT_WINDOW_ANSWERS)
     _serve(spark, folder, run, jobs.product_window_lookup_server(counts, answers))
     return answers.rows().drop("batch_id")

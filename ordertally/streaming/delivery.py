@@ -50,6 +50,17 @@ def run_to_end(start: Callable[[], StreamingQuery], restarts: int = 3) -> int:
     return restarts
 
 
+def run_together(jobs: list[Callable[[dict], StreamingQuery]]) -> None:
+    """Run jobs side by side until each has consumed everything available."""
+    queries = [job(AVAILABLE_NOW) for job in jobs]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def drain(job: Callable[[], StreamingQuery], query: StreamingQuery,
           restarts: int = 3) -> StreamingQuery:
     """Wait until ``query`` has processed everything available.

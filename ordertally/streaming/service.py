@@ -90,14 +90,8 @@ class OrderService:
             messages.unpersist()
 
     def _add(self, table: BatchTable, key: list[str], changes: DataFrame, batch_id: int) -> None:
-        """Store the totals after a batch: those before it and its own sums.
-
-        Old versions are removed first, a tenth of the bound at a time. A batch adds one
-        version to a key at most, so no key ever holds more than the bound.
-        """
-        step = max(1, self.versions // 10)
-        if batch_id % step == 0:
-            table.trim(key, self.versions - step)
+        """Store the totals after a batch: those before it and its own sums."""
+        table.make_room(key, batch_id, self.versions)
         with_previous = jobs.opaque_cells(table, key, MEASURES)(changes, batch_id)
         new = {m: F.col(m) + F.coalesce(F.col(f"prev_{m}"), F.lit(0)) for m in MEASURES}
         table.write(with_previous.withColumns(new), batch_id, False)

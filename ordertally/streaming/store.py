@@ -170,6 +170,17 @@ class BatchTable:
             folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
             self.written.discard(attempt)
 
+    def make_room(self, key: list[str], batch_id: int, versions: int) -> None:
+        """Call before writing batch ``batch_id``, so that no key ever holds more than
+        ``versions`` rows (2 at least).
+
+        A batch adds one row to a key at most. So every tenth part of the bound, as many old
+        rows are removed as the next batches can add.
+        """
+        step = max(1, versions // 10)
+        if batch_id % step == 0:
+            self.trim(key, versions - step)
+
 
 class Snapshot:
     """A table replaced as a whole: readers see the last complete snapshot.

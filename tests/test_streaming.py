@@ -158,7 +158,7 @@ def test_region_hour_cells_survive_a_failed_publish_and_chain(spark, small_dir):
     from pyspark.sql import Window
 
     from ordertally.streaming import jobs as stream
-    cells = stream_jobs.region_hour_cells(spark, small_dir, "test_region_hour_cells",
+    cells = stream_jobs.region_hour_cells(spark, small_dir, "test_region_hour_cells", deliveries=4,
                                           fail_batches=(1,), stop_after=(1,))
     current = cells.current(stream.REGION_HOUR).select(
         *stream.REGION_HOUR,
