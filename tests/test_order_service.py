@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ordertally import serve
 from ordertally.plans import lookup_reports_sql, order_reports_sql, repaired_totals, stream_jobs
 from ordertally.session import work_dir
 from ordertally.sources import topic
@@ -19,7 +20,9 @@ from tests.oracle import assert_same
 @pytest.mark.parametrize("job,query", [
     (repaired_totals.repair_daily_totals, order_reports_sql.REPAIR_DAILY_TOTALS),
     (stream_jobs.run_order_service, lookup_reports_sql.RUN_ORDER_SERVICE),
-], ids=["repair", "service"])
+    (stream_jobs.serve_region_hour_lookups, lookup_reports_sql.LOOKUP_REGION_HOUR_SALES),
+    (stream_jobs.serve_product_minute_sales, lookup_reports_sql.SERVE_PRODUCT_MINUTE_SALES),
+], ids=["repair", "service", "region-hours", "products"])
 def test_same_as_sql(spark, odd_dir, medium_dir, job, query):
     assert_same(job(spark, odd_dir), odd_dir, query)
     assert_same(job(spark, medium_dir), medium_dir, query)
@@ -85,3 +88,9 @@ def test_trimming_deletes_the_files_it_replaces(spark):
     table.trim(["key"], 2)
     assert sorted(r["n"] for r in table.rows().collect()) == [2, 3]
     assert spark.read.parquet(table.data_dir).count() == 2
+
+
+def test_the_command_runs_the_service_for_a_while(spark, small_dir):
+    root = work_dir(spark, "test_serve_command")
+    serve.main([small_dir, root, "--seconds", "25"])
+    assert OrderService(spark, root).daily.current(["day_key"]).count() > 0
