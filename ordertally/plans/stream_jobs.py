@@ -19,8 +19,7 @@ from ordertally.plans.order_reports import orders
 from ordertally.session import work_dir
 from ordertally.sources import tables, topic
 from ordertally.streaming import jobs
-from ordertally.streaming.delivery import (AVAILABLE_NOW, CONTINUOUS, deliver_in_order, run_to_end,
-                                           run_together, txid_ranges)
+from ordertally.streaming.delivery import CONTINUOUS, deliver_in_order, run_together, txid_ranges
 from ordertally.streaming.service import OrderService
 from ordertally.streaming.store import BatchTable
 
@@ -33,6 +32,21 @@ def _order_log(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, "order_log")
 
 
+def scan_lines(log_stream: DataFrame, run: str, skip: bool = False) -> DataFrame:
+    """Append the raw lines that have arrived since the last scan to ``run``, and return all
+    lines there. With ``skip`` they count as read, but are left out."""
+    lines = log_stream.select("value").where(F.lit(not skip))
+    run_together([lambda trigger: (lines.writeStream.format("parquet").option("path", f"{run}/lines")
+                                   .option("checkpointLocation", f"{run}/checkpoint").trigger(**trigger).start())])
+    spark = log_stream.sparkSession
+    try:
+        return spark.read.schema("value string").parquet(f"{run}/lines")
+    except AnalysisException as err:  # the stream has written nothing yet
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "value string")
+
+
 def order_stream_scan(spark: SparkSession, folder: str, topic_name: str = "orders",
                       start: str = "earliest") -> DataFrame:
     """Raw lines of the subscribed topic, as a stream written to a Parquet folder.
@@ -41,28 +55,10 @@ def order_stream_scan(spark: SparkSession, folder: str, topic_name: str = "order
     consumed, so only later deliveries are read.
     """
     run = work_dir(spark, "order_stream_scan")
-    topic_dir, out, ckpt = f"{run}/topic", f"{run}/lines", f"{run}/checkpoint"
-
-    def scan(trigger: dict, skip_all: bool = False):
-        if start == "latest":
-            stream = topic.order_stream(spark, topic_dir, topic_name)
-        else:
-            stream = topic.table_stream(spark, folder, "order_log").where(F.col("topic") == topic_name)
-        if skip_all:
-            stream = stream.where(F.lit(False))
-        return (stream.select("value").writeStream.format("parquet").option("path", out)
-                .option("checkpointLocation", ckpt).trigger(**trigger).start())
-
+    log = topic.table_stream(spark, folder, "order_log").where(F.col("topic") == topic_name)
     if start == "latest":
-        topic.write_messages(_order_log(spark, folder), topic_dir)
-        run_to_end(lambda: scan(AVAILABLE_NOW, skip_all=True))
-    run_together([scan])
-    try:
-        return spark.read.schema("value string").parquet(out)
-    except AnalysisException as err:  # the stream has written nothing yet
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "value string")
+        scan_lines(log, run, skip=True)
+    return scan_lines(log, run)
 
 
 def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,23 +33,6 @@ def txid_ranges(log: DataFrame, deliveries: int, key: str = "txid") -> list[tupl
     return [(start, min(start + step - 1, high)) for start in range(low, high + 1, step)]
 
 
-def run_to_end(start: Callable[[], StreamingQuery], restarts: int = 3) -> int:
-    """Run a query until it has consumed everything available.
-
-    A failed run is restarted from its checkpoint up to ``restarts`` times;
-    returns how many restarts were needed.
-    """
-    for attempt in range(restarts + 1):
-        query = start()
-        try:
-            query.awaitTermination()
-            return attempt
-        except StreamingQueryException:
-            if attempt == restarts:
-                raise
-    return restarts
-
-
 def run_together(jobs: list[Callable[[dict], StreamingQuery]]) -> None:
     """Run jobs side by side until each has consumed everything available."""
     queries = [job(AVAILABLE_NOW) for job in jobs]

@@ -78,6 +78,16 @@ def test_stream_scan_reads_all_lines_from_the_earliest(spark, small_dir):
     assert scanned.exceptAll(log).count() == 0
 
 
+def test_stream_scan_from_the_latest_reads_only_later_lines(spark):
+    folder, run = work_dir(spark, "test_latest"), work_dir(spark, "test_latest_scan")
+    path = f"{folder}/order_log.parquet"
+    order_log(spark, [(1, 0, 0, "old")]).write.parquet(path)
+    assert stream_jobs.scan_lines(topic.table_stream(spark, folder, "order_log"), run, skip=True).count() == 0
+    order_log(spark, [(2, 1, 0, "new")]).write.mode("append").parquet(path)
+    lines = stream_jobs.scan_lines(topic.table_stream(spark, folder, "order_log"), run)
+    assert [r["value"] for r in lines.collect()] == ["new"]
+
+
 def small_folder(spark, name, messages) -> str:
     folder = work_dir(spark, name)
     order_log(spark, messages).write.parquet(f"{folder}/order_log.parquet")
