@@ -194,5 +194,5 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """Drop the documents in which a benchmark passage stands; rows without a key stay."""
-    found = benchmark_overlap(docs, benchmark, key, **options).where(F.size("hits") > 0)
-    return docs.join(found.select(F.col(key).alias("_hit")), docs[key] == F.col("_hit"), "left_anti")
+    found = benchmark_overlap(docs, benchmark, key, **options).where(F.size("hits") > 0).select(F.col(key).alias("_hit"))
+    return docs.join(found, docs[key] == found["_hit"], "left_anti")

@@ -2,8 +2,8 @@
 
 A text compresses best with a dictionary of its own language. Each language's dictionary is
 raw text, sampled from labelled documents; a new text is encoded once with each, and the
-smallest result names its language. Only letters count, in lower case. If the runner-up is nearly as small, the text is marked
-as not certain.
+smallest result names its language. Only letters count, in lower case. If the runner-up is
+nearly as small, the text is marked as not certain.
 """
 
 from __future__ import annotations
@@ -37,9 +37,9 @@ def learn_dictionaries(docs: DataFrame, training: Column, key: str = "doc_id", t
     """Raw-content dictionaries of all languages with labelled documents.
 
     Of the rows for which ``training`` holds, up to ``sample_docs`` of each language are
-    chosen by a hash of their key. Their texts take turns until the dictionary is full, so
-    that no long text fills it alone. Labels are read for at most ``MAX_LANGUAGES``
-    languages, the most frequent ones.
+    chosen by a hash of their key. Each gives a passage of up to 1/32 of the dictionary, until
+    it is full, so that no long text fills it alone. Labels are read for at most
+    ``MAX_LANGUAGES`` languages, the most frequent ones.
     """
     rows = docs.where(training & F.col(lang).isNotNull() & (F.length(text) > 0))
     common = rows.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)

@@ -174,7 +174,7 @@ def _remove_in_shard(length: int, names: list[str]):
         marked = recurring_words(words, recurring, length)
         data, offsets, _ = join_words(words, ~marked)
         removed = np.concatenate(([0], np.cumsum(marked)))[words.bounds]
-        return pa.table([docs.column(name) for name in names]
+        return pa.table([docs.column(str(i)) for i in range(len(names))]
                         + [pa.array(words.counts()), pa.array(np.diff(removed)), text_array(data, offsets)],
                         names=[*names, "n_words", "n_removed", "kept_text"])
 
@@ -192,12 +192,13 @@ def remove_recurring_passages(docs: DataFrame, text: str = "text", length: int =
     other and lose all windows. Columns of ``docs`` with the names of new ones are replaced.
     """
     spark = docs.sparkSession
-    rest = [c for c in docs.columns if c.lower() not in (text.lower(), "shard", "text", "n_words", "n_removed", "kept_text")]
+    rest = [c for c in docs.columns if c.lower() not in (text.lower(), "n_words", "n_removed", "kept_text")]
     texts = docs.select(F.col(text).alias("text"))
     anchors = spark.sparkContext.broadcast(recurring_anchors(texts, length, anchor_words, filter_bits))
     shards = parts_of(texts, shard_bytes)
     key = F.pmod(F.xxhash64(*rest, text), F.lit(shards)).cast("int")
-    dealt = (docs.select(*rest, F.col(text).alias("text"), key.alias("shard"))
+    numbered = [F.col(name).alias(str(i)) for i, name in enumerate(rest)]  # names that clash with no other
+    dealt = (docs.select(*numbered, F.col(text).alias("text"), key.alias("shard"))
              .repartition(shards, "shard"))
     # Both uses of the dealt texts read all of its columns, so that one exchange serves both.
     windows = (dealt

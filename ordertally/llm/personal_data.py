@@ -7,6 +7,7 @@ starts only where the characters before it cannot belong to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ SPANS = "array<struct<start:int,place:int,end:int,kind:string,score:double>>"
 MIN_SCORE = 0.5
 CONTEXT_SCORE = 0.3
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20  # characters
+CHUNK = 4096  # characters of a text that are read to cut out a few
+BLOCK = 256  # entries of a long array that are walked together
 
 
 @dataclass(frozen=True)
@@ -83,6 +86,50 @@ def _confirmed(kind: str, found: Column) -> Column:
     return passes_mod97(found) if kind == "iban" else F.lit(True)
 
 
+def _chunks(text: Column) -> Column:
+    """A text in pieces of ``CHUNK`` characters, from which ``_cut`` takes parts."""
+    return F.when(F.length(text) > CHUNK, F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{CHUNK}}}"), F.lit(0))).otherwise(
+        F.array(text))
+
+
+def _cut(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end``. Counting characters from the beginning of a long
+    text for each of its spans would take the square of its length."""
+    first, last = F.floor(start / CHUNK).cast("int"), F.floor(end / CHUNK).cast("int")
+    near = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substr(near, start - first * CHUNK + 1, end - start)
+
+
+def _walk(entries: Column, made: str, make: Callable[[Column, Column], Column],
+          move: Callable[[Column, Column], Column]) -> Column:
+    """``make(at, entry)`` for each entry of an array; ``at`` starts at 0 and goes on to
+    ``move(at, entry)``. ``made`` is the type of the results.
+
+    An aggregate copies what it has gathered at every step, so long arrays are walked in blocks:
+    first to find where each block starts, then to make its results.
+    """
+
+    def gather(items: Column, at: Column, kind: str, new: Callable, after: Callable) -> Column:
+        return F.aggregate(
+            items, F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("made")),
+            lambda done, item: F.struct(after(done["at"], item).alias("at"),
+                                        F.concat(done["made"], F.array(new(done["at"], item))).alias("made")),
+            lambda done: done["made"])
+
+    def in_blocks(blocks: Column) -> Column:
+        starts = gather(blocks, F.lit(0), "int", lambda at, block: at, lambda at, block: F.aggregate(block, at, move))
+        return F.flatten(F.zip_with(blocks, starts, lambda block, at: gather(block, at, made, make, move)))
+
+    cut = lambda whole: F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK)),
+                                    lambda first: F.slice(whole, first, BLOCK))
+    return _once(entries, lambda whole: _once(cut(whole), in_blocks))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _find(docs: DataFrame, kind: Kind, place: int) -> DataFrame:
     """Add the column ``_spans_<place>`` with one kind's spans of the column ``_text``."""
     text, pattern = F.col("_text"), F.lit(kind.pattern)
@@ -90,19 +137,17 @@ def _find(docs: DataFrame, kind: Kind, place: int) -> DataFrame:
     # What the pattern matches and what stands between the matches, in turn, give the places.
     parts = docs.withColumn("_match", F.when(hinted, F.regexp_extract_all(text, pattern, F.lit(0))))
     parts = parts.withColumn("_gap", F.when(F.size("_match") > 0, F.split(text, kind.pattern)))
-    start = lambda done, part: done["at"] + F.length(part["_gap"])
-    end = lambda done, part: start(done, part) + F.length(part["_match"])
-    spans = F.aggregate(
-        F.arrays_zip("_gap", "_match"),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans")),
-        lambda done, part: F.struct(end(done, part).alias("at"), F.concat(done["spans"], F.array(F.struct(
-            start(done, part).alias("start"), end(done, part).alias("end"), part["_match"].alias("found")))).alias("spans")),
-        lambda done: F.filter(done["spans"], lambda s: s["found"].isNotNull() & _confirmed(kind.name, s["found"])))
+    start = lambda at, part: at + F.length(part["_gap"])
+    end = lambda at, part: start(at, part) + F.length(part["_match"])
+    spans = F.filter(
+        _walk(F.arrays_zip("_gap", "_match"), "struct<start:int,end:int,found:string>",
+              lambda at, part: F.struct(start(at, part).alias("start"), end(at, part).alias("end"),
+                                        part["_match"].alias("found")), end),
+        lambda span: span["found"].isNotNull() & _confirmed(kind.name, span["found"]))
 
     def scored(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_BEFORE, F.lit(0))
-        near = F.concat(F.substr(text, first + 1, span["start"] - first), F.lit(" "),
-                        F.substr(text, span["end"] + 1, F.lit(CONTEXT_AFTER)))
+        near = F.concat(_cut(F.col("_chunks"), F.greatest(span["start"] - CONTEXT_BEFORE, F.lit(0)), span["start"]),
+                        F.lit(" "), _cut(F.col("_chunks"), span["end"], span["end"] + CONTEXT_AFTER))
         bonus = F.when(near.rlike(rf"(?iu)\b(?:{kind.context})\b"), CONTEXT_SCORE).otherwise(0.0)
         return F.struct(span["start"].alias("start"), F.lit(place).alias("place"), span["end"].alias("end"),
                         F.lit(kind.name).alias("kind"), F.least(F.lit(kind.score) + bonus, F.lit(1.0)).alias("score"))
@@ -114,6 +159,17 @@ def _find(docs: DataFrame, kind: Kind, place: int) -> DataFrame:
             .drop("_match", "_gap"))
 
 
+def _search(docs: DataFrame, text: str) -> DataFrame:
+    """The columns of ``docs``, renamed to their numbers, with the text's ``_chunks`` and ``_spans``."""
+    numbers = [str(i) for i in range(len(docs.columns))]
+    found = docs.select(F.coalesce(F.col(text), F.lit("")).alias("_text"), "*").toDF("_text", *numbers)
+    found = found.withColumn("_chunks", _chunks(F.col("_text")))
+    for place, kind in enumerate(KINDS):
+        found = _find(found, kind, place)
+    together = F.array_sort(F.concat(*[F.col(f"_spans_{place}") for place in range(len(KINDS))]))
+    return found.select(*numbers, "_chunks", together.alias("_spans"))
+
+
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``personal_data``: the spans of personal data in each whole text.
 
@@ -121,28 +177,25 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     kind's rank) and ``score``; spans are sorted by start and kind and may overlap. Null and
     empty texts have none. A column of ``docs`` with this name is replaced.
     """
-    rest = [column for column in docs.columns if column.lower() != "personal_data"]
-    found = docs.select(*rest, F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    for place, kind in enumerate(KINDS):
-        found = _find(found, kind, place)
-    together = F.array_sort(F.concat(*[F.col(f"_spans_{place}") for place in range(len(KINDS))]))
-    return found.select(*rest, together.alias("personal_data"))
+    kept = [F.col(str(i)).alias(name) for i, name in enumerate(docs.columns) if name.lower() != "personal_data"]
+    return _search(docs, text).select(*kept, F.col("_spans").alias("personal_data"))
 
 
 def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace each span of personal data in the text by its kind, such as ``<EMAIL>``.
 
-    Overlapping spans become one, named after the first. Texts without any stay as they are.
+    Overlapping spans become one, named after the first. Texts without any, null ones included,
+    and all other columns stay as they are.
     """
-    found = find_personal_data(docs, text)
-    body = F.col(text)
-    joined = F.aggregate(
-        "personal_data",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda done, span: F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(
-                F.substr(body, done["at"] + 1, span["start"] - done["at"]),
-                F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))))).alias("parts")),
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(body, done["at"] + 1)))
-    return found.withColumn(text, F.when(F.size("personal_data") > 0, joined).otherwise(body)).drop("personal_data")
+    chunks, spans = F.col("_chunks"), F.col("_spans")
+    parts = _walk(
+        spans, "string",
+        lambda at, span: F.when(span["start"] >= at, F.concat(
+            _cut(chunks, at, span["start"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))),
+        lambda at, span: F.greatest(at, span["end"]))
+    last = F.array_max(F.transform(spans, lambda span: span["end"]))
+    rest = F.substr(F.array_join(chunks, ""), last + 1)
+    redact = lambda body: F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(body)
+    return _search(docs, text).select(*[
+        (redact(F.col(str(i))) if name.lower() == text.lower() else F.col(str(i))).alias(name)
+        for i, name in enumerate(docs.columns)])

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordertally.llm.frames import add_text_columns
 from ordertally.llm.words import NOT_SPACE, Words, buffers, mix, sequence_hashes, split_words
@@ -130,3 +131,12 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     return add_text_columns(docs, "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                             "n_repeat_words long, base_failed boolean, compression_ratio double, "
                             "bad_chunks double, kept boolean", compute, text)
+
+
+def drop_bad_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Keep the rows whose text passes all rules, with their columns as they are."""
+    others = [name for name in docs.columns if name.lower() != text.lower()]
+    judged = judge_quality(docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(text).alias("text")))
+    return judged.where("kept").select(*[
+        F.col("text").alias(name) if name.lower() == text.lower() else F.col("row")[name].alias(name)
+        for name in docs.columns])

@@ -261,6 +261,20 @@ def test_personal_data_spans_equal_a_plain_search(spark):
         assert base == plain_spans(row["text"])
 
 
+def test_long_texts_full_of_personal_data(spark):
+    # Made-up addresses; the text is far longer than the parts that are read at a time.
+    text = "é 🙂 ".join(f"write to u{i}@mail.example or 10.0.0.{i % 300}, " for i in range(3000))
+    docs = table(spark, [text]).withColumns({"_text": F.lit("own"), "personal_data": F.lit("own")})
+    row = personal_data.find_personal_data(docs).first()
+    assert [(s["start"], s["place"], s["end"], s["kind"]) for s in row["personal_data"]] == plain_spans(text)
+    clean = personal_data.redact_personal_data(docs).first()
+    expected, at = "", 0
+    for start, _, end, kind in plain_spans(text):
+        expected, at = f"{expected}{text[at:start]}<{kind.upper()}>", end
+    assert clean["text"] == expected + text[at:]
+    assert (clean["_text"], clean["personal_data"], row["_text"]) == ("own", "own", "own")
+
+
 def test_checksums_and_context_decide_on_further_kinds(spark):
     texts = ["IBAN GB82 WEST 1234 5698 7654 32", "IBAN GB83 WEST 1234 5698 7654 32", "call 415 555 0134", "no 415 555 0134"]
     found = {r["doc_id"]: [s["kind"] for s in r["personal_data"]]
@@ -306,6 +320,24 @@ def test_recurring_passages_go_and_all_else_stays(spark):
         assert row["kept_text"] == " ".join(w for i, w in enumerate(have) if i not in gone)
 
 
+def test_columns_of_other_steps_keep_their_values(spark):
+    """Tables may have columns that are named like those the operators work with inside."""
+    names = ["bucket", "record", "order", "row", "key", "_hit", "_copy", "kept", "place", "window"]
+    docs = table(spark, [prose(i, 60) for i in range(5)] + [None]).withColumns({n: F.lit(f"own {n}") for n in names})
+    path = new_folder(spark, "test_names")
+    sharding.write_shards(docs.drop("shard"), path, bucket_bytes=2000)
+    none = spark.createDataFrame([(1, "not there")], "item_id long, text string")
+    results = {
+        "shards": spark.read.parquet(path), "passages": passages.remove_recurring_passages(docs, filter_bits=16),
+        "quality": quality.drop_bad_texts(docs), "copies": simhash.drop_near_duplicates(docs),
+        "benchmark": decontaminate.drop_contaminated(docs, none)}
+    for name, result in results.items():
+        rows = result.collect()
+        assert len(rows) == (5 if name == "quality" else 6), name
+        assert all(row[n] == f"own {n}" for row in rows for n in names), name
+        assert name == "shards" or all(row["shard"] == "s" for row in rows), name
+
+
 # --- empty tables ------------------------------------------------------------------------
 
 def test_empty_tables_give_empty_results(spark):
