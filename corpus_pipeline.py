@@ -16,7 +16,7 @@ from ordertally.sources.tables import table_path
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality.judge_quality(docs).where("kept").select(docs.columns)
+    return quality.drop_bad_texts(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
