@@ -3,7 +3,7 @@
 How well a text compresses tells how repetitive it is. Repeated phrases and lists
 compress far better than prose, encoded data and random characters far worse. The ratio
 grows with the length of a text, so each range of lengths has a band of its own. Chunks of
-one fixed size share a band; they show long texts of which only a part is bad.
+one fixed size share a band; they show texts of which only a part is bad.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ LEVEL = 3
 # under 100 bytes are not judged: there the format's own bytes outweigh the text.
 BANDS = [(100, 0.85, 2.2), (200, 1.05, 2.3), (400, 1.2, 2.5), (800, 1.35, 2.8),
          (1_600, 1.5, 3.0), (3_200, 1.5, 3.3), (12_800, 1.5, 3.6)]
-CHUNK_BYTES = 2048
-CHUNK_BAND = (1.4, 3.0)
-MAX_BAD_CHUNKS = 0.25  # share of a text's chunks that may lie outside their band
+# (bytes of a chunk, bytes from one chunk's start to the next, lowest ratio, highest ratio).
+# Small chunks find short bad parts, and overlap to find where these begin; large ones find
+# repeats that lie further apart. Noise and prose of under 256 bytes compress alike.
+CHUNKS = [(256, 64, 1.08, 2.5), (2048, 2048, 1.4, 3.0)]
+MAX_BAD_CHUNKS = 0.25  # share of a text's bytes that may lie in chunks outside their band
 
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -85,20 +87,24 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def compression(texts: pa.Array, level: int = LEVEL) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the compression ratio (1 if empty) and the share of its chunks outside
-    the chunk band. A last chunk shorter than the others is not judged."""
+    """For each text the compression ratio (1 if empty) and the share of its bytes in chunks
+    outside their band, for the chunk size that finds most. The last chunk ends with the text."""
     compress = zstandard.ZstdCompressor(level=level, write_content_size=False).compress
     data, offsets = buffers(texts)
     view = memoryview(np.ascontiguousarray(data))
-    low, high = CHUNK_BAND
     ratios, bad = np.ones(len(texts)), np.zeros(len(texts))
     for i, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
         if end > start:
             ratios[i] = (end - start) / len(compress(view[start:end]))
-        chunks = range(start, end - CHUNK_BYTES + 1, CHUNK_BYTES)
-        if len(chunks) > 1:
-            sizes = [CHUNK_BYTES / len(compress(view[at:at + CHUNK_BYTES])) for at in chunks]
-            bad[i] = sum(not low <= ratio <= high for ratio in sizes) / len(sizes)
+        for size, step, low, high in CHUNKS:
+            if end - start < size:
+                continue
+            outside, reached = 0, start
+            for at in [*range(start, end - size, step), end - size]:
+                if not low <= size / len(compress(view[at:at + size])) <= high:
+                    outside += at + size - max(at, reached)
+                    reached = at + size
+            bad[i] = max(bad[i], outside / (end - start))
     return ratios, bad
 
 
@@ -114,8 +120,8 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Adds to ``docs``: ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too few words, or too many of them
-    in repeated phrases), ``compression_ratio``, ``bad_chunks`` (share of chunks outside
-    their band) and ``kept``. A null text counts as empty and is not kept. Columns of
+    in repeated phrases), ``compression_ratio``, ``bad_chunks`` (share of bytes in chunks
+    outside their band) and ``kept``. A null text counts as empty and is not kept. Columns of
     ``docs`` with these names are replaced.
     """
 

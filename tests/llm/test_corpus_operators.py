@@ -146,6 +146,19 @@ def test_compression_bands_reject_repeats_and_noise(spark):
     assert kept == {0: True, 1: False, 2: False}
 
 
+def test_texts_of_any_length_go_if_a_third_is_encoded_data(spark):
+    # Made-up words, with made-up encoded data at the end or in the middle.
+    texts, expected = [], []
+    for size in (1000, 2048, 3000, 4095, 6143, 20000):
+        plain, n = prose(size, size)[:size], size // 3 + 1
+        data = base64.b64encode(random.Random(size).randbytes(size)).decode()[:n]
+        middle = (size - n) // 2
+        texts += [plain, plain[:-n] + data, plain[:middle] + data + plain[middle + n:]]
+        expected += [True, False, False]
+    rows = sorted(quality.judge_quality(table(spark, texts)).collect(), key=lambda r: r["doc_id"])
+    assert [r["kept"] for r in rows] == expected
+
+
 # --- sharding ----------------------------------------------------------------------------
 
 def test_shards_hold_every_row_once_in_a_repeatable_random_order(spark):
