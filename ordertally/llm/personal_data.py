@@ -20,6 +20,24 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20  # characters
 CHUNK = 4096  # characters of a text that are read to cut out a few
 BLOCK = 256  # entries of a long array that are walked together
 
+# Characters of an account number by country. Numbers are often followed by capitals, such as a
+# bank's code, so that only the length tells where they end.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four. Countries that are not listed may have any length."""
+    codes = {length: names.replace(" ", "|") for length, names in ACCOUNT_LENGTHS.items()}
+    known = [rf"(?:{names})..(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+             + (rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, names in codes.items()]
+    other = rf"(?!{'|'.join(codes.values())})....(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join([*known, other])})\b))[A-Z]"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -27,7 +45,9 @@ class Kind:
 
     ``hint`` is a cheap test that a text may hold it. A span's score is ``score``, more by
     ``CONTEXT_SCORE`` if one of the ``context`` words is near. Kinds that are ``certain`` are
-    reported whatever their score, others from ``MIN_SCORE`` on.
+    reported whatever their score, others from ``MIN_SCORE`` on. The pattern of a kind that
+    ``overlaps`` takes one character and has the match as its group, so that a match which turns
+    out wrong does not hide one that starts inside it.
     """
 
     name: str
@@ -36,6 +56,7 @@ class Kind:
     score: float
     context: str
     certain: bool = True
+    overlaps: bool = False
 
 
 KINDS = [
@@ -45,8 +66,8 @@ KINDS = [
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){11}", 0.6,
          "card|visa|credit|debit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.6, "phone|tel|call|mobile|fax|telefon|téléphone|teléfono"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", r"[A-Z]{2}[0-9]{2}", 0.8,
-         "iban|account|bank|konto|compte|cuenta", certain=False),
+    Kind("iban", _account_pattern(), r"[A-Z]{2}[0-9]{2}", 0.8, "iban|account|bank|konto|compte|cuenta",
+         certain=False, overlaps=True),
     Kind("local_phone", r"(?<![0-9+][\x20(]{0,2})\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
          r"[0-9]{3}[\x20.-][0-9]{4}", 0.3, "phone|tel|call|mobile|fax|telefon|téléphone|teléfono", certain=False),
 ]
@@ -135,14 +156,15 @@ def _find(docs: DataFrame, kind: Kind, place: int) -> DataFrame:
     text, pattern = F.col("_text"), F.lit(kind.pattern)
     hinted = F.contains(text, F.lit("@")) if kind.hint == "@" else text.rlike(kind.hint)
     # What the pattern matches and what stands between the matches, in turn, give the places.
-    parts = docs.withColumn("_match", F.when(hinted, F.regexp_extract_all(text, pattern, F.lit(0))))
+    parts = docs.withColumn("_match", F.when(hinted, F.regexp_extract_all(text, pattern, F.lit(int(kind.overlaps)))))
     parts = parts.withColumn("_gap", F.when(F.size("_match") > 0, F.split(text, kind.pattern)))
     start = lambda at, part: at + F.length(part["_gap"])
     end = lambda at, part: start(at, part) + F.length(part["_match"])
+    after = (lambda at, part: start(at, part) + 1) if kind.overlaps else end
     spans = F.filter(
         _walk(F.arrays_zip("_gap", "_match"), "struct<start:int,end:int,found:string>",
               lambda at, part: F.struct(start(at, part).alias("start"), end(at, part).alias("end"),
-                                        part["_match"].alias("found")), end),
+                                        part["_match"].alias("found")), after),
         lambda span: span["found"].isNotNull() & _confirmed(kind.name, span["found"]))
 
     def scored(span: Column) -> Column:

@@ -297,6 +297,20 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert clean == {0: "IBAN <IBAN>", 1: texts[1], 2: "call <LOCAL_PHONE>", 3: texts[3], 4: None, 5: "🙂 <EMAIL> <PHONE>"}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers, with made-up bank codes and words around them.
+    numbers = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947",
+               "SE45 5000 0000 0583 9825 7466", "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00",
+               "RO49 AAAA 1B31 0075 9384 0000", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    numbers += [number.replace(" ", "") for number in numbers]
+    around = ["{}", "pay {} BIC GKCCBEBB", "{} GKCCBEBB", "{} 2024 EUR", "NR12 {} ABCD", "BE12 {}.", "{0} {0}"]
+    texts = [form.format(number) for number in numbers for form in around]
+    for row in personal_data.find_personal_data(table(spark, texts)).collect():
+        found = [row["text"][s["start"]:s["end"]] for s in row["personal_data"] if s["kind"] == "iban"]
+        number, form = divmod(row["doc_id"], len(around))
+        assert found == [numbers[number]] * (2 if form == 6 else 1), row["text"]
+
+
 # --- benchmark decontamination -----------------------------------------------------------
 
 @pytest.mark.parametrize("block_bytes", [8 << 20, 200])
