@@ -50,3 +50,10 @@ def parts_of(docs: DataFrame, part_bytes: int, text: str = "text") -> int:
 def new_folder(spark: SparkSession, job: str) -> str:
     """A path in the shared checkpoint folder that no other run uses; Spark creates it."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
+def store(frame: DataFrame, job: str) -> DataFrame:
+    """Write a frame to a folder of its own in the shared checkpoint folder and read it from there."""
+    path = new_folder(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

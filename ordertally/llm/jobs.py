@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertally.llm import (archives, decontaminate, language, passages, personal_data, pieces, quality,
-                            quality_model, sharding, simhash)
+from ordertally.llm import (archives, ball_tree, decontaminate, hard_negatives, language, passages, periodic_runs,
+                            personal_data, pieces, quality, quality_model, sharding, simhash, vectors)
 from ordertally.llm.frames import new_folder
 from ordertally.sources.tables import table_path
 
@@ -111,3 +111,31 @@ def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
     of the text without them."""
     return passages.remove_recurring_passages(_texts(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar other vectors of every fiftieth one, among all."""
+    rows = vectors.whole_vectors(_table(spark, folder, "embeddings"))
+    return ball_tree.highest_inner_products(rows, F.col("id") % 50 == 0).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def hard_negative_triples(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for the positives of every hundredth vector."""
+    rows = vectors.whole_vectors(embeddings, label="label")
+    return hard_negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """How often each document goes round in circles: the number of its runs, the longest one,
+    and digests of all runs and of the text with each run reduced to its first round."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).drop("text")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[name].cast("string") for name in ("start", "length", "period")]))
+    found = found.withColumns({"longest": longest, "lines": F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), "")})
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        length.alias("length"), period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))

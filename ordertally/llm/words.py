@@ -108,6 +108,22 @@ class Words:
             first = last
         return out
 
+    def ids(self) -> np.ndarray:
+        """A number for each word, from 0 on; two words have the same one only if they are equal."""
+        inside = np.zeros(len(self.data) + 1, dtype=np.int8)
+        inside[self.starts] += 1
+        inside[self.ends] -= 1
+        letters = self.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+        offsets = np.concatenate(([0], np.cumsum(self.ends - self.starts)))
+        spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self), [
+            None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)])
+        return number(spelled)
+
+
+def number(values: pa.Array | np.ndarray) -> np.ndarray:
+    """Number equal values alike, from 0 on."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` words from each position on; the last positions, which have
