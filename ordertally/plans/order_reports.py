@@ -14,7 +14,6 @@ from ordertally.functions import keys
 from ordertally.operators import records, totals, windows
 from ordertally.session import work_dir
 from ordertally.sources import tables
-from ordertally.streaming.store import BatchTable
 
 MESSAGE_ID = records.MESSAGE_ID
 
@@ -129,33 +128,6 @@ def minute_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
     return totals.minute_sales_amount(orders(spark, folder, *AMOUNTS))
 
 
-def _published_by_batch(spark: SparkSession, job: str, changes: DataFrame) -> DataFrame:
-    """Publish changed totals under the batch (txid) that changed them, and return what
-    readers of the committed batches see."""
-    rows = changes.withColumnRenamed("txid", "batch_id")
-    table = BatchTable(spark, f"{work_dir(spark, job)}/changes", rows.schema)
-    table.write_many(rows, transactional=False)
-    return table.rows().withColumnRenamed("batch_id", "txid")
-
-
-def totals_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """New running totals of each day after every batch (txid) that touched it, published
-    with the batch."""
-    sub = totals.batch_daily_subtotals(orders(spark, folder, "txid", *AMOUNTS))
-    run = totals.running_totals(sub, ["day_key"], "txid", ["sale_amount", "order_count"])
-    return _published_by_batch(spark, "totals_changelog", run.select("day_key", "txid", "sale_amount", "order_count"))
-
-
-def region_hour_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """New running amount of each region-hour after every batch that touched it, published
-    with the batch."""
-    sub = (records.with_hour_key(orders(spark, folder, "txid", *REGION_AMOUNTS))
-           .groupBy(*totals.REGION, "hour_key", "txid").agg(totals.sale_amount()))
-    run = totals.running_totals(sub, [*totals.REGION, "hour_key"], "txid", ["sale_amount"])
-    return _published_by_batch(spark, "region_hour_changelog",
-                               run.select(*totals.REGION, "hour_key", "txid", "sale_amount"))
-
-
 def product_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
     """Units per product in every one-minute window sliding by 20 s that holds an order."""
     return windows.product_sales_sliding(orders(spark, folder, "ts_ms", "product_name"))

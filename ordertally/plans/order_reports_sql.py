@@ -106,6 +106,11 @@ DAILY_SALES_AND_ORDERS = "WITH " + ORDERS + """
 SELECT day_key, CAST(sum(price) AS DECIMAL(28,2)) AS sale_amount, count(*) AS order_count
 FROM orders GROUP BY ALL"""
 
+# Totals of a job that first starts on 1 November 2026 and skips what was sent before.
+START_AT_NEWEST_MESSAGE = "WITH " + ORDERS + """
+SELECT day_key, CAST(sum(price) AS DECIMAL(28,2)) AS sale_amount, count(*) AS order_count
+FROM orders WHERE sent_at >= TIMESTAMPTZ '2026-11-01 00:00:00+00' GROUP BY ALL"""
+
 REGION_HOUR_SALES_AMOUNT = "WITH " + ORDERS + """
 SELECT country, province, city, hour_key,
        concat_ws('_', city, province, country, hour_key) AS region_hour_key,

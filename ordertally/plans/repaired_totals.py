@@ -14,7 +14,6 @@ under one folder:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from ordertally.operators import records, totals
 from ordertally.plans.order_reports import AMOUNTS, orders
 from ordertally.session import work_dir
 from ordertally.sources import tables
-from ordertally.streaming.store import Snapshot
+from ordertally.streaming.store import read_or_empty, replace_table
 
 # A whole line of six filled fields; the first two touch.
 GLUED_LINE = r'^"[^" ]+""[^" ]+"( "[^" ]+"){4}\z'
@@ -33,14 +32,6 @@ GLUED_LINE = r'^"[^" ]+""[^" ]+"( "[^" ]+"){4}\z'
 RECOVERED = T.StructType([schemas.ORDER_LOG[name] for name in (*schemas.MESSAGE_ID, "sent_at")]
                          + list(records.order_struct_type().fields))
 
-CORRECTED_TOTALS = T.StructType([
-    T.StructField("day_key", T.StringType()),
-    T.StructField("sale_amount", schemas.TOTAL),
-    T.StructField("order_count", T.LongType()),
-    T.StructField("recovered_amount", schemas.TOTAL),
-    T.StructField("recovered_count", T.LongType()),
-])
-
 
 def recovered_orders(log: DataFrame) -> DataFrame:
     """The orders in glued lines whose time and price are valid, each message once."""
@@ -61,12 +52,7 @@ def recovered_orders(log: DataFrame) -> DataFrame:
 
 def read_recovered(spark: SparkSession, table_dir: str) -> DataFrame:
     """The recovered orders stored so far."""
-    try:
-        return spark.read.schema(RECOVERED).parquet(f"{table_dir}/recovered")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], RECOVERED)
+    return read_or_empty(spark, f"{table_dir}/recovered", RECOVERED)
 
 
 def repair_daily_totals(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
@@ -84,6 +70,4 @@ def repair_daily_totals(spark: SparkSession, folder: str, table_dir: str | None
         totals.sale_amount(), totals.order_count(),
         F.coalesce(share, F.lit(0)).cast(schemas.TOTAL).alias("recovered_amount"),
         F.count_if("recovered").alias("recovered_count"))
-    published = Snapshot(spark, f"{table_dir}/daily_totals", CORRECTED_TOTALS)
-    published.replace(corrected)
-    return published.read()
+    return replace_table(corrected, f"{table_dir}/daily_totals")

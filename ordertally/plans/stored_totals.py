@@ -18,7 +18,7 @@ from ordertally.operators import totals
 from ordertally.plans.order_reports import orders
 from ordertally.session import work_dir
 from ordertally.sources import tables
-from ordertally.streaming.store import BatchTable, Snapshot
+from ordertally.streaming.store import BatchTable, replace_table
 
 OPAQUE_DAILY = T.StructType([
     T.StructField("day_key", T.StringType()),
@@ -33,11 +33,8 @@ SELLER_CELLS = T.StructType([
     T.StructField("value", schemas.TOTAL),
 ])
 
-COMPACTED_DAILY = T.StructType([
-    T.StructField("day_key", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("value", schemas.TOTAL),
-])
+# A batch is ten minutes of the log and has few rows: one folder holds those of a day.
+BATCHES_PER_FOLDER = 144
 
 
 def opaque_daily_cells(o: DataFrame) -> DataFrame:
@@ -59,8 +56,9 @@ def seller_cells(trades: DataFrame) -> DataFrame:
 
 
 def _opaque_table(spark: SparkSession, folder: str, job: str) -> BatchTable:
-    table = BatchTable(spark, f"{work_dir(spark, job)}/daily_cells", OPAQUE_DAILY)
-    table.write_many(opaque_daily_cells(orders(spark, folder, "txid", "ts_ms", "price")), transactional=False)
+    table = BatchTable(spark, f"{work_dir(spark, job)}/daily_cells", OPAQUE_DAILY,
+                       batches_per_folder=BATCHES_PER_FOLDER)
+    table.write_many(opaque_daily_cells(orders(spark, folder, "txid", "ts_ms", "price")))
     return table
 
 
@@ -74,7 +72,7 @@ def transactional_totals_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's running trade total after every batch holding one of its trades; a
     batch id already committed is skipped."""
     table = BatchTable(spark, f"{work_dir(spark, 'transactional_totals_sink')}/seller_cells",
-                       SELLER_CELLS)
+                       SELLER_CELLS, batches_per_folder=BATCHES_PER_FOLDER)
     table.write_many(seller_cells(tables.seller_trades(spark, folder)), transactional=True)
     return table.rows()
 
@@ -89,9 +87,6 @@ def totals_version_history(spark: SparkSession, folder: str, versions: int = 100
 
 def compact_totals_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the stored history into one row per day and replace the compacted
-    table as a whole; readers see either the old or the new snapshot."""
+    table as a whole; readers see either the old or the new table."""
     table = _opaque_table(spark, folder, "compact_totals_table")
-    latest = table.current(["day_key"]).select("day_key", "batch_id", "value")
-    snapshot = Snapshot(spark, f"{table.root}/compacted", COMPACTED_DAILY)
-    snapshot.replace(latest)
-    return snapshot.read()
+    return replace_table(table.current(["day_key"]).select("day_key", "batch_id", "value"), f"{table.root}-compacted")

@@ -1,15 +1,14 @@
 """Streaming jobs run over a stored log, each a function of (spark, folder).
 
 Each job runs its Structured Streaming query over the stored table, a bounded number of
-files at a time, and returns what it published. Jobs that stop, fail or start late on the
-way get the log in ascending txid ranges through a folder topic instead (see
-:mod:`ordertally.streaming.delivery`). All state, checkpoints and outputs live in a new folder under the
-session's ``spark.checkpoint.dir``.
+files at a time, and returns what it published. All state, checkpoints and outputs live in a new
+folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,34 +16,20 @@ from ordertally import schemas
 from ordertally.operators import late_data
 from ordertally.plans.order_reports import orders
 from ordertally.session import work_dir
-from ordertally.sources import tables, topic
+from ordertally.sources import topic
 from ordertally.streaming import jobs
-from ordertally.streaming.delivery import CONTINUOUS, deliver_in_order, run_together, txid_ranges
+from ordertally.streaming.runs import run_to_end, run_with_stops
 from ordertally.streaming.service import OrderService
-from ordertally.streaming.store import BatchTable
-
-# Number of deliveries of a log that arrives bit by bit.
-DELIVERIES = 4
-
-
-def _order_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored log as the topic received it (deliveries copy it unchanged)."""
-    return tables.read_table(spark, folder, "order_log")
+from ordertally.streaming.store import BatchTable, read_or_empty
 
 
 def scan_lines(log_stream: DataFrame, run: str, skip: bool = False) -> DataFrame:
     """Append the raw lines that have arrived since the last scan to ``run``, and return all
     lines there. With ``skip`` they count as read, but are left out."""
     lines = log_stream.select("value").where(F.lit(not skip))
-    run_together([lambda trigger: (lines.writeStream.format("parquet").option("path", f"{run}/lines")
-                                   .option("checkpointLocation", f"{run}/checkpoint").trigger(**trigger).start())])
-    spark = log_stream.sparkSession
-    try:
-        return spark.read.schema("value string").parquet(f"{run}/lines")
-    except AnalysisException as err:  # the stream has written nothing yet
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "value string")
+    run_to_end(lambda trigger: (lines.writeStream.format("parquet").option("path", f"{run}/lines")
+                                .option("checkpointLocation", f"{run}/checkpoint").trigger(**trigger).start()))
+    return read_or_empty(log_stream.sparkSession, f"{run}/lines", lines.schema)
 
 
 def order_stream_scan(spark: SparkSession, folder: str, topic_name: str = "orders",
@@ -61,116 +46,96 @@ def order_stream_scan(spark: SparkSession, folder: str, topic_name: str = "order
     return scan_lines(log, run)
 
 
-def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the topic into a table with a checkpoint. The copy is stopped and
-    restarted from its checkpoint after every delivery but the last; the file
-    sink's commit log, kept with the read positions, keeps the copy exact."""
+def resumable_ingest(spark: SparkSession, folder: str, stops: int = 2) -> DataFrame:
+    """Copy the topic into a table with a checkpoint, one file of the log at a time. The copy is
+    stopped ``stops`` times on the way and goes on from its checkpoint; the file sink's own log,
+    kept with the read positions, keeps the copy exact."""
     run = work_dir(spark, "resumable_ingest")
-    topic_dir, out, ckpt = f"{run}/topic", f"{run}/table", f"{run}/checkpoint"
-    log = _order_log(spark, folder)
-
-    def ingest():
-        return (topic.order_stream(spark, topic_dir, "orders").writeStream.format("parquet")
-                .option("path", out).option("checkpointLocation", ckpt)
-                .trigger(**CONTINUOUS).start())
-
-    deliver_in_order(log, topic_dir, txid_ranges(log, DELIVERIES), [ingest],
-                     stop_after=range(DELIVERIES - 1))
-    return spark.read.schema(schemas.ORDER_LOG).parquet(out)
-
-
-def _run_with_quarantine(spark: SparkSession, folder: str, run: str, totals_job, deliveries: int,
-                         stop_after=()) -> None:
-    """Run a totals job and the quarantine of rejected lines over the log: as it is stored, or
-    in several ``deliveries``, with stops after those named by ``stop_after``."""
-    def quarantine_job(source: DataFrame, trigger: dict):
-        return jobs.start_quarantine(source, f"{run}/quarantine", f"{run}/checkpoint/quarantine", trigger)
-
-    both = totals_job, quarantine_job
-    if deliveries == 1:
-        run_together([lambda trigger, job=job: job(topic.table_stream(spark, folder, "order_log"), trigger)
-                      for job in both])
-        return
-    log, topic_dir = _order_log(spark, folder), f"{run}/topic"
-    deliver_in_order(log, topic_dir, txid_ranges(log, deliveries),
-                     [lambda job=job: job(topic.order_stream(spark, topic_dir), CONTINUOUS) for job in both],
-                     stop_after)
-
-
-def _daily_totals_run(spark: SparkSession, folder: str, job: str, deliveries: int = 1, fail_batches=(),
-                      stop_after=()):
-    """Run the daily totals stream with its quarantine; returns the totals table.
-
-    ``fail_batches`` names micro-batch ids whose first publish attempt fails
-    after its rows are written but before they are committed; ``stop_after``
-    names deliveries after which the jobs are stopped and restarted.
+    run_with_stops(lambda trigger: (
+        topic.table_stream(spark, folder, "order_log", files_per_batch=1).writeStream.format("parquet")
+        .option("path", f"{run}/table").option("checkpointLocation", f"{run}/checkpoint").trigger(**trigger).start()), stops)
+    return read_or_empty(spark, f"{run}/table", schemas.ORDER_LOG)
+
+
+def _publish(spark: SparkSession, folder: str, run: str, publish, fail_batches=(), files_per_batch: int = 1000) -> None:
+    """Run the stored log through ``publish(orders, batch_id)``.
+
+    ``fail_batches`` names micro-batches after whose first publish the job fails, before it has
+    noted the batch as done; it is then started again from its checkpoint.
     """
-    run = work_dir(spark, job)
-    table = BatchTable(spark, f"{run}/daily_totals", jobs.DAILY_TOTALS)
-    publish = jobs.publisher(table, transactional=False)
     pending = set(fail_batches)
 
-    def publish_or_fail(batch: DataFrame, batch_id: int) -> None:
+    def publish_or_fail(new: DataFrame, batch_id: int) -> None:
+        publish(new, batch_id)
         if batch_id in pending:
             pending.discard(batch_id)
-            table.write_attempt(batch.withColumn("batch_id", F.lit(batch_id)), f"failed-{batch_id}")
-            raise RuntimeError(f"publish of batch {batch_id} interrupted")
-        publish(batch, batch_id)
+            raise RuntimeError(f"interrupted after batch {batch_id}")
+
+    run_to_end(lambda trigger: jobs.start_feed(topic.table_stream(spark, folder, "order_log", files_per_batch), run,
+                                               publish_or_fail, trigger), restarts=len(pending))
 
-    def totals_job(source: DataFrame, trigger: dict):
-        return jobs.start_totals(jobs.daily_totals(source), publish_or_fail, f"{run}/checkpoint/totals", trigger)
 
-    _run_with_quarantine(spark, folder, run, totals_job, deliveries, stop_after)
+def _daily_totals(spark: SparkSession, folder: str, job: str, **options) -> BatchTable:
+    run = work_dir(spark, job)
+    table = BatchTable(spark, f"{run}/daily_totals", jobs.DAILY_TOTALS)
+    _publish(spark, folder, run, jobs.daily_totals_publisher(table), **options)
     return table
 
 
 def ingest_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales amount and order count kept by a stream over the order topic and
-    published after every batch; returns the latest committed totals."""
-    table = _daily_totals_run(spark, folder, "ingest_daily_totals")
-    return table.current(["day_key"]).select("day_key", "sale_amount", "order_count")
+    published after every batch; returns the latest totals."""
+    return _daily_totals(spark, folder, "ingest_daily_totals").current(["day_key"]).select("day_key", *jobs.MEASURES)
 
 
 def restart_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily totals through a stop after the first and second deliveries and
-    failed publishes of micro-batches 1 and 2, each restarted from the
-    checkpoint."""
-    table = _daily_totals_run(spark, folder, "restart_daily_totals", DELIVERIES,
-                              fail_batches=(1, 2), stop_after=(0, 1))
-    return table.current(["day_key"]).select("day_key", "sale_amount", "order_count")
-
-
-def region_hour_cells(spark: SparkSession, folder: str, job: str = "region_hour_cells",
-                      deliveries: int = 1, fail_batches=(), stop_after=(),
-                      versions: int = 1000) -> BatchTable:
-    """Run the region-hour stream with its quarantine; returns the opaque cells.
-
-    Cells are partitioned by the event day of their hour. ``fail_batches``
-    names micro-batch ids whose first publish fails after its rows are
-    written but before they are committed; ``stop_after`` names deliveries
-    after which the jobs are stopped and restarted from their checkpoints. At most
-    ``versions`` versions of a cell stay in storage.
-    """
-    run = work_dir(spark, job)
-    cells = BatchTable(spark, f"{run}/region_hour_cells", jobs.REGION_HOUR_CELLS,
-                       partition_by="hour_day")
-    shape = jobs.opaque_cells(cells, jobs.REGION_HOUR, ["sale_amount", "order_count"])
-    publish = jobs.publisher(cells, transactional=False, shape=shape)
-    pending = set(fail_batches)
+    """Daily totals, read one file of the log at a time. The job fails after
+    publishing each of the first two micro-batches, and goes on from its checkpoint."""
+    table = _daily_totals(spark, folder, "restart_daily_totals", fail_batches=(0, 1), files_per_batch=1)
+    return table.current(["day_key"]).select("day_key", *jobs.MEASURES)
 
-    def publish_or_fail(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in pending:
-            pending.discard(batch_id)
-            cells.write_attempt(shape(batch, batch_id), f"failed-{batch_id}")
-            raise RuntimeError(f"publish of batch {batch_id} interrupted")
-        cells.make_room(jobs.REGION_HOUR, batch_id, versions)
-        publish(batch, batch_id)
 
-    def totals_job(source: DataFrame, trigger: dict):
-        return jobs.start_totals(jobs.region_hour_totals(source), publish_or_fail,
-                                 f"{run}/checkpoint/totals", trigger)
+def start_at_newest_message(spark: SparkSession, folder: str, first_start: dt.datetime = dt.datetime(
+        2026, 11, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Daily totals of a job that is first started at ``first_start`` and skips the backlog: what
+    was sent before never counts. The job is stopped on the way and misses nothing after it."""
+    run = work_dir(spark, "start_at_newest_message")
+    table = BatchTable(spark, f"{run}/daily_totals", jobs.DAILY_TOTALS)
+
+    def job(trigger: dict):
+        log = topic.table_stream(spark, folder, "order_log", files_per_batch=100)
+        return jobs.start_feed(jobs.after_first_start(log, run, first_start), run, jobs.daily_totals_publisher(table), trigger)
+
+    run_with_stops(job, stops=1)
+    return table.current(["day_key"]).select("day_key", *jobs.MEASURES)
+
+
+def totals_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """New running totals of each day after every transaction (txid) that touched it, published
+    micro-batch by micro-batch."""
+    return _changelog(spark, folder, "totals_changelog", ["day_key"]).select("day_key", "txid", *jobs.MEASURES)
+
+
+def region_hour_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """New running amount of each region-hour after every transaction that touched it,
+    published micro-batch by micro-batch."""
+    return _changelog(spark, folder, "region_hour_changelog", jobs.REGION_HOUR).select(
+        *jobs.REGION_HOUR, "txid", "sale_amount")
+
 
-    _run_with_quarantine(spark, folder, run, totals_job, deliveries, stop_after)
+def _changelog(spark: SparkSession, folder: str, job: str, key: list[str]) -> DataFrame:
+    run = work_dir(spark, job)
+    table = BatchTable(spark, f"{run}/changes", jobs.changes_schema(key))
+    _publish(spark, folder, run, jobs.changelog_publisher(table, key))
+    return table.current([*key, "txid"])
+
+
+def region_hour_cells(spark: SparkSession, folder: str, job: str = "region_hour_cells", versions: int = 1000,
+                      **options) -> BatchTable:
+    """Run the region-hour stream; returns the stored cells, at most ``versions`` versions each."""
+    run = work_dir(spark, job)
+    cells = BatchTable(spark, f"{run}/region_hour_cells", jobs.REGION_HOUR_CELLS)
+    _publish(spark, folder, run, jobs.region_hour_publisher(cells, versions), **options)
     return cells
 
 
@@ -188,7 +153,7 @@ def region_hour_versions(spark: SparkSession, folder: str, versions: int = 1000)
     """The stored versions of every region-hour cell written by the region-hour
     ingest, at most ``versions`` per cell, version 1 being the newest: batch id,
     amount and count, and the values before that batch."""
-    cells = region_hour_cells(spark, folder, "region_hour_versions", DELIVERIES)
+    cells = region_hour_cells(spark, folder, "region_hour_versions", files_per_batch=1)
     history = cells.history(jobs.REGION_HOUR, versions)
     return history.select(*jobs.REGION_HOUR, "batch_id", F.col("version").cast("int"),
                           "sale_amount", "order_count", "prev_sale_amount", "prev_order_count")
@@ -198,32 +163,24 @@ def ingest_seller_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Seller totals from the trade topic, stored transactionally per batch id;
     the job is stopped and restarted from its checkpoint once on the way."""
     run = work_dir(spark, "ingest_seller_totals")
-    topic_dir = f"{run}/topic"
     table = BatchTable(spark, f"{run}/seller_totals", jobs.SELLER_TOTALS)
-    publish = jobs.publisher(table, transactional=True)
-
-    def totals_job():
-        stream = spark.readStream.schema(schemas.SELLER_TRADES).parquet(topic_dir)
-        return jobs.start_totals(jobs.seller_totals(stream), publish,
-                                 f"{run}/checkpoint", CONTINUOUS)
-
-    trades = tables.seller_trades(spark, folder)
-    deliver_in_order(trades, topic_dir, txid_ranges(trades, DELIVERIES), [totals_job], stop_after=(1,))
-    return table.current(["seller_id"]).select("seller_id", "total_price", "last_txid")
+    run_with_stops(lambda trigger: jobs.start_seller_totals(
+        topic.table_stream(spark, folder, "seller_trades", files_per_batch=100), table, run, trigger), stops=1)
+    return jobs.current_seller_totals(table)
 
 
 def _serve(spark: SparkSession, folder: str, run: str, serve) -> None:
     """Stream the lookup calls through ``serve`` (a foreachBatch function), each batch of
-    calls against the totals committed by then."""
-    run_together([lambda trigger: (topic.table_stream(spark, folder, "lookup_requests").writeStream
-                                   .foreachBatch(serve).option("checkpointLocation", f"{run}/checkpoint/serve")
-                                   .trigger(**trigger).start())])
+    calls against the totals published by then."""
+    run_to_end(lambda trigger: (topic.table_stream(spark, folder, "lookup_requests").writeStream
+                                .foreachBatch(serve).option("checkpointLocation", f"{run}/checkpoint/serve")
+                                .trigger(**trigger).start()))
 
 
 def serve_daily_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """saleAmtOfDay and numOrderOfDay calls, streamed and answered from the
-    latest committed daily totals."""
-    totals_table = _daily_totals_run(spark, folder, "serve_daily_lookups")
+    latest daily totals."""
+    totals_table = _daily_totals(spark, folder, "serve_daily_lookups")
     run = work_dir(spark, "serve_daily_lookups")
     answers = BatchTable(spark, f"{run}/answers", jobs.DAILY_ANSWERS)
     _serve(spark, folder, run, jobs.daily_lookup_server(totals_table, answers))
@@ -232,7 +189,7 @@ def serve_daily_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_region_hour_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """saleTotalAmtOfAddrAndHour calls, streamed and answered from the latest
-    committed region-hour cells (summed per key, misses kept as null)."""
+    region-hour cells (summed per key, misses kept as null)."""
     cells = region_hour_cells(spark, folder, "serve_region_hour_lookups")
     run = work_dir(spark, "serve_region_hour_lookups")
     answers = BatchTable(spark, f"{run}/answers", jobs.REGION_HOUR_ANSWERS)
@@ -245,13 +202,7 @@ def serve_product_minute_sales(spark: SparkSession, folder: str) -> DataFrame:
     unitsOfProductLastMinute calls answered from the stored counts."""
     run = work_dir(spark, "serve_product_minute_sales")
     counts = BatchTable(spark, f"{run}/sliding_counts", jobs.SLIDING_COUNTS)
-    publish = jobs.publisher(counts, transactional=False)
-
-    def counts_job(trigger: dict):
-        return jobs.start_totals(jobs.sliding_counts(topic.table_stream(spark, folder, "order_log")),
-                                 publish, f"{run}/checkpoint/counts", trigger)
-
-    run_together([counts_job])
+    _publish(spark, folder, run, jobs.sliding_counts_publisher(counts))
     answers = BatchTable(spark, f"{run}/answers", jobs.PRODUCT_WINDOW_ANSWERS)
     _serve(spark, folder, run, jobs.product_window_lookup_server(counts, answers))
     return answers.rows().drop("batch_id")

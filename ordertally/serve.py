@@ -24,6 +24,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="shared folder for totals, answers and checkpoints")
     parser.add_argument("--kafka", help="bootstrap servers; the connector must be on the classpath")
     parser.add_argument("--topic", default="orders")
+    parser.add_argument("--from-newest", action="store_true",
+                        help="at the very first start, skip the messages that are there already")
     parser.add_argument("--versions", type=int, default=1000, help="stored versions of each total")
     parser.add_argument("--seconds", type=int, help="stop after this time instead of never")
     parser.add_argument("--master", default="local[*]")
@@ -32,8 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     log = (topic.kafka_order_stream(spark, args.kafka, args.topic, start="earliest") if args.kafka
            else topic.table_stream(spark, args.folder, "order_log"))
+    spark.streams.resetTerminated()
     queries = OrderService(spark, args.root, args.versions).start(
-        log, topic.table_stream(spark, args.folder, "lookup_requests"))
+        log, topic.table_stream(spark, args.folder, "lookup_requests"), skip_backlog=args.from_newest)
     try:
         spark.streams.awaitAnyTermination(args.seconds)
     finally:

@@ -27,14 +27,6 @@ def txid_of(sent_at: F.Column) -> F.Column:
     return F.floor((F.unix_millis(sent_at) - origin_ms) / TXID_SLOT_MS).cast("bigint")
 
 
-def append_transactions(log: DataFrame, topic_dir: str, first_txid: int, last_txid: int,
-                        key: str = "txid") -> None:
-    """Deliver the rows with ``key`` in ``first_txid..last_txid`` (by default the
-    messages of those transactions) to a folder topic."""
-    batch = log.where(F.col(key).between(first_txid, last_txid))
-    batch.write.mode("append").parquet(topic_dir)
-
-
 def order_stream(spark: SparkSession, topic_dir: str, topic: str = "orders") -> DataFrame:
     """Stream the order topic from a folder topic, with the declared schema."""
     stream = spark.readStream.schema(schemas.ORDER_LOG).parquet(topic_dir)

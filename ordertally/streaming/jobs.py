@@ -1,18 +1,17 @@
 """Structured Streaming jobs over the order and trade topics.
 
-Running totals are held in Spark's state store (RocksDB) and emitted in
-update mode: after each micro-batch, the new absolute totals of every key the
-batch touched. A ``foreachBatch`` sink stores those rows in a
-:class:`~ordertally.streaming.store.BatchTable` under the micro-batch id, so
-a batch Spark re-runs after a failure publishes the same values again.
-
-Each message counts once, however late it or its copies arrive: the ids of
-all messages stay in the state store, on the executors' disks. A watermark would
-bound that state, but it also discards late messages never seen before.
+Each micro-batch is published as a whole under its id: the new totals of every key it changed,
+and the lines that could not be parsed. The totals are those stored before plus the sums of the
+batch, so a batch that Spark runs again after a failure publishes the same values again.
+
+Each message counts once, however late it or its copies arrive. The ids of earlier messages are
+read from a table by day (:class:`~ordertally.streaming.store.SeenIds`); nothing grows in the
+streaming state.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from contextlib import contextmanager
 
@@ -24,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertally import schemas
 from ordertally.session import cores
 from ordertally.operators import lookups, records, totals, windows
-from ordertally.streaming.store import BatchTable
+from ordertally.streaming.store import BatchTable, SeenIds, read_or_empty
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -40,7 +39,6 @@ REGION_HOUR_CELLS = T.StructType([
     T.StructField("province", T.StringType()),
     T.StructField("city", T.StringType()),
     T.StructField("hour_key", T.StringType()),
-    T.StructField("hour_day", T.StringType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("sale_amount", schemas.TOTAL),
     T.StructField("order_count", T.LongType()),
@@ -92,47 +90,149 @@ PRODUCT_WINDOW_ANSWERS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+QUARANTINE = T.StructType([schemas.ORDER_LOG[name] for name in (*schemas.MESSAGE_ID, "txid", "sent_at", "value")]
+                          + [T.StructField("reject_reason", T.StringType()),
+                             T.StructField("batch_id", T.LongType())])
+
 REGION_HOUR = [*totals.REGION, "hour_key"]
+MEASURES = ["sale_amount", "order_count"]
+
 
+def changes_schema(key: list[str]) -> T.StructType:
+    """Columns of a changelog of the totals of ``key``."""
+    return T.StructType([*[T.StructField(name, T.StringType()) for name in key],
+                         T.StructField("txid", T.LongType()), T.StructField("batch_id", T.LongType()),
+                         T.StructField("added_amount", schemas.TOTAL), T.StructField("added_count", T.LongType()),
+                         T.StructField("sale_amount", schemas.TOTAL), T.StructField("order_count", T.LongType())])
 
-def stream_orders(log_stream: DataFrame) -> DataFrame:
-    """Orders of the topic, each message once. Lines are parsed before the dedupe, so only
-    typed columns are shuffled, never raw lines."""
-    return records.accepted_orders(log_stream, dedupe=False).dropDuplicates(records.MESSAGE_ID)
 
+def start_feed(log_stream: DataFrame, root: str, publish: Callable[[DataFrame, int], None],
+               trigger: dict) -> StreamingQuery:
+    """Run the order topic through ``publish(orders, batch_id)``, which gets the new orders of each
+    micro-batch, each message once. Rejected lines go to ``root/quarantine``."""
+    spark = log_stream.sparkSession
+    seen = SeenIds(spark, f"{root}/seen", schemas.MESSAGE_ID, "sent_at")
+    quarantine = BatchTable(spark, f"{root}/quarantine", QUARANTINE)
 
-def start_quarantine(log_stream: DataFrame, out_dir: str, checkpoint: str,
-                     trigger: dict) -> StreamingQuery:
-    """Append rejected lines (message id, raw value, reason) to a Parquet folder, each
-    message once.
+    def take(batch: DataFrame, batch_id: int) -> None:
+        messages = seen.new_rows(batch, batch_id)
+        try:
+            quarantine.write(messages.where(F.col("reject_reason").isNotNull()), batch_id)
+            publish(messages.where(F.col("reject_reason").isNull()), batch_id)
+        finally:
+            messages.unpersist()
 
-    The file sink's own commit log makes the output exactly-once across restarts.
+    return (records.parse_order_records(log_stream).writeStream.foreachBatch(take)
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
+
+
+def after_first_start(log_stream: DataFrame, root: str, first_start: dt.datetime | None = None) -> DataFrame:
+    """The messages sent since the very first start of the job that keeps its state in ``root``.
+
+    ``first_start`` is now, if not given; it is stored at the first start, and a restart goes by
+    the stored one. So backlog is left out, also when it is delivered again, and nothing sent
+    while the job is stopped is missed.
+    """
+    spark, path = log_stream.sparkSession, f"{root}/first_start"
+    schema = T.StructType([T.StructField("at", T.TimestampType())])
+    stored = read_or_empty(spark, path, schema).first()
+    if stored is None:
+        first = first_start or dt.datetime.now(dt.timezone.utc)
+        stored = spark.createDataFrame([(first,)], schema).first()
+        spark.createDataFrame([(first,)], schema).coalesce(1).write.parquet(path)
+    return log_stream.where(F.col("sent_at") >= F.lit(stored["at"]))
+
+
+def add_to_totals(table: BatchTable, key: list[str], sums: DataFrame, batch_id: int, measures: list[str],
+                  within: str | None = None) -> None:
+    """Store the totals of each key after a batch: those before it plus the sums of the batch.
+
+    Columns ``prev_<measure>`` of the table get the totals before the batch, null for a new key.
+    ``within`` names a part of the key that spans a short range in a batch, such as its time;
+    then only the stored totals in this range are read.
     """
-    rejected = records.rejected_lines(log_stream).dropDuplicates(records.MESSAGE_ID)
-    with query_settings(log_stream.sparkSession, stateful_settings(log_stream.sparkSession)):
-        return (rejected.writeStream.format("parquet").option("path", out_dir)
-                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    earlier = table.rows().where(F.col("batch_id") < batch_id)
+    if within:
+        sums = sums.persist()
+        low, high = sums.agg(F.min(within), F.max(within)).first()
+        earlier = earlier.where(F.col(within).between(low, high))
+    latest = (earlier.groupBy(*key).agg(F.max_by(F.struct(*measures), "batch_id").alias("_before"))
+              .select(*key, *[F.col("_before")[m].alias(f"prev_{m}") for m in measures]))
+    total = lambda m: F.coalesce(F.col(m) + F.col(f"prev_{m}"), F.col(m), F.col(f"prev_{m}"))
+    table.write(sums.join(latest, key, "left").withColumns({m: total(m) for m in measures}), batch_id)
+    if within:
+        sums.unpersist()
+
+
+def daily_totals_publisher(table: BatchTable) -> Callable[[DataFrame, int], None]:
+    """Amount and count per UTC day."""
+    return lambda orders, batch_id: add_to_totals(
+        table, ["day_key"], totals.daily_sales_and_orders(orders), batch_id, MEASURES, "day_key")
+
+
+def region_hour_publisher(table: BatchTable, versions: int = 1000) -> Callable[[DataFrame, int], None]:
+    """Amount and count per region and UTC hour, with the values before the batch. At most
+    ``versions`` versions of a cell stay in storage."""
+    def publish(orders: DataFrame, batch_id: int) -> None:
+        sums = records.with_hour_key(orders).groupBy(*REGION_HOUR).agg(totals.sale_amount(), totals.order_count())
+        table.make_room(REGION_HOUR, batch_id, versions)
+        add_to_totals(table, REGION_HOUR, sums, batch_id, MEASURES, "hour_key")
+    return publish
+
+
+def sliding_counts_publisher(table: BatchTable) -> Callable[[DataFrame, int], None]:
+    """Units per product and sliding window; late orders still count."""
+    return lambda orders, batch_id: add_to_totals(
+        table, ["product_name", "window_start", "window_end"], windows.product_sales_sliding(orders), batch_id,
+        ["units"], "window_start")
 
 
-def publisher(table: BatchTable, transactional: bool,
-              shape: Callable[[DataFrame, int], DataFrame] | None = None):
-    """foreachBatch function storing each micro-batch's rows as one batch id.
+def changelog_publisher(table: BatchTable, key: list[str]) -> Callable[[DataFrame, int], None]:
+    """The new totals of each key after every transaction that touched it.
 
-    Without ``shape`` the batch is written with a single action. A ``shape``
-    may read the batch more than once, so the batch is then persisted: a
-    second action on an unpersisted micro-batch would run its plan, stateful
-    operators included, again.
+    The changes that a micro-batch brings are there for readers before the next one is taken.
+    ``table`` also keeps what each transaction added. So a transaction that comes late, after
+    later ones, corrects these; the row with the highest batch id counts.
     """
+    place = [*key, "txid"]
+
+    def publish(orders: DataFrame, batch_id: int) -> None:
+        keyed = records.with_hour_key(records.with_day_key(orders))
+        new = keyed.groupBy(*place).agg(F.sum("price").cast(schemas.TOTAL).alias("added_amount"),
+                                        F.count("*").alias("added_count")).persist()
+        first = new.groupBy(*key).agg(F.min("txid").alias("_first"))
+        known = BatchTable.latest(table.rows().where(F.col("batch_id") < batch_id).join(first, key, "left_semi"), place)
+        added = (known.select(*new.columns).union(new).groupBy(*place)
+                 .agg(F.sum("added_amount").cast(schemas.TOTAL).alias("added_amount"), F.sum("added_count").alias("added_count")))
+        running = added.withColumns({"sale_amount": F.col("added_amount"), "order_count": F.col("added_count")})
+        running = totals.running_totals(running, key, "txid", MEASURES)
+        table.write(running.join(first, key).where("txid >= _first"), batch_id)
+        new.unpersist()
+    return publish
+
+
+def start_seller_totals(trade_stream: DataFrame, table: BatchTable, root: str, trigger: dict) -> StreamingQuery:
+    """Keep the exact trade total of each seller, each trade once, and the seller's last
+    transaction. A batch that is there already is skipped."""
+    seen = SeenIds(trade_stream.sparkSession, f"{root}/seen", ["trade_id"], "traded_at")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if shape is None:
-            table.write(batch.withColumn("batch_id", F.lit(batch_id)), batch_id, transactional)
+        if table.is_written(batch_id):
             return
-        batch.persist()
-        try:
-            table.write(shape(batch, batch_id), batch_id, transactional)
-        finally:
-            batch.unpersist()
-    return publish
+        trades = seen.new_rows(batch, batch_id)
+        sums = trades.groupBy("seller_id").agg(F.sum("total_price").cast(schemas.TOTAL).alias("total_price"),
+                                               F.max("txid").alias("last_txid"))
+        add_to_totals(table, ["seller_id"], sums, batch_id, ["total_price"])
+        trades.unpersist()
+
+    return (trade_stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(**trigger).start())
+
+
+def current_seller_totals(table: BatchTable) -> DataFrame:
+    """Each seller's total after the last batch that changed it, and last transaction."""
+    return table.rows().groupBy("seller_id").agg(F.max_by("total_price", "batch_id").alias("total_price"),
+                                                 F.max("last_txid").alias("last_txid"))
 
 
 @contextmanager
@@ -173,65 +273,6 @@ def stateful_settings(spark: SparkSession, state_partitions: int | None = None)
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
-def start_totals(aggregate: DataFrame, publish, checkpoint: str, trigger: dict,
-                 name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a running-totals query in update mode with a foreachBatch publisher."""
-    writer = (aggregate.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint).trigger(**trigger))
-    if name:
-        writer = writer.queryName(name)
-    with query_settings(aggregate.sparkSession, stateful_settings(aggregate.sparkSession,
-                                                                  state_partitions)):
-        return writer.start()
-
-
-def daily_totals(log_stream: DataFrame) -> DataFrame:
-    """Streaming amount and count per UTC day, one aggregate for both."""
-    return totals.daily_sales_and_orders(stream_orders(log_stream))
-
-
-def region_hour_totals(log_stream: DataFrame) -> DataFrame:
-    """Streaming amount and count per region and UTC hour, with the hour's day
-    (``hour_day``) to partition the stored cells by."""
-    o = records.with_hour_key(stream_orders(log_stream))
-    return (o.groupBy(*REGION_HOUR).agg(totals.sale_amount(), totals.order_count())
-            .withColumn("hour_day", F.substring("hour_key", 1, 8)))
-
-
-def opaque_cells(table: BatchTable, key: list[str], measures: list[str]):
-    """Shape a batch of new totals into opaque cells ``(value, previous)``.
-
-    The previous value of each touched key is its latest committed row from an
-    earlier batch id, so redoing a batch computes the same cells. When the
-    table is partitioned (by the event day of the key), only the partitions the
-    batch touches are read: a few days, however long the table's history.
-    """
-    def shape(batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = table.rows().where(F.col("batch_id") < batch_id)
-        if table.partition_by:
-            touched = [r[0] for r in batch.select(table.partition_by).distinct().collect()]
-            earlier = earlier.where(F.col(table.partition_by).isin(touched))
-        prev_cols = {m: f"prev_{m}" for m in measures}
-        latest = (earlier.groupBy(*key)
-                  .agg(F.max_by(F.struct(*measures), "batch_id").alias("_p"))
-                  .select(*key, *[F.col(f"_p.{m}").alias(p) for m, p in prev_cols.items()]))
-        return (batch.join(latest, key, "left").withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    return shape
-
-
-def seller_totals(trade_stream: DataFrame) -> DataFrame:
-    """Streaming exact trade total per seller, each trade once."""
-    unique = trade_stream.dropDuplicates(["trade_id"])
-    return unique.groupBy("seller_id").agg(
-        F.sum("total_price").cast(schemas.TOTAL).alias("total_price"),
-        F.max("txid").alias("last_txid"))
-
-
-def sliding_counts(log_stream: DataFrame) -> DataFrame:
-    """Units per product and sliding window; late orders still count."""
-    return windows.product_sales_sliding(stream_orders(log_stream))
-
-
 def event_time_orders(log_stream: DataFrame, delay: str) -> DataFrame:
     """Orders with an event-time watermark of ``delay``, each message once.
 
@@ -274,8 +315,7 @@ def daily_lookup_server(daily: BatchTable, answers: BatchTable):
     def serve(calls: DataFrame, batch_id: int) -> None:
         current = daily.current(["day_key"])
         answered = lookups.daily_lookups(calls, current)
-        answers.write(answered.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                      batch_id, transactional=False)
+        answers.write(answered, batch_id)
     return serve
 
 
@@ -284,8 +324,7 @@ def region_hour_lookup_server(cells: BatchTable, answers: BatchTable):
         current = cells.current(REGION_HOUR).withColumn(
             "region_hour_key", F.concat_ws("_", "city", "province", "country", "hour_key"))
         answered = lookups.lookup_region_hour_sales(calls, current, drop_missing=False)
-        answers.write(answered.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                      batch_id, transactional=False)
+        answers.write(answered, batch_id)
     return serve
 
 
@@ -293,6 +332,5 @@ def product_window_lookup_server(counts: BatchTable, answers: BatchTable):
     def serve(calls: DataFrame, batch_id: int) -> None:
         current = counts.current(["product_name", "window_start"])
         answered = lookups.lookup_product_window(calls, current)
-        answers.write(answered.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                      batch_id, transactional=False)
+        answers.write(answered, batch_id)
     return serve

@@ -7,13 +7,18 @@ Two streaming queries run until they are stopped, each from its own checkpoint:
   new totals of the days and region-hours it changed, under its batch id, and puts rejected
   lines in quarantine. The rows of one batch id are the change feed of that batch.
 * *calls*: a call sees the orders sent up to its own time, whatever arrived since. Before a
-  batch of calls is answered, the orders query catches up with the topic.
+  batch of calls is answered, the orders query passes the time of its last call, or catches up
+  with the topic.
 
 Everything is stored per batch id, so a batch that Spark runs again replaces its own rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertally import schemas
 from ordertally.operators import lookups, records, totals
 from ordertally.streaming import jobs
-from ordertally.streaming.delivery import CONTINUOUS
+from ordertally.streaming.runs import CONTINUOUS
 from ordertally.streaming.store import BatchTable
 
-MEASURES = ["sale_amount", "order_count"]
-
 # Sales by the moment they were sent, from which a call's answer is summed.
 SENT_SALES = T.StructType([
     T.StructField("region_hour_key", T.StringType()),
@@ -37,10 +40,6 @@ SENT_SALES = T.StructType([
     T.StructField("day_key", T.StringType()),
 ])
 
-QUARANTINE = T.StructType([schemas.ORDER_LOG[name] for name in (*schemas.MESSAGE_ID, "txid", "sent_at", "value")]
-                          + [T.StructField("reject_reason", T.StringType()),
-                             T.StructField("batch_id", T.LongType())])
-
 
 class OrderService:
     """The tables and queries of one live job; a new object with the same root goes on
@@ -48,57 +47,60 @@ class OrderService:
 
     def __init__(self, spark: SparkSession, root: str, versions: int = 1000):
         """``versions`` bounds the stored versions of each total (2 at least)."""
-        self.root = root.rstrip("/")
-        self.versions = versions
+        self.spark, self.root, self.versions = spark, root.rstrip("/"), versions
         self.daily = BatchTable(spark, f"{self.root}/daily_totals", jobs.DAILY_TOTALS)
-        self.cells = BatchTable(spark, f"{self.root}/region_hour_cells", jobs.REGION_HOUR_CELLS,
-                                partition_by="hour_day")
+        self.cells = BatchTable(spark, f"{self.root}/region_hour_cells", jobs.REGION_HOUR_CELLS)
         self.sales = BatchTable(spark, f"{self.root}/sent_sales", SENT_SALES, partition_by="day_key")
-        self.quarantine = BatchTable(spark, f"{self.root}/quarantine", QUARANTINE)
+        self.quarantine = BatchTable(spark, f"{self.root}/orders/quarantine", jobs.QUARANTINE)
         self.answers = BatchTable(spark, f"{self.root}/answers", jobs.DAILY_ANSWERS)
+        self.newest: dt.datetime | None = None  # send time that the orders query has passed
+        self.waiting = ThreadPoolExecutor(max_workers=1)
 
-    def start(self, log_stream: DataFrame, call_stream: DataFrame,
-              trigger: dict = CONTINUOUS) -> tuple[StreamingQuery, StreamingQuery]:
-        """Start both queries; they run until stopped."""
-        messages = records.parse_order_records(log_stream).dropDuplicates(schemas.MESSAGE_ID)
-        with jobs.query_settings(messages.sparkSession, jobs.stateful_settings(messages.sparkSession)):
-            orders = (messages.writeStream.foreachBatch(self.take_messages)
-                      .option("checkpointLocation", f"{self.root}/checkpoint/orders").trigger(**trigger).start())
+    def start(self, log_stream: DataFrame, call_stream: DataFrame, trigger: dict = CONTINUOUS,
+              skip_backlog: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+        """Start both queries; they run until stopped. With ``skip_backlog``, messages sent before
+        the very first start never count (:func:`~ordertally.streaming.jobs.after_first_start`)."""
+        if skip_backlog:
+            log_stream = jobs.after_first_start(log_stream, self.root)
+        orders = jobs.start_feed(log_stream, f"{self.root}/orders", self.take_orders, trigger)
 
         def answer(calls: DataFrame, batch_id: int) -> None:
-            orders.processAllAvailable()
+            self.wait_for(orders, calls.agg(F.max("requested_at")).first()[0])
             self.answer_calls(calls, batch_id)
 
         calls = (call_stream.writeStream.foreachBatch(answer)
                  .option("checkpointLocation", f"{self.root}/checkpoint/calls").trigger(**trigger).start())
         return orders, calls
 
-    def take_messages(self, messages: DataFrame, batch_id: int) -> None:
-        """Publish what a batch of parsed messages changes."""
-        messages.persist()
-        try:
-            self.quarantine.write(messages.where(F.col("reject_reason").isNotNull()), batch_id, False)
-            orders = records.with_region_hour_key(records.with_hour_key(records.with_day_key(
-                messages.where(F.col("reject_reason").isNull()))))
-            amounts = totals.sale_amount(), totals.order_count()
-            self.sales.write(orders.groupBy("day_key", "region_hour_key", "sent_at").agg(*amounts), batch_id, False)
-            self._add(self.daily, ["day_key"], orders.groupBy("day_key").agg(*amounts), batch_id)
-            cells = orders.groupBy(*jobs.REGION_HOUR).agg(*amounts)
-            self._add(self.cells, jobs.REGION_HOUR,
-                      cells.withColumn("hour_day", F.substring("hour_key", 1, 8)), batch_id)
-        finally:
-            messages.unpersist()
-
-    def _add(self, table: BatchTable, key: list[str], changes: DataFrame, batch_id: int) -> None:
-        """Store the totals after a batch: those before it and its own sums."""
-        table.make_room(key, batch_id, self.versions)
-        with_previous = jobs.opaque_cells(table, key, MEASURES)(changes, batch_id)
-        new = {m: F.col(m) + F.coalesce(F.col(f"prev_{m}"), F.lit(0)) for m in MEASURES}
-        table.write(with_previous.withColumns(new), batch_id, False)
+    def wait_for(self, orders: StreamingQuery, asked: dt.datetime | None) -> None:
+        """Wait until the orders query has passed the time ``asked`` or has nothing left to read.
+
+        On a busy topic the latter may never happen, on a quiet one the former.
+        """
+        idle = self.waiting.submit(orders.processAllAvailable)
+        while asked and not idle.done() and (self.newest is None or self.newest <= asked):
+            time.sleep(0.05)
+        idle.cancel()
+
+    def take_orders(self, orders: DataFrame, batch_id: int) -> None:
+        """Publish what a batch of new orders changes."""
+        keyed = records.with_region_hour_key(records.with_day_key(orders))
+        sales = keyed.groupBy("day_key", "region_hour_key", "sent_at").agg(totals.sale_amount(), totals.order_count())
+        self.sales.write(sales, batch_id)
+        self.daily.make_room(["day_key"], batch_id, self.versions)
+        jobs.daily_totals_publisher(self.daily)(orders, batch_id)
+        jobs.region_hour_publisher(self.cells, self.versions)(orders, batch_id)
+        newest = orders.agg(F.max("sent_at")).first()[0]
+        self.newest = max(filter(None, (self.newest, newest)), default=None)
 
     def answer_calls(self, calls: DataFrame, batch_id: int) -> None:
-        """Store the answers of a batch of calls."""
-        self.answers.write(lookups.totals_as_of_calls(calls, self.sales.rows()), batch_id, False)
+        """Store the answers of a batch of calls. Only the sales of the days they name are read."""
+        named = lookups.split_request_keys(calls).select(
+            F.when(F.col("fn") == lookups.SALE_AMOUNT_OF_REGION_HOUR, F.substring(F.right("request_key", F.lit(10)), 1, 8))
+            .otherwise(F.col("request_key")).alias("day")).distinct()
+        days = [row["day"] for row in named.where(F.col("day").rlike("^[0-9]{8}$")).collect()]
+        sales = self.sales.rows().where(F.col("day_key").isin(days))
+        self.answers.write(lookups.totals_as_of_calls(calls, sales), batch_id)
 
     def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The new daily and region-hour totals that a batch published."""

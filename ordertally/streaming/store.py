@@ -1,174 +1,114 @@
-"""Replay-safe totals tables: rows written per batch id, visible once committed.
+"""Tables in which a batch that is written again replaces itself.
 
-Layout under ``root``::
-
-    data/attempt=<A>/part-*.parquet   rows of one write attempt (any batch ids)
-    commits/                          one small JSON record per committed batch id
-
-A write first lands its rows in a fresh attempt folder, then appends a commit
-record ``(batch_id, attempt, sequence)`` for each batch id it covers. Readers join the
-data with the latest commit of each batch, the one with the highest sequence number, so an
-attempt that failed before its commit is never seen and no clock decides which one is newer.
-A redone batch simply commits a newer attempt; only ``trim`` deletes files.
-
-Two update rules:
-
-* **opaque**: writing a batch id again replaces that batch's rows;
-* **transactional**: a batch id that is already committed is skipped.
-
-Both only ever store absolute values, never increments, so replaying a batch
-with the same input gives the same table.
+They are plain Parquet tables, partitioned by batch id. Spark writes to a hidden folder and puts
+the new partitions in the place of the old ones when every task is done (dynamic partition
+overwrite). So readers never see a write that failed or is still going on.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.StringType()),
-    T.StructField("sequence", T.LongType()),
-])
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored Parquet table, without rows if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 class BatchTable:
-    """A table of ``(key..., batch_id, values...)`` rows written per batch."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_by: str | None = None):
-        """``partition_by`` names a column of ``schema`` that splits every
-        attempt's rows into folders, so readers filtering on it prune the rest."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.partition_by = partition_by
-        self.written: set[str] = set()  # attempts of this object, the only ones it may delete
-
-    def write_attempt(self, rows: DataFrame, attempt: str) -> None:
-        """Write rows into attempt folder ``attempt`` without committing them."""
-        # Store the declared types, whatever precision the producer computed.
-        rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        if self.partition_by:
-            # Few files per partition value; adaptive execution splits a hot one.
-            rows = rows.hint("rebalance", self.partition_by)
-        writer = rows.write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(f"{self.data_dir}/attempt={attempt}")
-        self.written.add(attempt)
-
-    @property
-    def data_dir(self) -> str:
-        return f"{self.root}/data"
-
-    @property
-    def commits_dir(self) -> str:
-        return f"{self.root}/commits"
-
-    def commit_log(self) -> DataFrame:
-        """Every commit record."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_dir)
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-
-    def commits(self) -> DataFrame:
-        """Latest commit of each batch id."""
-        return self.commit_log().groupBy("batch_id").agg(
-            F.max_by("attempt", "sequence").alias("attempt"))
-
-    def next_sequence(self) -> int:
-        """The number of the next commit. A table has one writer at a time."""
-        return (self.commit_log().agg(F.max("sequence")).first()[0] or 0) + 1
-
-    def is_committed(self, batch_id: int) -> bool:
-        return bool(self.commits().where(F.col("batch_id") == batch_id).limit(1).count())
-
-    def write(self, rows: DataFrame, batch_id: int, transactional: bool) -> bool:
-        """Store ``rows`` as batch ``batch_id``; returns False when skipped."""
-        if transactional and self.is_committed(batch_id):
+    """Rows stored per batch id.
+
+    Every write of a batch adds a row that has only the batch id (and the partition). With it, a
+    batch without rows counts as written, and takes the place of the rows it had before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: str | None = None,
+                 batches_per_folder: int = 1):
+        """``schema`` has a column ``batch_id``. ``partition_by`` names a further column to
+        partition by. Where a batch has few rows, ``batches_per_folder`` keeps neighbouring
+        batches in one partition."""
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.partition_by, self.batches_per_folder = partition_by, batches_per_folder
+        self.folders = ["batches"] + ([partition_by] if partition_by else [])
+
+    def _stored(self) -> DataFrame:
+        return read_or_empty(self.spark, self.root, T.StructType([*self.schema.fields, T.StructField("batches", T.LongType())]))
+
+    def _of_folder(self, batch_id: F.Column) -> F.Column:
+        return F.floor(batch_id / self.batches_per_folder).cast("bigint")
+
+    def _replace(self, rows: DataFrame, written: DataFrame) -> None:
+        """Store ``rows`` in the place of all that the batches in ``written`` (column
+        ``batch_id``, each once) had."""
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        stored = self._stored().join(written.select(self._of_folder(F.col("batch_id")).alias("batches")).distinct(), "batches", "left_semi")
+        marks = written.select("batch_id")
+        if self.partition_by:  # also where only the old rows of a batch lie
+            marks = marks.unionByName(stored.join(written, "batch_id", "left_semi").select("batch_id", self.partition_by).distinct(),
+                                      allowMissingColumns=True)
+        everything = typed.unionByName(marks, allowMissingColumns=True)
+        if self.batches_per_folder > 1:
+            everything = everything.unionByName(stored.join(written, "batch_id", "left_anti").drop("batches"))
+        (everything.withColumn("batches", self._of_folder(F.col("batch_id"))).hint("rebalance", *self.folders)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.folders).parquet(self.root))
+
+    def is_written(self, batch_id: int) -> bool:
+        folder = batch_id // self.batches_per_folder
+        return not self._stored().where((F.col("batches") == folder) & (F.col("batch_id") == batch_id)).isEmpty()
+
+    def write(self, rows: DataFrame, batch_id: int, transactional: bool = False) -> bool:
+        """Store ``rows`` as batch ``batch_id``. If it is there already, they replace it; with
+        ``transactional`` they are skipped, and the answer is False."""
+        if transactional and self.is_written(batch_id):
             return False
-        attempt = uuid.uuid4().hex
-        self.write_attempt(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), attempt)
-        self.commit(batch_id, attempt)
+        self._replace(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                      self.spark.range(batch_id, batch_id + 1, 1, 1).withColumnRenamed("id", "batch_id"))
         return True
 
-    def write_many(self, rows: DataFrame, transactional: bool, redone: DataFrame | None = None) -> None:
-        """Store rows of many batch ids (column ``batch_id``) in one job.
-
-        Used to backfill a table from a stored log. Transactional tables skip
-        the batch ids already committed; opaque ones replace them. ``redone`` lists
-        (column ``batch_id``) batches that this write covers even if they have no rows
-        now, so that what they held before disappears.
-        """
+    def write_many(self, rows: DataFrame, transactional: bool = False) -> None:
+        """Store rows of many batches (column ``batch_id``) at once, by the same rules."""
         if transactional:
-            rows = rows.join(self.commits().select("batch_id"), "batch_id", "left_anti")
-        attempt = uuid.uuid4().hex
-        self.write_attempt(rows, attempt)
-        # The ids are read back from the files, so the plan that made the rows runs once.
-        batches = self.spark.read.parquet(f"{self.data_dir}/attempt={attempt}").select("batch_id")
-        if redone is not None and not transactional:
-            batches = batches.union(redone.select(F.col("batch_id").cast("bigint")))
-        committed = batches.distinct().select("batch_id", F.lit(attempt).alias("attempt"),
-                                              F.lit(self.next_sequence()).cast("bigint").alias("sequence"))
-        committed.write.mode("append").json(self.commits_dir)
-
-    def commit(self, batch_id: int, attempt: str) -> None:
-        record = self.spark.createDataFrame([(batch_id, attempt, self.next_sequence())], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.commits_dir)
+            rows = rows.join(self._stored().select("batch_id").distinct(), "batch_id", "left_anti")
+        rows = rows.persist()  # read twice: for the batch ids and for the rows
+        try:
+            self._replace(rows, rows.select("batch_id").distinct())
+        finally:
+            rows.unpersist()
 
     def rows(self) -> DataFrame:
-        """All committed rows, with their ``batch_id``."""
-        fields = [f for f in self.schema.fields if f.name != self.partition_by]
-        fields += [T.StructField("attempt", T.StringType())]
-        fields += [f for f in self.schema.fields if f.name == self.partition_by]
-        partitioned = T.StructType(fields)
-        try:
-            data = self.spark.read.schema(partitioned).parquet(self.data_dir)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], self.schema)
-        committed = self.commits().select("batch_id", "attempt")
-        return data.join(committed, ["batch_id", "attempt"], "left_semi").select(
-            *[f.name for f in self.schema.fields])
+        """All stored rows, with their ``batch_id``."""
+        values = [name for name in self.schema.names if name not in ("batch_id", self.partition_by)]
+        return self._stored().dropna("all", subset=values).select(*self.schema.names)
 
     def current(self, key: list[str]) -> DataFrame:
-        """The row with the highest committed batch id of each key."""
-        values = [f.name for f in self.schema.fields if f.name not in key]
-        latest = self.rows().groupBy(*key).agg(
-            F.max_by(F.struct(*values), "batch_id").alias("_v"))
-        return latest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+        """The row with the highest batch id of each key."""
+        return self.latest(self.rows(), key)
+
+    @staticmethod
+    def latest(rows: DataFrame, key: list[str]) -> DataFrame:
+        """Of some rows of a table, the one with the highest batch id of each key."""
+        values = [name for name in rows.columns if name not in key]
+        newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        return newest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
 
     def history(self, key: list[str], versions: int) -> DataFrame:
-        """The ``versions`` latest rows of each key, ``version`` 1 = newest."""
-        w = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
-        ranked = self.rows().withColumn("version", F.row_number().over(w))
-        return ranked.where(F.col("version") <= versions)
+        """The ``versions`` latest rows of each key, ``version`` 1 being the newest."""
+        newest = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
+        return self.rows().withColumn("version", F.row_number().over(newest)).where(F.col("version") <= versions)
 
     def trim(self, key: list[str], versions: int) -> None:
-        """Keep only the ``versions`` latest rows of each key.
-
-        The kept rows are written anew and committed, and then the files they replace are
-        deleted, as far as this object wrote them. Files of earlier runs stay on disk, unread.
-        A reader that planned its read before may have to start again.
-        """
+        """Keep only the ``versions`` latest rows of each key; the partitions are written anew."""
         most = self.rows().groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-        if most <= versions:
-            return
-        replaced = set(self.written)
-        self.write_many(self.history(key, versions), transactional=False,
-                        redone=self.rows().select("batch_id").distinct())
-        for attempt in replaced:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.data_dir}/attempt={attempt}")
-            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
-            self.written.discard(attempt)
+        if most > versions:
+            self._replace(self.history(key, versions), self._stored().select("batch_id").distinct())
 
     def make_room(self, key: list[str], batch_id: int, versions: int) -> None:
         """Call before writing batch ``batch_id``, so that no key ever holds more than
@@ -182,26 +122,36 @@ class BatchTable:
             self.trim(key, versions - step)
 
 
-class Snapshot:
-    """A table replaced as a whole: readers see the last complete snapshot.
+def replace_table(rows: DataFrame, root: str) -> DataFrame:
+    """Store a table as a whole in the place of the one before, and return it."""
+    schema = rows.schema
+    (rows.withColumn("part", F.lit(0)).hint("rebalance", "part").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(root))
+    return rows.sparkSession.read.schema(schema).parquet(root).select(*schema.names)
+
+
+class SeenIds:
+    """The ids that earlier batches of a stream have had, stored by day.
 
-    Each write goes to a new folder, and a commit record then names it.
+    Copies of a message carry the same time, so a batch needs only the ids of its own days.
+    However late a copy comes, it is recognised, and no state grows with the stream.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.log = BatchTable(spark, f"{self.root}/log", T.StructType([]))
+    def __init__(self, spark: SparkSession, root: str, ids: list[str], time: str):
+        """Rows that agree in the columns ``ids`` are copies; ``time`` is the timestamp that gives the day."""
+        self.spark, self.root, self.ids, self.time = spark, root, ids, time
 
-    def replace(self, rows: DataFrame) -> None:
-        version = uuid.uuid4().hex
-        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        typed.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{version}")
-        self.log.commit(0, version)
-
-    def read(self) -> DataFrame:
-        latest = self.log.commits().collect()
-        if not latest:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/{latest[0]['attempt']}")
+    def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a batch that are no copies, each once; their ids are stored.
+
+        A batch that runs again gets the same rows again.
+        """
+        day = F.to_date(self.time).alias("day")
+        new = batch.dropDuplicates(self.ids)
+        first, last = batch.agg(F.min(day), F.max(day)).first()
+        stored = lambda rows: rows.select(*self.ids, F.lit(batch_id).cast("bigint").alias("batch_id"), day)
+        earlier = (read_or_empty(self.spark, self.root, stored(new).schema)
+                   .where(F.col("day").between(first, last) & (F.col("batch_id") < batch_id)))
+        new = new.join(earlier.select(*self.ids), self.ids, "left_anti").persist()
+        stored(new).write.mode("append").partitionBy("day").parquet(self.root)
+        return new

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.streaming import delivery
+from ordertally.streaming.runs import AVAILABLE_NOW
 
 HOUR_MS = 3_600_000
 LOG = ("txid bigint, topic string, topic_partition int, msg_offset bigint, msg_key string, "
@@ -24,6 +24,8 @@ def order_log(spark: SparkSession, messages: list[tuple]) -> DataFrame:
 
 
 def deliver_each(log: DataFrame, topic_dir: str, job) -> None:
-    """Give the job one delivery (txid) after the other."""
-    last = log.agg(F.max("txid")).first()[0]
-    delivery.deliver_in_order(log, topic_dir, [(t, t) for t in range(1, last + 1)], [job])
+    """Give the job (a function of a trigger) one delivery (txid) after the other; it is stopped
+    in between."""
+    for txid in range(1, log.agg(F.max("txid")).first()[0] + 1):
+        log.where(F.col("txid") == txid).write.mode("append").parquet(topic_dir)
+        job(AVAILABLE_NOW).awaitTermination()

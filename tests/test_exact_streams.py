@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ordertally import schemas
-from ordertally.plans import insight_reports, order_reports, stream_jobs
+from ordertally.plans import insight_reports, stream_jobs
 from ordertally.session import work_dir
 from ordertally.sources import topic
 from ordertally.streaming import jobs
-from ordertally.streaming.delivery import CONTINUOUS
+from ordertally.streaming.runs import AVAILABLE_NOW
 from ordertally.streaming.store import BatchTable
 from tests.made_up import HOUR_MS, deliver_each, line, order_log
 
@@ -23,9 +24,8 @@ def test_late_and_repeated_messages_count_exactly_once(spark):
     messages += [(5, 0, sent[0], line(sent[0])), (5, 3, sent[3], line(sent[3]))]
     run = work_dir(spark, "test_exact_daily")
     table = BatchTable(spark, f"{run}/totals", jobs.DAILY_TOTALS)
-    deliver_each(order_log(spark, messages), f"{run}/topic", lambda: jobs.start_totals(
-        jobs.daily_totals(topic.order_stream(spark, f"{run}/topic")), jobs.publisher(table, False),
-        f"{run}/checkpoint", CONTINUOUS))
+    deliver_each(order_log(spark, messages), f"{run}/topic", lambda trigger: jobs.start_feed(
+        topic.order_stream(spark, f"{run}/topic"), run, jobs.daily_totals_publisher(table), trigger))
     rows = table.current(["day_key"]).collect()
     assert [(r["day_key"], r["order_count"], r["sale_amount"]) for r in rows] == [("19700101", 4, Decimal("10.00"))]
 
@@ -38,37 +38,51 @@ def test_late_and_repeated_trades_count_exactly_once(spark):
     trades = trades.withColumn("traded_at", F.timestamp_seconds("s")).drop("s")
     run = work_dir(spark, "test_exact_sellers")
     table = BatchTable(spark, f"{run}/totals", jobs.SELLER_TOTALS)
-    deliver_each(trades, f"{run}/topic", lambda: jobs.start_totals(
-        jobs.seller_totals(spark.readStream.schema(schemas.SELLER_TRADES).parquet(f"{run}/topic")),
-        jobs.publisher(table, True), f"{run}/checkpoint", CONTINUOUS))
-    assert [r["total_price"] for r in table.current(["seller_id"]).collect()] == [Decimal("4.50")]
+    deliver_each(trades, f"{run}/topic", lambda trigger: jobs.start_seller_totals(
+        spark.readStream.schema(schemas.SELLER_TRADES).parquet(f"{run}/topic"), table, run, trigger))
+    assert [tuple(r) for r in jobs.current_seller_totals(table).collect()] == [(7, Decimal("4.50"), 3)]
 
 
 def test_quarantine_holds_a_repeated_message_once(spark):
     messages = [(1, 0, 0, "broken"), (2, 0, 0, "broken"), (2, 1, 0, line(5))]
     run = work_dir(spark, "test_quarantine_once")
-    deliver_each(order_log(spark, messages), f"{run}/topic", lambda: jobs.start_quarantine(
-        topic.order_stream(spark, f"{run}/topic"), f"{run}/out", f"{run}/checkpoint", CONTINUOUS))
-    assert [(r["msg_offset"], r["value"]) for r in spark.read.parquet(f"{run}/out").collect()] == [(0, "broken")]
-
-
-def test_a_redone_batch_without_rows_loses_its_old_ones(spark):
-    schema = spark.createDataFrame([], "key string, batch_id bigint").schema
-    table = BatchTable(spark, work_dir(spark, "test_emptied"), schema)
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
-    table.write_many(rows, transactional=False)
-    table.write_many(rows.where("batch_id = 1"), transactional=False, redone=rows.select("batch_id"))
-    assert [tuple(r) for r in table.rows().collect()] == [("a", 1)]
-
-
-def test_the_later_commit_wins_whatever_the_clock(spark, monkeypatch):
-    import time
-    schema = spark.createDataFrame([], "key string, batch_id bigint").schema
-    table = BatchTable(spark, work_dir(spark, "test_clock"), schema)
-    table.write(spark.createDataFrame([("old",)], "key string"), 3, transactional=False)
-    monkeypatch.setattr(time, "time_ns", lambda: 0)
-    table.write(spark.createDataFrame([("new",)], "key string"), 3, transactional=False)
-    assert [r["key"] for r in table.rows().collect()] == ["new"]
+    deliver_each(order_log(spark, messages), f"{run}/topic", lambda trigger: jobs.start_feed(
+        topic.order_stream(spark, f"{run}/topic"), run, lambda orders, batch_id: None, trigger))
+    rows = BatchTable(spark, f"{run}/quarantine", jobs.QUARANTINE).rows()
+    assert [(r["msg_offset"], r["value"]) for r in rows.collect()] == [(0, "broken")]
+
+
+def test_changes_of_a_batch_are_there_before_the_next_one_is_taken(spark):
+    """A transaction that comes after a later one corrects its totals."""
+    messages = [(1, 0, 0, line(1)), (2, 1, 0, line(2)), (3, 2, 0, line(3))]
+    log = order_log(spark, messages).withColumn("txid", F.expr("array(10, 30, 20)[txid - 1]").cast("bigint"))
+    run = work_dir(spark, "test_changes")
+    table = BatchTable(spark, f"{run}/changes", jobs.changes_schema(["day_key"]))
+    seen = []
+    publish = jobs.changelog_publisher(table, ["day_key"])
+
+    def publish_and_look(orders, batch_id):
+        seen.append({r["txid"]: r["order_count"] for r in table.current(["day_key", "txid"]).collect()})
+        publish(orders, batch_id)
+
+    for offset in range(3):
+        log.where(F.col("msg_offset") == offset).write.mode("append").parquet(f"{run}/topic")
+        jobs.start_feed(topic.order_stream(spark, f"{run}/topic"), run, publish_and_look, AVAILABLE_NOW).awaitTermination()
+    seen.append({r["txid"]: r["order_count"] for r in table.current(["day_key", "txid"]).collect()})
+    assert seen == [{}, {10: 1}, {10: 1, 30: 2}, {10: 1, 20: 2, 30: 3}]
+
+
+def test_only_the_first_start_skips_the_backlog(spark):
+    """The first start is at 1 h. A copy of the backlog comes again later, and an order that was
+    sent while the job was stopped."""
+    messages = [(1, 0, 0, line(1)), (1, 1, HOUR_MS, line(2)), (2, 0, 0, line(1)), (2, 2, 2 * HOUR_MS, line(3))]
+    run = work_dir(spark, "test_first_start")
+    table = BatchTable(spark, f"{run}/totals", jobs.DAILY_TOTALS)
+    starts = iter([dt.datetime(1970, 1, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(1980, 1, 1, tzinfo=dt.timezone.utc)])
+    deliver_each(order_log(spark, messages), f"{run}/topic", lambda trigger: jobs.start_feed(
+        jobs.after_first_start(topic.order_stream(spark, f"{run}/topic"), run, next(starts)), run,
+        jobs.daily_totals_publisher(table), trigger))
+    assert [r["order_count"] for r in table.current(["day_key"]).collect()] == [2]
 
 
 def test_stream_scan_reads_all_lines_from_the_earliest(spark, small_dir):
@@ -98,7 +112,7 @@ def test_changelog_publishes_the_days_each_batch_touched(spark):
     day = 24 * HOUR_MS
     folder = small_folder(spark, "test_changelog", [
         (1, 0, 0, line(1)), (1, 1, 0, line(day)), (2, 2, 0, line(2)), (2, 2, 0, line(2))])
-    got = sorted(tuple(r) for r in order_reports.totals_changelog(spark, folder).collect())
+    got = sorted(tuple(r) for r in stream_jobs.totals_changelog(spark, folder).collect())
     assert got == [("19700101", 1, Decimal("2.50"), 1), ("19700101", 2, Decimal("5.00"), 2),
                    ("19700102", 1, Decimal("2.50"), 1)]
 

@@ -80,14 +80,36 @@ def test_service_restarts_keeps_few_versions_and_answers_as_of_the_call(spark):
     assert [table.count() for table in service.changes(4)] == [1, 1]
 
 
-def test_trimming_deletes_the_files_it_replaces(spark):
+def test_calls_are_answered_while_orders_keep_coming(spark):
+    """The orders query never runs dry: each of its batches takes a file, and more wait."""
+    folder, root = work_dir(spark, "test_busy"), work_dir(spark, "test_busy_root")
+    path = f"{folder}/order_log.parquet"
+    for i in range(40):
+        order_log(spark, [(i, i, i * HOUR_MS, line(i))]).coalesce(1).write.mode("append").parquet(path)
+    calls = spark.createDataFrame([(1, "numOrderOfDay", "19700101")], "request_id bigint, fn string, args string")
+    (calls.withColumn("requested_at", F.timestamp_millis(F.lit(HOUR_MS + 1)))
+     .write.parquet(f"{folder}/lookup_requests.parquet"))
+    service = OrderService(spark, root)
+    orders, answers = service.start(topic.table_stream(spark, folder, "order_log", files_per_batch=1),
+                                    topic.table_stream(spark, folder, "lookup_requests"))
+    try:
+        answers.processAllAvailable()
+        published = orders.lastProgress.batchId
+    finally:
+        for query in (answers, orders):
+            query.stop()
+    assert published < 30
+    assert [r["order_count"] for r in service.answers.rows().collect()] == [2]
+
+
+def test_trimming_removes_rows_from_storage(spark):
     schema = spark.createDataFrame([], "key string, batch_id bigint, n bigint").schema
     table = jobs.BatchTable(spark, work_dir(spark, "test_trim"), schema)
     for batch in range(4):
-        table.write(spark.createDataFrame([("a", batch)], "key string, n bigint"), batch, False)
+        table.write(spark.createDataFrame([("a", batch)], "key string, n bigint"), batch)
     table.trim(["key"], 2)
     assert sorted(r["n"] for r in table.rows().collect()) == [2, 3]
-    assert spark.read.parquet(table.data_dir).count() == 2
+    assert spark.read.parquet(table.root).dropna(subset="n").count() == 2
 
 
 def test_the_command_runs_the_service_for_a_while(spark, small_dir):

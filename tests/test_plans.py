@@ -9,7 +9,7 @@ from ordertally.plans import insight_reports, lookup_reports, order_reports, sel
 
 JOBS = [
     order_reports.parse_order_records, order_reports.daily_sales_and_orders,
-    order_reports.region_hour_sales_amount, order_reports.totals_changelog,
+    order_reports.region_hour_sales_amount,
     order_reports.product_sales_sliding, order_reports.top_products_by_day,
     order_reports.region_daily_rollup, order_reports.late_order_counts,
     order_reports.reject_reason_counts, order_reports.partition_load_counts,

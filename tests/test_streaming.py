@@ -5,13 +5,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+from pyspark.errors.exceptions.captured import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertally.plans import (lookup_reports_sql, order_reports_sql, seller_reports_sql,
                               stream_jobs)
 from ordertally.session import work_dir
-from ordertally.streaming.store import BatchTable
+from ordertally.streaming.store import BatchTable, replace_table
 from tests.oracle import assert_same
 
 
@@ -59,27 +61,43 @@ def cells(spark, rows):
 
 def test_opaque_table_replaces_a_redone_batch(spark):
     table = BatchTable(spark, work_dir(spark, "test_opaque"), CELL)
-    table.write(cells(spark, [("a", 1), ("b", 2)]), 0, transactional=False)
-    table.write(cells(spark, [("a", 5)]), 1, transactional=False)
-    table.write(cells(spark, [("b", 5)]), 1, transactional=False)
+    table.write(cells(spark, [("a", 1), ("b", 2)]), 0)
+    table.write(cells(spark, [("a", 5)]), 1)
+    table.write(cells(spark, [("b", 5)]), 1)
     current = {r["key"]: (r["batch_id"], r["value"]) for r in table.current(["key"]).collect()}
     assert current == {"a": (0, Decimal(1)), "b": (1, Decimal(5))}
     assert table.rows().count() == 3
+    table.write(cells(spark, []), 1)  # now without rows
+    assert sorted(r["key"] for r in table.rows().collect()) == ["a", "b"] and table.is_written(1)
 
 
-def test_transactional_table_skips_a_committed_batch(spark):
-    table = BatchTable(spark, work_dir(spark, "test_transactional"), CELL)
+@pytest.mark.parametrize("batches_per_folder", [1, 10])
+def test_transactional_table_skips_a_committed_batch(spark, batches_per_folder):
+    table = BatchTable(spark, work_dir(spark, "test_transactional"), CELL, batches_per_folder=batches_per_folder)
     assert table.write(cells(spark, [("a", 1)]), 0, transactional=True)
+    assert table.write(cells(spark, []), 1, transactional=True)
     assert not table.write(cells(spark, [("a", 9)]), 0, transactional=True)
+    assert not table.write(cells(spark, [("a", 9)]), 1, transactional=True)
     assert [r["value"] for r in table.rows().collect()] == [Decimal(1)]
 
 
-def test_uncommitted_attempt_is_invisible(spark):
-    table = BatchTable(spark, work_dir(spark, "test_uncommitted"), CELL)
-    table.write(cells(spark, [("a", 1)]), 0, transactional=False)
-    (cells(spark, [("a", 7)]).withColumn("batch_id", F.lit(1).cast("bigint"))
-     .select("key", "batch_id", "value").write.parquet(f"{table.data_dir}/attempt=crashed"))
-    assert [r["value"] for r in table.current(["key"]).collect()] == [Decimal(1)]
+def test_a_failed_write_changes_nothing(spark):
+    table = BatchTable(spark, work_dir(spark, "test_failed_write"), CELL)
+    table.write(cells(spark, [("a", 1)]), 0)
+    failing = cells(spark, [("a", 7), ("b", 8)]).withColumn("value", F.when(
+        F.col("key") == "b", F.raise_error(F.lit("the disk is full")).cast("decimal(28,2)")).otherwise(F.col("value")))
+    for batch in (0, 1):
+        with pytest.raises(SparkRuntimeException):
+            table.write(failing, batch)
+    assert [tuple(r) for r in table.rows().collect()] == [("a", 0, Decimal(1))]
+    assert not table.is_written(1)
+
+
+def test_a_redone_batch_leaves_no_partition_behind(spark):
+    table = BatchTable(spark, work_dir(spark, "test_partitions"), CELL, partition_by="key")
+    table.write(cells(spark, [("a", 1), ("b", 2)]), 0)
+    table.write(cells(spark, [("b", 3)]), 0)
+    assert [tuple(r) for r in table.rows().collect()] == [("b", 0, Decimal(3))]
 
 
 def test_live_append_windows_close_once_and_drop_late_orders(spark):
@@ -88,7 +106,8 @@ def test_live_append_windows_close_once_and_drop_late_orders(spark):
     count 1, and the 66 s order arrives after its windows closed. The lines are
     made up for the test."""
     from ordertally.sources import topic
-    from ordertally.streaming import delivery, jobs
+    from ordertally.streaming import jobs
+    from ordertally.streaming.runs import CONTINUOUS
 
     def line(seconds):
         return f'"{seconds * 1000}" "c" "p" "1.00" "CN" "JS" "SZ"'
@@ -105,9 +124,14 @@ def test_live_append_windows_close_once_and_drop_late_orders(spark):
         counts = jobs.sliding_counts_append(topic.order_stream(spark, topic_dir))
         return (counts.writeStream.outputMode("append").format("parquet").option("path", out)
                 .option("checkpointLocation", f"{run}/checkpoint")
-                .trigger(**delivery.CONTINUOUS).start())
-
-    delivery.deliver_in_order(log, topic_dir, [(t, t) for t in range(1, 5)], [job])
+                .trigger(**CONTINUOUS).start())
+
+    query = None
+    for txid in range(1, 5):
+        log.where(F.col("txid") == txid).write.mode("append").parquet(topic_dir)
+        query = query or job()
+        query.processAllAvailable()
+    query.stop()
     got = sorted((int(r["window_start"].timestamp()), r["units"])
                  for r in spark.read.parquet(out).collect())
     assert got == [(20, 1), (40, 1), (60, 1)]
@@ -117,7 +141,8 @@ def test_live_expiring_region_hours_drop_late_orders(spark):
     """Orders at hours 5, 9 and then 5 again, one delivery each, with a one-hour
     watermark: the second hour-5 order is late and dropped. Made-up lines."""
     from ordertally.sources import topic
-    from ordertally.streaming import delivery, jobs
+    from ordertally.streaming import jobs
+    from ordertally.streaming.runs import CONTINUOUS
 
     def line(ms):
         return f'"{ms}" "c" "p" "2.50" "CN" "JS" "SZ"'
@@ -135,31 +160,32 @@ def test_live_expiring_region_hours_drop_late_orders(spark):
         hours = jobs.region_hour_totals_expiring(topic.order_stream(spark, topic_dir))
         return (hours.writeStream.outputMode("append").format("parquet").option("path", out)
                 .option("checkpointLocation", f"{run}/checkpoint")
-                .trigger(**delivery.CONTINUOUS).start())
-
-    delivery.deliver_in_order(log, topic_dir, [(t, t) for t in range(1, 5)], [job])
+                .trigger(**CONTINUOUS).start())
+
+    query = None
+    for txid in range(1, 5):
+        log.where(F.col("txid") == txid).write.mode("append").parquet(topic_dir)
+        query = query or job()
+        query.processAllAvailable()
+    query.stop()
     got = sorted((int(r["hour_start"].timestamp()) // 3600, r["order_count"])
                  for r in spark.read.parquet(out).collect())
     assert got == [(5, 1), (9, 1)]
 
 
-def test_snapshot_readers_see_the_last_complete_version(spark):
-    from ordertally.streaming.store import Snapshot
-    schema = T.StructType([T.StructField("key", T.StringType()),
-                           T.StructField("value", T.DecimalType(28, 2))])
-    snapshot = Snapshot(spark, work_dir(spark, "test_snapshot"), schema)
-    assert snapshot.read().count() == 0
-    snapshot.replace(cells(spark, [("a", 1), ("b", 2)]))
-    snapshot.replace(cells(spark, [("a", 3)]))
-    assert [(r["key"], r["value"]) for r in snapshot.read().collect()] == [("a", Decimal(3))]
+def test_a_replaced_table_has_only_the_new_rows(spark):
+    root = work_dir(spark, "test_replaced")
+    replace_table(cells(spark, [("a", 1), ("b", 2)]), root)
+    assert [(r["key"], r["value"]) for r in replace_table(cells(spark, [("a", 3)]), root).collect()] == [("a", Decimal(3))]
 
 
 def test_region_hour_cells_survive_a_failed_publish_and_chain(spark, small_dir):
     from pyspark.sql import Window
 
     from ordertally.streaming import jobs as stream
-    cells = stream_jobs.region_hour_cells(spark, small_dir, "test_region_hour_cells", deliveries=4,
-                                          fail_batches=(1,), stop_after=(1,))
+    folder = work_dir(spark, "test_cells_log")
+    spark.read.parquet(f"{small_dir}/order_log.parquet").repartition(3, "txid").write.parquet(f"{folder}/order_log.parquet")
+    cells = stream_jobs.region_hour_cells(spark, folder, "test_region_hour_cells", fail_batches=(1,), files_per_batch=1)
     current = cells.current(stream.REGION_HOUR).select(
         *stream.REGION_HOUR,
         F.concat_ws("_", "city", "province", "country", "hour_key").alias("region_hour_key"),
@@ -181,15 +207,13 @@ def test_region_hour_versions_chain_and_number(spark, small_dir):
     assert numbered.where(F.col("_n") != F.col("version")).count() == 0
 
 
-def test_backfill_rules_for_many_batches(spark):
-    rows = spark.createDataFrame([("a", 1, Decimal(1)), ("a", 2, Decimal(3)), ("b", 2, Decimal(5))],
+@pytest.mark.parametrize("batches_per_folder", [1, 2])
+def test_backfill_rules_for_many_batches(spark, batches_per_folder):
+    rows = spark.createDataFrame([("a", 1, Decimal(1)), ("a", 2, Decimal(3)), ("b", 2, Decimal(5)), ("b", 3, Decimal(7))],
                                  "key string, batch_id bigint, value decimal(28,2)")
-    again = rows.withColumn("value", F.col("value") * 10)
-    transactional = BatchTable(spark, work_dir(spark, "test_backfill_tx"), CELL)
-    transactional.write_many(rows, transactional=True)
-    transactional.write_many(again, transactional=True)
-    assert sorted(r["value"] for r in transactional.rows().collect()) == [1, 3, 5]
-    opaque = BatchTable(spark, work_dir(spark, "test_backfill_opaque"), CELL)
-    opaque.write_many(rows, transactional=False)
-    opaque.write_many(again, transactional=False)
-    assert sorted(r["value"] for r in opaque.rows().collect()) == [10, 30, 50]
+    again = rows.withColumn("value", F.col("value") * 10).where("batch_id < 3")
+    for transactional, expected in ((True, [1, 3, 5, 7]), (False, [7, 10, 30, 50])):
+        table = BatchTable(spark, work_dir(spark, "test_backfill"), CELL, batches_per_folder=batches_per_folder)
+        table.write_many(rows, transactional)
+        table.write_many(again, transactional)
+        assert sorted(r["value"] for r in table.rows().collect()) == expected
