@@ -86,10 +86,15 @@ def validate_orders(priced: DataFrame) -> DataFrame:
     return with_parts.withColumn("reject_reason", reason).drop("_parts", "_known")
 
 
+def order_line() -> F.Column:
+    """The wire line of a validated order."""
+    return lines.encode_line(F.col("placed_ms"), F.col("consumer"), F.col("product_name"),
+                             F.col("price"), F.col("country"), F.col("province"), F.col("city"))
+
+
 def order_messages(valid: DataFrame, topic: str, partitions: int = 12) -> DataFrame:
     """Wire messages of validated orders: key = placement time in ms."""
-    value = lines.encode_line(F.col("placed_ms"), F.col("consumer"), F.col("product_name"),
-                              F.col("price"), F.col("country"), F.col("province"), F.col("city"))
+    value = order_line()
     msg_key = F.col("placed_ms").cast("string")
     return valid.select(F.lit(topic).alias("topic"), msg_key.alias("msg_key"), value.alias("value"),
                         keys.route_by_key_suffix(msg_key, partitions).alias("topic_partition"))

@@ -4,8 +4,9 @@ Outputs, under one table folder:
 
 * ``orders/day_key=<yyyyMMdd>/``: one row per accepted message, typed, with
   its UTC time keys; queries on a day range prune to its partitions;
-* ``quarantine/``: message id, raw value and reject reason of each rejected
-  message.
+* ``quarantine/sent_day=<yyyyMMdd>/``: message id, raw value and reject reason of each
+  rejected message;
+* ``erased/``: names of buyers that were erased on request and stay so.
 
 A rerun on a grown log adds only messages whose id is not yet in the table
 (an anti-join on the message id), so reruns never duplicate an order.
@@ -14,12 +15,15 @@ A rerun on a grown log adds only messages whose id is not yet in the table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertally import schemas
+from ordertally.functions import keys
 from ordertally.operators import records
 from ordertally.session import work_dir
 from ordertally.sources import tables
+from ordertally.sources.tables import read_or_empty
 
 ORDER_TABLE = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -49,18 +53,15 @@ QUARANTINE = T.StructType([
     T.StructField("reject_reason", T.StringType()),
 ])
 
+ERASED = T.StructType([T.StructField("name", T.StringType())])
+
 COLUMNS = ["topic", "topic_partition", "msg_offset", "sent_at", "ts_ms", "event_time", "day_key",
            "hour_key", "minute_key", "consumer", "product_name", "price", "country", "province", "city"]
 
 
 def read_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     """The loaded orders table (empty when nothing is loaded yet)."""
-    try:
-        return spark.read.schema(ORDER_TABLE).parquet(f"{table_dir}/orders").select(*COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], ORDER_TABLE).select(*COLUMNS)
+    return read_or_empty(spark, f"{table_dir}/orders", ORDER_TABLE).select(*COLUMNS)
 
 
 def typed_orders(spark: SparkSession, table_dir: str, *columns: str,
@@ -81,30 +82,82 @@ def typed_orders(spark: SparkSession, table_dir: str, *columns: str,
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(QUARANTINE).parquet(f"{table_dir}/quarantine")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], QUARANTINE)
+    return read_or_empty(spark, f"{table_dir}/quarantine", QUARANTINE).select(*QUARANTINE.names)
+
+
+def _sent_day() -> F.Column:
+    return keys.utc_day(F.col("sent_at")).alias("sent_day")
+
+
+def _write_days(rows: DataFrame, path: str, day: str, mode: str) -> None:
+    """Write rows partitioned by day: ``append`` adds them, ``overwrite`` replaces their days.
+
+    The rebalance hint clusters rows by day before the write, so each day gets a few files instead
+    of one per task, and adaptive execution splits a day too large for one task (the sale day) and
+    merges small ones.
+    """
+    (rows.hint("rebalance", day).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day).parquet(path))
 
 
 def load(spark: SparkSession, log: DataFrame, table_dir: str) -> None:
-    """Upsert the accepted orders and rejected lines of ``log`` by message id."""
+    """Upsert the accepted orders and rejected lines of ``log`` by message id. The names of erased
+    buyers are left out."""
     ids = records.MESSAGE_ID
     accepted = records.accepted_orders(log, dedupe=False).select(
         *ids, "sent_at", *records.ORDER_FIELDS).distinct()
     new_orders = records.with_time_keys(accepted).join(
         read_orders(spark, table_dir).select(*ids), ids, "left_anti")
-    # The rebalance hint clusters rows by day before the write, so each day
-    # gets a few files instead of one per task, and adaptive execution splits
-    # a day too large for one task (the sale day) and merges small ones.
-    (new_orders.select(*[f.name for f in ORDER_TABLE.fields]).hint("rebalance", "day_key")
-     .write.mode("append").partitionBy("day_key").parquet(f"{table_dir}/orders"))
+    names = erased_names(spark, table_dir)
+    _write_days(_without_buyers(new_orders, names).select(*ORDER_TABLE.names), f"{table_dir}/orders", "day_key", "append")
     rejected = records.dedupe_messages(records.rejected_lines(log)).join(
         read_quarantine(spark, table_dir).select(*ids), ids, "left_anti")
-    rejected.select(*[f.name for f in QUARANTINE.fields]).write.mode("append").parquet(
-        f"{table_dir}/quarantine")
+    _write_days(_without_lines(rejected, names).select(*QUARANTINE.names, _sent_day()), f"{table_dir}/quarantine", "sent_day", "append")
+
+
+def erased_names(spark: SparkSession, table_dir: str) -> list[str]:
+    """The names erased so far; the list has to fit into memory."""
+    return [row["name"] for row in read_or_empty(spark, f"{table_dir}/erased", ERASED).distinct().collect()]
+
+
+def _without_buyers(orders: DataFrame, names: list[str]) -> DataFrame:
+    return orders.withColumn("consumer", F.when(~F.col("consumer").isin(names), F.col("consumer")))
+
+
+def _without_lines(rejected: DataFrame, names: list[str]) -> DataFrame:
+    named = F.exists(F.lit(names).cast("array<string>"), lambda name: F.contains(F.col("value"), name))
+    return rejected.withColumn("value", F.when(~named, F.col("value")))
+
+
+def erase(spark: SparkSession, names: list[str], table_dir: str) -> None:
+    """Remove buyers' names from the stored orders, and the rejected lines that contain one.
+
+    Names must match exactly. Orders stay, without their buyer, so no sales figure changes. Only
+    the days that hold a name are written anew; each of them is switched at once, when all are
+    ready, and its old files are gone. The names are noted first, so that later loads leave them
+    out, and an interrupted run can be repeated.
+    """
+    new = sorted(set(names) - set(erased_names(spark, table_dir)))
+    if new:
+        spark.createDataFrame([(name,) for name in new], ERASED).coalesce(1).write.mode("append").parquet(f"{table_dir}/erased")
+    orders = read_orders(spark, table_dir)
+    days = orders.where(F.col("consumer").isin(names)).select("day_key").distinct()
+    _write_days(_without_buyers(orders.join(days, "day_key", "left_semi"), names).select(*ORDER_TABLE.names),
+                f"{table_dir}/orders", "day_key", "overwrite")
+    rejected = read_quarantine(spark, table_dir).withColumn("sent_day", _sent_day())
+    cleared = _without_lines(rejected, names)
+    days = cleared.join(rejected.where("value IS NOT NULL").select(*records.MESSAGE_ID), records.MESSAGE_ID).where(
+        "value IS NULL").select("sent_day").distinct()
+    _write_days(cleared.join(days, "sent_day", "left_semi").select(*QUARANTINE.names, "sent_day"),
+                f"{table_dir}/quarantine", "sent_day", "overwrite")
+
+
+def erase_buyers(spark: SparkSession, folder: str, names: tuple[str, ...] = ("Qimo",)) -> DataFrame:
+    """Load the log, erase the buyers ``names`` from the stored orders and return these."""
+    table_dir = work_dir(spark, "erase_buyers")
+    load(spark, tables.order_log(spark, folder), table_dir)
+    erase(spark, list(names), table_dir)
+    return read_orders(spark, table_dir).select(*records.MESSAGE_ID, *records.ORDER_FIELDS)
 
 
 def load_order_table(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,8 @@ from ordertally.operators import records, totals
 from ordertally.plans.order_reports import AMOUNTS, orders
 from ordertally.session import work_dir
 from ordertally.sources import tables
-from ordertally.streaming.store import read_or_empty, replace_table
+from ordertally.sources.tables import read_or_empty
+from ordertally.streaming.store import replace_table
 
 # A whole line of six filled fields; the first two touch.
 GLUED_LINE = r'^"[^" ]+""[^" ]+"( "[^" ]+"){4}\z'

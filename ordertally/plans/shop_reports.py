@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.operators import publish, records
+from ordertally.operators import asof, publish, records
 from ordertally.plans.order_reports import orders
 from ordertally.session import work_dir
 from ordertally.sources import tables, topic
@@ -41,6 +41,12 @@ def order_messages(spark: SparkSession, folder: str, topic_name: str = "orders")
     return publish.order_messages(valid, topic_name)
 
 
+def placed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The publishable orders with the time they were placed and the line that the topic gets."""
+    valid = validated_orders(spark, folder).where(F.col("reject_reason").isNull())
+    return valid.select("order_id", F.timestamp_millis("placed_ms").alias("placed_at"), publish.order_line().alias("value"))
+
+
 def produce_order_messages(spark: SparkSession, folder: str, topic_name: str = "orders",
                            out_dir: str | None = None) -> DataFrame:
     """Publish placed orders as keyed messages to a folder topic.
@@ -86,3 +92,16 @@ def catalog_price_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose product name is not in the catalog or whose price matches no catalog
     price of that name."""
     return publish.catalog_price_mismatches(orders(spark, folder, "product_name", "price"), tables.products(spark, folder))
+
+
+def last_paid_price_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct placed order with the price last paid for a product of its name when it was
+    placed, and the time of that payment. Refunds do not count; at equal times the lowest price does."""
+    placed = tables.shop_orders(spark, folder).select("order_id", "placed_ms", "product_id").distinct()
+    named = publish.price_orders(placed, tables.products(spark, folder)).select(
+        "order_id", F.col("placed_ms").alias("ts_ms"), "product_name")
+    accepted = records.accepted_orders(tables.order_log(spark, folder), dedupe=False).where("price >= 0")
+    paid = accepted.groupBy("product_name", "ts_ms").agg((-F.min("price")).alias("negative"))
+    return asof.attach_latest(named, paid, ["product_name"], "ts_ms", same_time=True).select(
+        "order_id", F.col("ts_ms").alias("placed_ms"), "product_name",
+        (-F.col("latest.negative")).cast("decimal(18,2)").alias("price"), F.col("latest.ts_ms").alias("priced_ms"))

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally import schemas
+from ordertally.functions import keys
 from ordertally.operators import late_data
 from ordertally.plans.order_reports import orders
 from ordertally.session import work_dir
-from ordertally.sources import topic
-from ordertally.streaming import jobs
+from ordertally.sources import tables, topic
+from ordertally.sources.tables import read_or_empty
+from ordertally.streaming import alerts, jobs
 from ordertally.streaming.runs import run_to_end, run_with_stops
 from ordertally.streaming.service import OrderService
-from ordertally.streaming.store import BatchTable, read_or_empty
+from ordertally.streaming.store import BatchTable
 
 
 def scan_lines(log_stream: DataFrame, run: str, skip: bool = False) -> DataFrame:
@@ -236,3 +238,18 @@ def run_order_service(spark: SparkSession, folder: str) -> DataFrame:
         for query in reversed(queries):
             query.stop()
     return service.answers.rows().drop("batch_id")
+
+
+def alert_unusual_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a country sold far more or far less than usual, reported by a stream over the
+    order topic ten minutes after each hour ends."""
+    run = work_dir(spark, "alert_unusual_hours")
+    first_sent = tables.read_table(spark, folder, "order_log").agg(F.min("sent_at")).first()[0]
+    watched = alerts.unusual_hours(topic.table_stream(spark, folder, "order_log"), first_sent or dt.datetime.now())
+    # Batches without new rows are wanted here: in them the last timers go off.
+    settings = jobs.stateful_settings(spark) | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+    with jobs.query_settings(spark, settings):
+        run_to_end(lambda trigger: (watched.writeStream.format("parquet").option("path", f"{run}/alerts")
+                                    .option("checkpointLocation", f"{run}/checkpoint").trigger(**trigger).start()))
+    found = read_or_empty(spark, f"{run}/alerts", watched.schema)
+    return found.select("country", keys.hour_key(F.col("hour_ms")).alias("hour_key"), "orders", "usual_orders", "alert")

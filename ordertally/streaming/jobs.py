@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertally import schemas
 from ordertally.session import cores
 from ordertally.operators import lookups, records, totals, windows
-from ordertally.streaming.store import BatchTable, SeenIds, read_or_empty
+from ordertally.sources.tables import read_or_empty
+from ordertally.streaming.store import BatchTable, SeenIds
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
