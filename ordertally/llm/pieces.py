@@ -33,7 +33,12 @@ from sentencepiece import sentencepiece_model_pb2
 from ordertally.llm.frames import add_text_columns
 
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 500_000  # words whose pieces a Python worker remembers
+# Words whose pieces a Python worker remembers, measured in letters. A word takes memory beside
+# its letters, for which it counts WORD_COST more; 10 million take about 150 MB.
+CACHED_LETTERS = 10_000_000
+WORD_COST = 16
+# Longer words, such as passages in scripts without spaces, hardly come again and are forgotten.
+LONG_WORD = 48
 CACHED_PAIRS = 300_000
 SLICE_PIECES = 500_000  # pieces decoded at once
 MARK = "▁"  # stands for a space
@@ -85,6 +90,7 @@ class PieceCoder:
         self.shown_starts = np.cumsum(self.shown_sizes) - self.shown_sizes
         self.unknown_score = min(self.scores.values(), default=0.0) - 10.0
         self.words: dict[str, tuple[int, ...]] = {}
+        self.held = 0  # letters of the words, with WORD_COST for each
         self.ranks = {text: -score for text, score in self.scores.items()}
         self.seams: dict[str, tuple[list, list] | None] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
@@ -193,11 +199,18 @@ class PieceCoder:
         words = [marked_words(self.normalize(text)) if text else [] for text in texts]
         seen = set().union(*words)
         new = seen.difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
+        short = [word for word in new if len(word) <= LONG_WORD]
+        self.held += sum(map(len, short)) + WORD_COST * len(short)
+        if self.held > CACHED_LETTERS:
             self.words.clear()
             new = seen
+            short = [word for word in new if len(word) <= LONG_WORD]
+            self.held = sum(map(len, short)) + WORD_COST * len(short)
         self.learn_words(new)
         parts = [np.fromiter(chain.from_iterable(map(self.words.__getitem__, w)), dtype=np.int32) for w in words]
+        if len(short) < len(new):
+            for word in new.difference(short):
+                del self.words[word]
         offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
         return np.concatenate(parts) if parts else np.empty(0, dtype=np.int32), offsets
 

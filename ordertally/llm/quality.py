@@ -2,8 +2,10 @@
 
 How well a text compresses tells how repetitive it is. Repeated phrases and lists
 compress far better than prose, encoded data and random characters far worse. The ratio
-grows with the length of a text, so each range of lengths has a band of its own. Chunks of
-one fixed size share a band; they show texts of which only a part is bad.
+grows with the length of a text, so each range of lengths has a band of its own. Within it,
+the corpus itself sets a closer limit: texts that compress clearly better than most others of
+their length are repetitive. Chunks of one fixed size share a band; they show texts of which
+only a part is bad.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ LEVEL = 3
 # under 100 bytes are not judged: there the format's own bytes outweigh the text.
 BANDS = [(100, 0.85, 2.2), (200, 1.05, 2.3), (400, 1.2, 2.5), (800, 1.35, 2.8),
          (1_600, 1.5, 3.0), (3_200, 1.5, 3.3), (12_800, 1.5, 3.6)]
+# A text may compress by so much more than the median of all texts of its length. Medians are taken
+# for each half doubling of the length that has enough texts, and interpolated.
+MARGIN = 0.16
+LEAST_TEXTS = 20
 # (bytes of a chunk, bytes from one chunk's start to the next, lowest ratio, highest ratio).
 # Small chunks find short bad parts, and overlap to find where these begin; large ones find
 # repeats that lie further apart. Noise and prose of under 256 bytes compress alike.
@@ -115,22 +121,57 @@ def in_band(sizes: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     return (band < 0) | ((low[band] <= ratios) & (ratios <= high[band]))
 
 
+def usual_ratios(docs: DataFrame, text: str = "text", level: int = LEVEL) -> list[tuple[float, float]]:
+    """The median compression ratio of the texts of each length, as (log2 of the bytes, ratio).
+
+    All texts of at least ``BANDS[0][0]`` bytes count, copies once.
+    """
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        compress = zstandard.ZstdCompressor(level=level, write_content_size=False).compress
+        data, offsets = buffers(texts)
+        view = memoryview(np.ascontiguousarray(data))
+        return [pa.array([(end - start) / len(compress(view[start:end])) if end > start else 1.0
+                          for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.float64())]
+
+    texts = docs.select(F.col(text).alias("text")).where(F.octet_length("text") >= BANDS[0][0])
+    step = F.floor(2 * F.log2(F.octet_length("text").cast("double")))
+    ratios = (add_text_columns(texts, "ratio double", compute)
+              .groupBy(F.xxhash64("text"), step.alias("step")).agg(F.min("ratio").alias("ratio")))
+    medians = ratios.groupBy("step").agg(F.percentile_approx("ratio", 0.5, 1000).alias("usual"), F.count("*").alias("n"))
+    return [((row["step"] + 0.5) / 2, row["usual"])
+            for row in medians.where(F.col("n") >= LEAST_TEXTS).orderBy("step").collect()]
+
+
+def not_repetitive(sizes: np.ndarray, ratios: np.ndarray, usual: list[tuple[float, float]]) -> np.ndarray:
+    """Whether texts of so many bytes compress no better than most others of their length do.
+    Lengths beyond those in ``usual`` are not judged."""
+    if not usual:
+        return np.ones(len(sizes), dtype=bool)
+    at, known = (np.array(column) for column in zip(*usual))
+    length = np.log2(np.maximum(sizes, 1))
+    judged = (length >= at[0] - 0.25) & (length < at[-1] + 0.25)
+    return ~judged | (ratios <= np.interp(length, at, known) + MARGIN)
+
+
 def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     """Judge each text by its word counts and its compression.
 
     Adds to ``docs``: ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too few words, or too many of them
     in repeated phrases), ``compression_ratio``, ``bad_chunks`` (share of bytes in chunks
-    outside their band) and ``kept``. A null text counts as empty and is not kept. Columns of
+    outside their band) and ``kept``. The texts are read twice, first for their usual compression. A null text counts as empty and is not kept. Columns of
     ``docs`` with these names are replaced.
     """
+    usual = usual_ratios(docs, text)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         counts = text_counts(texts)
         n = counts["n_words"]
         failed = (n < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * n)
         ratios, bad = compression(texts)
-        kept = ~failed & in_band(np.diff(buffers(texts)[1]), ratios) & (bad <= MAX_BAD_CHUNKS)
+        sizes = np.diff(buffers(texts)[1])
+        kept = ~failed & in_band(sizes, ratios) & not_repetitive(sizes, ratios, usual) & (bad <= MAX_BAD_CHUNKS)
         return [*(pa.array(v.astype(np.int64)) for v in counts.values()),
                 pa.array(failed), pa.array(ratios), pa.array(bad), pa.array(kept)]
 

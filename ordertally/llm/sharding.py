@@ -37,13 +37,14 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, key: str = "d
     starts = cut_lineage(sizes.select(
         "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"),
         F.sum("count").over(Window.partitionBy()).alias("total")))
+    # A task draws the random numbers for its buckets in a row, so it takes them in a fixed order.
     order = F.shuffle(F.array_sort(F.collect_list(F.struct(F.xxhash64("record").alias("hash"), "record"))), seed)
     place = F.col("start") + F.col("pos")
     small, larger = F.floor(F.col("total") / shards), F.col("total") % shards
     # The first ``larger`` shards have one record more than the others.
     border = larger * (small + 1)
     (docs.select(F.struct("*").alias("record"), bucket.alias("bucket"))
-     .repartition(buckets, "bucket").groupBy("bucket").agg(order.alias("order"))
+     .repartition(buckets, "bucket").sortWithinPartitions("bucket").groupBy("bucket").agg(order.alias("order"))
      .join(F.broadcast(starts) if buckets <= SENT_BUCKETS else starts, "bucket")
      .select("start", "total", F.posexplode("order").alias("pos", "entry"))
      .withColumn("shard", F.when(place < border, F.floor(place / (small + 1)))

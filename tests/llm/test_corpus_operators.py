@@ -187,18 +187,46 @@ SENTENCES = {
 }
 
 
+def test_texts_more_repetitive_than_most_are_dropped(spark):
+    """Prose of a few lengths, and as long texts in which a filler stands between the words."""
+    usual = [" ".join(str(hash((i, j)) % 10 ** 7) for j in range(n)) for i in range(60) for n in (60, 90, 130, 200)]
+    filled = [" ".join(f"{hash((i, j)) % 10 ** 4} and" for j in range(n)) for i in range(60, 64) for n in (60, 90, 130)]
+    judged = {r["doc_id"]: r for r in quality.judge_quality(table(spark, usual + filled)).collect()}
+    assert all(judged[i]["kept"] for i in range(len(usual)))
+    assert not any(judged[i]["kept"] for i in range(len(usual), len(judged)))
+    assert not any(judged[i]["base_failed"] for i in judged)
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(7)
     rows = [(i, " ".join(rng.choices(SENTENCES[lang], k=40)), lang) for i in range(60) for lang in [("en", "de")[i % 2]]]
     rows += [(60, None, "en"), (61, "12 !?", "de"), (62, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     learned = language.learn_dictionaries(docs, F.col("doc_id") < 30)
-    assert sorted(learned) == ["de", "en"]
+    assert sorted(row["lang"] for row in learned.collect()) == ["de", "en"]
     for row in language.identify_language(docs, learned).collect():
         assert row["lang_pred"] == (row["lang"] if row["doc_id"] < 60 else "und")
         assert 0 <= row["score"] <= 1 and row["certain"] == (row["doc_id"] < 60)
 
 
+def test_every_language_is_learned_wherever_its_text_stands(spark):
+    """More languages than one block holds, the rare ones too; all texts open with one notice."""
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    own = {f"x{i}": ["".join(rng.choices(letters, k=7)) for _ in range(40)] for i in range(9)}
+    notice = "all rights are reserved by whoever wrote this down " * 20
+    rows = [(i, notice + " ".join(rng.choices(own[f"x{i % 9}"], k=400)), f"x{i % 9}") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = language.learn_dictionaries(docs, F.col("doc_id") < 45, dictionary_bytes=32 << 10)
+    found = {r["doc_id"]: r for r in language.identify_language(docs, learned, block=4).collect()}
+    assert all(found[i]["lang_pred"] == f"x{i % 9}" for i in range(90))
+    whole = {r["doc_id"]: r for r in language.identify_language(docs, learned).collect()}
+    assert found == whole
+    tied = spark.createDataFrame([(name, bytearray(b"same words")) for name in "cab"], "lang string, dictionary binary")
+    for block in (1, 2, 9):
+        assert {r["lang_pred"] for r in language.identify_language(docs, tied, block=block).collect()} == {"a"}
+
+
 # --- pieces ------------------------------------------------------------------------------
 
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
@@ -214,6 +242,22 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_the_cache_of_words_stays_small(monkeypatch):
+    """Passages without spaces are single words; none of them is kept."""
+    import sentencepiece
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(pieces, "CACHED_LETTERS", 20_000)
+    model = pieces.read_model()
+    coder, plain = pieces.PieceCoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    rng = random.Random(2)
+    for turn in range(6):
+        texts = ["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(700)) + " " + prose(turn * 9 + i, 60) for i in range(9)]
+        ids, offsets = coder.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == plain.encode(texts)
+        assert sum(map(len, coder.words)) + pieces.WORD_COST * len(coder.words) <= 20_000
+
+
 def test_unigram_model_takes_the_best_sum_of_scores():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
@@ -246,6 +290,15 @@ def test_quality_model_tells_held_out_junk_from_prose(spark):
     assert {r["score"] for r in quality_model.score_quality(docs, empty).collect()} == {0.5}
 
 
+def test_shuffled_order_depends_on_the_rows_alone(spark):
+    docs, orders = table(spark, [prose(i, 30) for i in range(400)]).drop("shard"), []
+    for partitions in (3, 7):
+        path = new_folder(spark, "test-order")
+        sharding.write_shards(docs.repartition(partitions), path, bucket_bytes=4096)
+        orders.append({(r["shard"], r["slot"]): r["doc_id"] for r in spark.read.parquet(path).collect()})
+    assert orders[0] == orders[1]
+
+
 # --- personal data -----------------------------------------------------------------------
 
 def luhn(digits):
@@ -371,7 +424,7 @@ def test_empty_tables_give_empty_results(spark):
     docs = table(spark, ["a"]).where("false")
     none = spark.createDataFrame([], "item_id long, text string")
     results = [
-        simhash.near_duplicates(docs), quality.judge_quality(docs), language.identify_language(docs, {}),
+        simhash.near_duplicates(docs), quality.judge_quality(docs), language.identify_language(docs, language.learn_dictionaries(docs.withColumn("lang", F.lit("en")), F.lit(True))),
         decontaminate.benchmark_overlap(docs, none), personal_data.find_personal_data(docs),
         passages.remove_recurring_passages(docs, filter_bits=16)]
     assert [r.count() for r in results] == [0] * len(results)
