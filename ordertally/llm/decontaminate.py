@@ -7,7 +7,8 @@ prefix: only places where it stands are candidates. The place of the shingle ins
 window fixes where the window would start, and both ends must lie in the document. What is
 left is verified shingle by shingle.
 
-The texts are read once for each block of benchmark items; a block is small enough to be
+The texts are read twice for each block of benchmark items: to count how often each shingle
+stands in them, and to look up the prefixes. A block is small enough to be
 sent to every task, however large the benchmark.
 """
 
@@ -21,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertally.llm.frames import cut_lineage, parts_of
-from ordertally.llm.words import ALPHANUMERIC, LOWER_ASCII, sequence_hashes, slices, split_words
+from ordertally.llm.frames import parts_of
+from ordertally.llm.words import ALPHANUMERIC, LOWER_ASCII, Words, sequence_hashes, slices, split_words
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -72,77 +73,106 @@ def item_windows(items: list, texts: pa.Array, window_words: int, shingle_words:
                    parts.astype(np.int64))
 
 
-def _find_shingles(shared):
-    """List where benchmark shingles stand in each document."""
+class Places:
+    """Finds where some of the shingles stand in the words of a slice of texts."""
+
+    def __init__(self, known: Windows, numbers: np.ndarray):
+        """``numbers`` are the places of these shingles in ``known.shingles``, in order."""
+        self.numbers, self.keys, self.lengths = numbers, known.shingles[numbers], known.lengths[numbers]
+        self.low = np.zeros(1 << 20, dtype=bool)  # rules out most words before the search
+        self.low[self._low_bits(self.keys)] = True
+
+    @staticmethod
+    def _low_bits(hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64((1 << 20) - 1)).astype(np.int64)
+
+    def find(self, here: np.ndarray, remaining: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Words at which shingles of ``length`` words start, with the number of each shingle.
+        ``here`` has the hash of the words from each one on."""
+        at = np.flatnonzero(self.low[self._low_bits(here)])
+        at = at[remaining[at] >= length]
+        number = np.minimum(np.searchsorted(self.keys, here[at]), len(self.keys) - 1)
+        same = (self.keys[number] == here[at]) & (self.lengths[number] == length)
+        return at[same], self.numbers[number[same]]
+
+
+def _count_shingles(shared):
+    """Count how often each benchmark shingle stands in a task's documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Windows = shared.value
-        low = np.zeros(1 << 20, dtype=bool)  # rules out most words before the search
-        low[(known.shingles & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+        places = Places(known, np.arange(len(known.shingles)))
+        counts = np.zeros(len(known.shingles), dtype=np.int64)
         for batch in batches:
             for part in slices(batch):
                 words = split_words(part.column("text"), ALPHANUMERIC, LOWER_ASCII)
                 hashes, remaining = words.hashes(), words.remaining()
-                places, numbers = [], []
-                for length in np.unique(known.lengths):
-                    here = sequence_hashes(hashes, int(length))
-                    at = np.flatnonzero(low[(here & np.uint64((1 << 20) - 1)).astype(np.int64)])
-                    at = at[remaining[at] >= length]
-                    number = np.minimum(np.searchsorted(known.shingles, here[at]), len(known.shingles) - 1)
-                    same = (known.shingles[number] == here[at]) & (known.lengths[number] == length)
-                    places.append(at[same])
-                    numbers.append(number[same])
-                place = np.concatenate(places) if places else np.empty(0, dtype=np.int64)
-                number = np.concatenate(numbers) if numbers else np.empty(0, dtype=np.int64)
-                order = np.argsort(place, kind="stable")
-                place, number = place[order], number[order]
-                bounds = np.searchsorted(place, words.bounds).astype(np.int32)
-                start = np.repeat(words.bounds[:-1], np.diff(bounds))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), pa.array(words.counts()),
-                     pa.ListArray.from_arrays(bounds, pa.array((place - start).astype(np.int32))),
-                     pa.ListArray.from_arrays(bounds, pa.array(number.astype(np.int32)))],
-                    names=["key", "n_words", "places", "shingles"])
+                for length in np.unique(known.lengths).tolist():
+                    found = places.find(sequence_hashes(hashes, length), remaining, length)[1]
+                    counts += np.bincount(found, minlength=len(counts))
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], names=["s", "n"])
 
     return run
 
 
-def _verify_windows(shared):
-    """Find the windows that documents contain whole, from the places of their shingles."""
+def _windows_in(words: Words, known: Windows, prefix: np.ndarray, by_shingle: np.ndarray, rarest: np.ndarray,
+                places: Places) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that texts contain whole, and the word at which each starts.
+
+    Only places of a window's prefix are candidates; its place in the window tells where the
+    window would start. What lies within one text is compared shingle by shingle.
+    """
+    hashes, remaining = words.hashes(), words.remaining()
+    found = [(np.empty(0, np.int64),) * 2]
+    for length in np.unique(places.lengths).tolist():
+        here = sequence_hashes(hashes, length)
+        place, shingle = places.find(here, remaining, length)
+        low, high = np.searchsorted(rarest, shingle), np.searchsorted(rarest, shingle, "right")
+        times = high - low
+        window = by_shingle[np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)]
+        place = np.repeat(place, times)
+        start = place - prefix[window]
+        fits = (start >= 0) & (np.take(remaining, start, mode="clip") >= known.words[window])
+        fits &= np.take(remaining, start, mode="clip") - remaining[place] == prefix[window]  # the same text
+        window, start = window[fits], start[fits]
+        for step in range(int(np.max(np.diff(known.first)[window], initial=0))):
+            more = known.first[window] + step < known.first[window + 1]
+            part = known.parts[np.where(more, known.first[window] + step, 0)]
+            same = ~more | (np.take(here, start + step, mode="clip") == known.shingles[part])
+            window, start = window[same], start[same]
+        found.append((window, start))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _find_windows(shared):
+    """List the words of each document that benchmark windows cover, and the items these are of."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, prefix = shared.value  # prefix: for each window the place of its rarest shingle
         rarest = known.parts[known.first[:-1] + prefix]
         by_shingle = np.argsort(rarest, kind="stable")
         rarest = rarest[by_shingle]
+        places = Places(known, np.unique(rarest))
+        names = pa.array(known.items, pa.string())
         for batch in batches:
-            hits, items = [], []
-            for n, places, shingles in zip(*(batch.column(i) for i in (1, 2, 3))):
-                place = places.values.to_numpy().astype(np.int64)
-                shingle = shingles.values.to_numpy().astype(np.int64)
-                low, high = np.searchsorted(rarest, shingle), np.searchsorted(rarest, shingle, "right")
-                times = high - low
-                ends = np.cumsum(times)
-                window = by_shingle[np.arange(times.sum()) + np.repeat(low - ends + times, times)]
-                start = np.repeat(place, times) - prefix[window]
-                fits = (start >= 0) & (start + known.words[window] <= n.as_py())
-                window, start = window[fits], start[fits]
-                there = np.sort(place * len(known.shingles) + shingle)
-                for step in range(int(np.max(np.diff(known.first)[window], initial=0))):
-                    more = known.first[window] + step < known.first[window + 1]
-                    part = known.parts[np.where(more, known.first[window] + step, 0)]
-                    wanted = (start + step) * len(known.shingles) + part
-                    at = np.minimum(np.searchsorted(there, wanted), len(there) - 1)
-                    same = ~more | (there[at] == wanted)
-                    window, start = window[same], start[same]
-                covered = np.zeros(n.as_py() + 1, dtype=np.int64)
+            for part in slices(batch):
+                words = split_words(part.column("text"), ALPHANUMERIC, LOWER_ASCII)
+                window, start = _windows_in(words, known, prefix, by_shingle, rarest, places)
+                covered = np.zeros(len(words) + 1, dtype=np.int64)
                 np.add.at(covered, start, 1)
                 np.add.at(covered, start + known.words[window], -1)
-                hits.append(np.flatnonzero(np.cumsum(covered[:-1]) > 0).astype(np.int32))
-                items.append([known.items[i] for i in np.unique(known.owner[window])])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(hits, type=pa.list_(pa.int32())),
-                 pa.array(items, type=pa.list_(pa.string()))], names=["key", "n_words", "hits", "items"])
+                hits = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
+                hit_bounds = np.searchsorted(hits, words.bounds)
+                own = hits - np.repeat(words.bounds[:-1], np.diff(hit_bounds))
+                text = np.searchsorted(words.bounds, start, "right") - 1
+                pairs = np.unique(text * max(1, len(names)) + known.owner[window])
+                item_bounds = np.searchsorted(pairs, np.arange(part.num_rows + 1) * max(1, len(names)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key"), pa.array(words.counts()),
+                     pa.ListArray.from_arrays(pa.array(hit_bounds, pa.int32()), pa.array(own, pa.int32())),
+                     pa.ListArray.from_arrays(pa.array(item_bounds, pa.int32()), names.take(pa.array(pairs % max(1, len(names)))))],
+                    names=["key", "n_words", "hits", "items"])
 
     return run
 
@@ -150,17 +180,15 @@ def _verify_windows(shared):
 def _in_block(texts: DataFrame, known: Windows) -> DataFrame:
     """Documents with the words that windows of one block of items cover, and these items."""
     spark = texts.sparkSession
-    found = cut_lineage(texts.mapInArrow(
-        _find_shingles(spark.sparkContext.broadcast(known)),
-        f"key {texts.schema['key'].dataType.simpleString()}, n_words long, places array<int>, shingles array<int>"))
     counts = np.zeros(len(known.shingles), dtype=np.int64)
-    for row in found.select(F.explode("shingles").alias("s")).groupBy("s").count().toLocalIterator():
-        counts[row["s"]] = row["count"]
+    counted = texts.mapInArrow(_count_shingles(spark.sparkContext.broadcast(known)), "s int, n long")
+    for row in counted.groupBy("s").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts[row["s"]] = row["n"]
     often = counts[known.parts]
     prefix = np.array([int(np.argmin(often[a:b])) for a, b in zip(known.first[:-1], known.first[1:])],
                       dtype=np.int64)
-    return found.mapInArrow(
-        _verify_windows(spark.sparkContext.broadcast((known, prefix))),
+    return texts.mapInArrow(
+        _find_windows(spark.sparkContext.broadcast((known, prefix))),
         f"key {texts.schema['key'].dataType.simpleString()}, n_words long, hits array<int>, items array<string>")
 
 
