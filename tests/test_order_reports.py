@@ -6,6 +6,7 @@ import pytest
 
 from ordertally.plans import order_reports as jobs
 from ordertally.plans import order_reports_sql as sql
+from ordertally.plans import stream_jobs
 from tests.oracle import assert_same
 
 CASES = [
@@ -22,8 +23,8 @@ CASES = [
     (jobs.region_hour_sales_amount, sql.REGION_HOUR_SALES_AMOUNT),
     (jobs.region_hour_order_count, sql.REGION_HOUR_ORDER_COUNT),
     (jobs.minute_sales_amount, sql.MINUTE_SALES_AMOUNT),
-    (jobs.totals_changelog, sql.TOTALS_CHANGELOG),
-    (jobs.region_hour_changelog, sql.REGION_HOUR_CHANGELOG),
+    (stream_jobs.totals_changelog, sql.TOTALS_CHANGELOG),
+    (stream_jobs.region_hour_changelog, sql.REGION_HOUR_CHANGELOG),
     (jobs.product_sales_sliding, sql.PRODUCT_SALES_SLIDING),
     (jobs.top_products_per_window, sql.TOP_PRODUCTS_PER_WINDOW),
     (jobs.product_daily_units, sql.PRODUCT_DAILY_UNITS),
