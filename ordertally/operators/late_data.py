@@ -1,11 +1,8 @@
-"""Event-time watermarks over delivery batches, computed on a table.
+"""Which orders come too late, when orders are delivered in batches.
 
-A streaming job with a watermark of ``delay`` drops, in batch ``k``, every
-order whose event time is below (largest event time of earlier batches -
-delay). Over a stored log the same rule is a window over the batches: one row
-per batch (its largest event time), a running maximum over the earlier ones,
-and a join back to the orders. The per-batch table has one row per delivery
-transaction, so it grows with the time span, not with the order volume.
+While a batch is taken, the watermark is the largest event time of all earlier batches minus a
+delay; an order below it is late. Spark's own watermark moves only between micro-batches, which
+may hold many deliveries, so it is never ahead of this one.
 """
 
 from __future__ import annotations
@@ -13,52 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertally.operators import totals, windows
-
 
 def batch_watermarks(orders: DataFrame, batch: str, delay_ms: int) -> DataFrame:
-    """``(batch, watermark_ms, final_ms)``: the watermark in force while
-    ``batch`` runs (null for the first batch) and the watermark after the
-    last batch.
+    """The watermark ``watermark_ms`` in force while each ``batch`` is taken, null for the first.
 
-    The window runs over one row per batch (ordered by batch, so one task);
-    that table grows with the time span of the log (one row per ten minutes),
-    never with the number of orders.
+    The running maximum goes over one row per batch in a single task: a table that grows with
+    the time span of the log (a row per ten minutes), never with the number of orders.
     """
-    per_batch = orders.groupBy(batch).agg(F.max("ts_ms").alias("_max_ts"))
-    ordered = Window.orderBy(batch)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return per_batch.select(
-        batch,
-        (F.max("_max_ts").over(earlier) - F.lit(delay_ms)).alias("watermark_ms"),
-        (F.max("_max_ts").over(everything) - F.lit(delay_ms)).alias("final_ms"))
-
-
-def kept_orders(orders: DataFrame, batch: str, delay_ms: int) -> DataFrame:
-    """Orders not later than the watermark of their batch, with ``final_ms``."""
-    marks = batch_watermarks(orders, batch, delay_ms)
-    joined = orders.join(marks, batch, "inner")
-    keep = F.col("watermark_ms").isNull() | (F.col("ts_ms") >= F.col("watermark_ms"))
-    return joined.where(keep).drop("watermark_ms")
-
-
-def closed_sliding_counts(orders: DataFrame, batch: str = "txid", delay_ms: int = 60_000) -> DataFrame:
-    """Sliding product counts as an append-mode stream emits them: counts of
-    kept orders, only for windows ending at or before the final watermark."""
-    kept = kept_orders(orders, batch, delay_ms).withColumn(
-        "event_time", F.timestamp_millis(F.col("ts_ms")))
-    counts = (kept.groupBy("product_name", windows.sliding_window(F.col("event_time")).alias("w"))
-              .agg(F.count(F.lit(1)).alias("units"), F.max("final_ms").alias("_final_ms")))
-    closed = counts.where(F.unix_millis(F.col("w.end")) <= F.col("_final_ms"))
-    return closed.select("product_name", F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"), "units")
+    per_batch = orders.groupBy(batch).agg(F.max("ts_ms").alias("_latest"))
+    earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    return per_batch.select(batch, (F.max("_latest").over(earlier) - F.lit(delay_ms)).alias("watermark_ms"))
 
 
-def expiring_region_hour_totals(orders: DataFrame, batch: str = "txid",
-                                delay_ms: int = 3_600_000) -> DataFrame:
-    """Region-hour totals of kept orders, keyed by the UTC hour start."""
-    kept = kept_orders(orders, batch, delay_ms)
-    hour_start = F.timestamp_millis(F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(3_600_000)))
-    return (kept.groupBy(*totals.REGION, hour_start.alias("hour_start"))
-            .agg(totals.sale_amount(), totals.order_count()))
+def drop_late_orders(orders: DataFrame, watermarks: DataFrame, batch: str) -> DataFrame:
+    """Orders, also streamed ones, that are not below the watermark of their batch."""
+    return (orders.join(watermarks, batch)
+            .where(F.col("watermark_ms").isNull() | (F.col("ts_ms") >= F.col("watermark_ms"))).drop("watermark_ms"))

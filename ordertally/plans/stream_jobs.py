@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertally import schemas
 from ordertally.functions import keys
-from ordertally.operators import late_data
-from ordertally.plans.order_reports import orders
+from ordertally.operators import late_data, records, totals
 from ordertally.session import work_dir
 from ordertally.sources import tables, topic
 from ordertally.sources.tables import read_or_empty
@@ -210,19 +209,44 @@ def serve_product_minute_sales(spark: SparkSession, folder: str) -> DataFrame:
     return answers.rows().drop("batch_id")
 
 
-def product_sliding_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed sliding windows as an append-mode stream with a one-minute
-    watermark emits them, one delivery transaction per micro-batch."""
-    o = orders(spark, folder, "txid", "ts_ms", "product_name")
-    return late_data.closed_sliding_counts(o, "txid", 60_000).select(
-        "product_name", "window_start", "window_end", "units")
-
-
-def region_hour_totals_expiring(spark: SparkSession, folder: str) -> DataFrame:
-    """Region-hour totals with a one-hour watermark, one transaction per micro-batch."""
-    o = orders(spark, folder, "txid", "ts_ms", "price", "country", "province", "city")
-    return late_data.expiring_region_hour_totals(o, "txid", 3_600_000).select(
-        "country", "province", "city", "hour_start", "sale_amount", "order_count")
+def _orders_in_time(spark: SparkSession, folder: str, run: str, delay_s: int, files_per_batch: int) -> DataFrame:
+    """Stream the stored log's orders that are not late for their transaction, each message once,
+    with an event-time watermark. The files of the log hold the transactions in order."""
+    sent = records.accepted_orders(tables.order_log(spark, folder), dedupe=False)
+    late_data.batch_watermarks(sent, "txid", 1000 * delay_s).write.parquet(f"{run}/watermarks")
+    streamed = jobs.event_time_orders(topic.table_stream(spark, folder, "order_log", files_per_batch), f"{delay_s} seconds")
+    return late_data.drop_late_orders(streamed, spark.read.parquet(f"{run}/watermarks"), "txid")
+
+
+def _run_expiring(spark: SparkSession, job) -> None:
+    """Run a job whose state expires. Batches without new rows are wanted: the last one closes
+    and removes what the newest orders have let expire."""
+    with jobs.query_settings(spark, jobs.stateful_settings(spark) | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+        run_to_end(job)
+
+
+def product_sliding_append(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """Sliding product counts, each window written once, when it has closed: one minute after its
+    end in event time. Orders more than a minute late for their transaction are dropped."""
+    run = work_dir(spark, "product_sliding_append")
+    counts = jobs.closing_sliding_counts(_orders_in_time(spark, folder, run, 60, files_per_batch))
+    _run_expiring(spark, lambda trigger: (
+        counts.writeStream.format("parquet").option("path", f"{run}/windows")
+        .option("checkpointLocation", f"{run}/checkpoint").trigger(**trigger).start()))
+    return read_or_empty(spark, f"{run}/windows", counts.schema)
+
+
+def region_hour_totals_expiring(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """Region-hour totals that leave the streaming state an hour after their hour has ended.
+    Orders more than an hour late for their transaction are dropped."""
+    run = work_dir(spark, "region_hour_totals_expiring")
+    table = BatchTable(spark, f"{run}/hours", jobs.EXPIRING_HOURS)
+    hours = jobs.expiring_region_hours(_orders_in_time(spark, folder, run, 3600, files_per_batch))
+    _run_expiring(spark, lambda trigger: (
+        hours.writeStream.outputMode("update").foreachBatch(table.write)
+        .option("checkpointLocation", f"{run}/checkpoint").trigger(**trigger).start()))
+    key = [*totals.REGION, "hour_start"]
+    return table.current(key).select(*key, *jobs.MEASURES)
 
 
 def run_order_service(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,15 @@ PRODUCT_WINDOW_ANSWERS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# Totals of hours that can expire.
+EXPIRING_HOURS = T.StructType([
+    *[T.StructField(name, T.StringType()) for name in totals.REGION],
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("sale_amount", schemas.TOTAL),
+    T.StructField("order_count", T.LongType()),
+])
+
 QUARANTINE = T.StructType([schemas.ORDER_LOG[name] for name in (*schemas.MESSAGE_ID, "txid", "sent_at", "value")]
                           + [T.StructField("reject_reason", T.StringType()),
                              T.StructField("batch_id", T.LongType())])
@@ -288,21 +297,19 @@ def event_time_orders(log_stream: DataFrame, delay: str) -> DataFrame:
     return o.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(records.MESSAGE_ID)
 
 
-def sliding_counts_append(log_stream: DataFrame, delay: str = "60 seconds") -> DataFrame:
-    """Sliding counts emitted once per window, after the event-time watermark
-    passes its end (append mode); orders later than ``delay`` are dropped."""
-    return (event_time_orders(log_stream, delay)
-            .groupBy("product_name", windows.sliding_window(F.col("event_time")).alias("w"))
+def closing_sliding_counts(orders: DataFrame) -> DataFrame:
+    """Units per product and sliding window of streamed orders with a watermark. In append mode
+    each window is emitted once, after the watermark passes its end."""
+    return (orders.groupBy("product_name", windows.sliding_window(F.col("event_time")).alias("w"))
             .agg(F.count(F.lit(1)).alias("units"))
             .select("product_name", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "units"))
 
 
-def region_hour_totals_expiring(log_stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Region-hour totals keyed by a one-hour event-time window, so the state of
-    an hour is dropped once the watermark passes its end."""
-    return (event_time_orders(log_stream, delay)
-            .groupBy(*totals.REGION, F.window("event_time", "1 hour").alias("w"))
+def expiring_region_hours(orders: DataFrame) -> DataFrame:
+    """Region-hour totals of streamed orders with a watermark. The state of an hour is removed
+    once the watermark passes its end."""
+    return (orders.groupBy(*totals.REGION, F.window("event_time", "1 hour").alias("w"))
             .agg(totals.sale_amount(), totals.order_count())
             .select(*totals.REGION, F.col("w.start").alias("hour_start"), "sale_amount", "order_count"))
 

@@ -11,41 +11,41 @@ from pyspark.sql import functions as F
 from ordertally.functions import keys
 from ordertally.operators import publish, records
 
-T = "1472367600000"
+T = "1790812800000"
 
 # (line, expected reject reason, expected typed fields or None)
 LINE_CASES = [
-    (f'"{T}" "Tom" "iPad" "3567.78" "CN" "JS" "SZ"', None,
-     (1472367600000, "Tom", "iPad", Decimal("3567.78"), "CN", "JS", "SZ")),
-    (f"{T} Tom iPad 1e3 CN JS SZ extra", None,
-     (1472367600000, "Tom", "iPad", Decimal("1000.00"), "CN", "JS", "SZ")),
-    (f'"{T}" "" "iPad" "-1.00" "CN" "JS" "SZ"', None,
-     (1472367600000, "", "iPad", Decimal("-1.00"), "CN", "JS", "SZ")),
-    (f'"{T}" "Tom" "iPad" "1.00" "CN" "JS" "New York"', None,
-     (1472367600000, "Tom", "iPad", Decimal("1.00"), "CN", "JS", "New")),
-    (f"{T} Tom iPad 1.005 CN JS SZ", None,
-     (1472367600000, "Tom", "iPad", Decimal("1.01"), "CN", "JS", "SZ")),
-    (f"{T} Tom iPad -1.005 CN JS SZ", None,
-     (1472367600000, "Tom", "iPad", Decimal("-1.01"), "CN", "JS", "SZ")),
-    (f'"{T}" "Tom" "iPad" "1.00" "中国" "江苏" "苏州\r"', None,
-     (1472367600000, "Tom", "iPad", Decimal("1.00"), "中国", "江苏", "苏州\r")),
-    (f"+{T} Tom iPad 2 CN JS SZ", None,
-     (1472367600000, "Tom", "iPad", Decimal("2.00"), "CN", "JS", "SZ")),
+    (f'"{T}" "Ida" "kettle" "3481.20" "CN" "JS" "SZ"', None,
+     (1790812800000, "Ida", "kettle", Decimal("3481.20"), "CN", "JS", "SZ")),
+    (f"{T} Ida kettle 1e3 CN JS SZ extra", None,
+     (1790812800000, "Ida", "kettle", Decimal("1000.00"), "CN", "JS", "SZ")),
+    (f'"{T}" "" "kettle" "-1.00" "CN" "JS" "SZ"', None,
+     (1790812800000, "", "kettle", Decimal("-1.00"), "CN", "JS", "SZ")),
+    (f'"{T}" "Ida" "kettle" "1.00" "CN" "JS" "New York"', None,
+     (1790812800000, "Ida", "kettle", Decimal("1.00"), "CN", "JS", "New")),
+    (f"{T} Ida kettle 1.005 CN JS SZ", None,
+     (1790812800000, "Ida", "kettle", Decimal("1.01"), "CN", "JS", "SZ")),
+    (f"{T} Ida kettle -1.005 CN JS SZ", None,
+     (1790812800000, "Ida", "kettle", Decimal("-1.01"), "CN", "JS", "SZ")),
+    (f'"{T}" "Ida" "kettle" "1.00" "中国" "江苏" "苏州\r"', None,
+     (1790812800000, "Ida", "kettle", Decimal("1.00"), "中国", "江苏", "苏州\r")),
+    (f"+{T} Ida kettle 2 CN JS SZ", None,
+     (1790812800000, "Ida", "kettle", Decimal("2.00"), "CN", "JS", "SZ")),
     ("   ", "too_few_fields", None),
-    (f'"{T}""Tom" "3567.78" "中国" "江苏" "苏州"', "too_few_fields", None),
-    (f'"{T}" "Tom" "iPad" "1.00" "CN" "JS" ""', "too_few_fields", None),
-    (f'"{T}" "Tom" "iPad Pro" "1.00" "CN" "JS" "SZ"', "bad_price", None),
-    (f' "{T}" "Tom" "iPad" "1.00" "CN" "JS" "SZ"', "bad_timestamp", None),
-    ("9223372036854775807 Tom iPad 1.00 CN JS SZ", "bad_timestamp", None),
-    (f"{T}.0 Tom iPad 1.00 CN JS SZ", "bad_timestamp", None),
-    ("-5 Tom iPad 1.00 CN JS SZ", "bad_timestamp", None),
-    (f"{T} Tom iPad NaN CN JS SZ", "bad_price", None),
-    (f"{T} Tom iPad Infinity CN JS SZ", "bad_price", None),
-    (f"{T} Tom iPad 0x10 CN JS SZ", "bad_price", None),
-    (f"{T} Tom iPad 1.5d CN JS SZ", "bad_price", None),
-    (f"{T} Tom iPad null CN JS SZ", "bad_price", None),
-    (f"{T} Tom iPad 99999999999999999.99 CN JS SZ", "bad_price", None),
-    (f"{T}\tTom\tiPad\t1.00\tCN\tJS\tSZ", "too_few_fields", None),
+    (f'"{T}""Ida" "3481.20" "中国" "江苏" "苏州"', "too_few_fields", None),
+    (f'"{T}" "Ida" "kettle" "1.00" "CN" "JS" ""', "too_few_fields", None),
+    (f'"{T}" "Ida" "kettle Pro" "1.00" "CN" "JS" "SZ"', "bad_price", None),
+    (f' "{T}" "Ida" "kettle" "1.00" "CN" "JS" "SZ"', "bad_timestamp", None),
+    ("9223372036854775807 Ida kettle 1.00 CN JS SZ", "bad_timestamp", None),
+    (f"{T}.0 Ida kettle 1.00 CN JS SZ", "bad_timestamp", None),
+    ("-5 Ida kettle 1.00 CN JS SZ", "bad_timestamp", None),
+    (f"{T} Ida kettle NaN CN JS SZ", "bad_price", None),
+    (f"{T} Ida kettle Infinity CN JS SZ", "bad_price", None),
+    (f"{T} Ida kettle 0x10 CN JS SZ", "bad_price", None),
+    (f"{T} Ida kettle 1.5d CN JS SZ", "bad_price", None),
+    (f"{T} Ida kettle null CN JS SZ", "bad_price", None),
+    (f"{T} Ida kettle 99999999999999999.99 CN JS SZ", "bad_price", None),
+    (f"{T}\tIda\tkettle\t1.00\tCN\tJS\tSZ", "too_few_fields", None),
 ]
 
 
@@ -161,7 +161,7 @@ def test_split_address(spark, address, parts):
 
 def test_strict_parsing_fails_on_a_bad_line(spark):
     from pyspark.errors import PySparkException
-    good = f'"{T}" "Tom" "iPad" "1.00" "CN" "JS" "SZ"'
+    good = f'"{T}" "Ida" "kettle" "1.00" "CN" "JS" "SZ"'
     assert records.parse_order_records(log_of(spark, [good]), strict=True).count() == 1
     with pytest.raises(PySparkException):
         records.parse_order_records(log_of(spark, [good, "x y"]), strict=True).collect()

@@ -121,7 +121,7 @@ def test_live_append_windows_close_once_and_drop_late_orders(spark):
     topic_dir, out = f"{run}/topic", f"{run}/windows"
 
     def job():
-        counts = jobs.sliding_counts_append(topic.order_stream(spark, topic_dir))
+        counts = jobs.closing_sliding_counts(jobs.event_time_orders(topic.order_stream(spark, topic_dir), "60 seconds"))
         return (counts.writeStream.outputMode("append").format("parquet").option("path", out)
                 .option("checkpointLocation", f"{run}/checkpoint")
                 .trigger(**CONTINUOUS).start())
@@ -157,7 +157,7 @@ def test_live_expiring_region_hours_drop_late_orders(spark):
     topic_dir, out = f"{run}/topic", f"{run}/hours"
 
     def job():
-        hours = jobs.region_hour_totals_expiring(topic.order_stream(spark, topic_dir))
+        hours = jobs.expiring_region_hours(jobs.event_time_orders(topic.order_stream(spark, topic_dir), "1 hour"))
         return (hours.writeStream.outputMode("append").format("parquet").option("path", out)
                 .option("checkpointLocation", f"{run}/checkpoint")
                 .trigger(**CONTINUOUS).start())

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from ordertally.operators import late_data, windows
+from ordertally.operators import windows
+from ordertally.plans import stream_jobs
+from ordertally.session import work_dir
+from tests.made_up import HOUR_MS, line, order_log
 
 
 def orders_of(spark, rows):
@@ -29,23 +33,29 @@ def test_sliding_units_add_up_to_three_per_order(spark, small_dir):
     assert total == 3 * o.count()
 
 
-def test_append_windows_close_and_late_orders_drop(spark):
-    # Batches at 65 s, 400 s, 410 s, then a 66 s order: the watermark during
-    # the last batch is 410 - 60 = 350 s, so the 66 s order is dropped, and
-    # only windows ending by 350 s are emitted.
-    rows = [(1, 65_000, "p"), (2, 400_000, "p"), (3, 410_000, "p"), (4, 66_000, "p")]
-    got = starts(late_data.closed_sliding_counts(orders_of(spark, rows), "txid", 60_000))
-    assert got == [("p", 20, 1), ("p", 40, 1), ("p", 60, 1)]
+def stored_log(spark, name, times):
+    """A log of one made-up order per transaction, each transaction in a file of its own."""
+    folder = work_dir(spark, name)
+    log = order_log(spark, [(i + 1, i, 600_000 * i, line(ms)) for i, ms in enumerate(times)])
+    for txid in range(1, len(times) + 1):
+        log.where(F.col("txid") == txid).coalesce(1).write.mode("append").parquet(f"{folder}/order_log.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_append_windows_close_and_late_orders_drop(spark, files_per_batch):
+    # While the last order is taken, the watermark is 410 - 60 = 350 s: the order of 66 s is
+    # dropped, and only windows that end by 350 s are written.
+    folder = stored_log(spark, "test_closed_windows", [65_000, 400_000, 410_000, 66_000])
+    got = starts(stream_jobs.product_sliding_append(spark, folder, files_per_batch))
+    assert got == [("lamp", 20, 1), ("lamp", 40, 1), ("lamp", 60, 1)]
 
 
-def test_expiring_totals_drop_orders_behind_the_watermark(spark):
-    rows = [(1, 3_600_000 * 5, "p"), (2, 3_600_000 * 9, "p"), (3, 3_600_000 * 5 + 1, "p")]
-    df = orders_of(spark, rows).withColumns({"price": F.lit(1).cast("decimal(18,2)"),
-                                             "country": F.lit("c"), "province": F.lit("p"),
-                                             "city": F.lit("x")})
-    got = late_data.expiring_region_hour_totals(df, "txid", 3_600_000).collect()
-    assert sorted((int(r["hour_start"].timestamp()) // 3600, r["order_count"]) for r in got) == \
-        [(5, 1), (9, 1)]
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_expiring_totals_drop_orders_behind_the_watermark(spark, files_per_batch):
+    folder = stored_log(spark, "test_expiring_hours", [5 * HOUR_MS, 5 * HOUR_MS + 9, 9 * HOUR_MS, 5 * HOUR_MS + 1])
+    got = stream_jobs.region_hour_totals_expiring(spark, folder, files_per_batch).collect()
+    assert sorted((int(r["hour_start"].timestamp()) // 3600, r["order_count"]) for r in got) == [(5, 2), (9, 1)]
 
 
 def test_top_products_break_ties_by_name(spark):
