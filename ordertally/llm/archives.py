@@ -2,8 +2,9 @@
 
 Every page becomes one record. Of the pages with the same payload, the one with the largest
 id is stored as a ``response``; the others become ``revisit`` records, which name it and have
-no payload of their own. Spark writes and reads the archives, so they can lie in any store
-that it reaches, and a lost task is run again without leaving half a file.
+no payload of their own. Each record is a gzip member of its own, as readers of web archives
+expect, and holds the page as an HTTP response. Spark writes and reads the archives, so they can
+lie in any store that it reaches, and a lost task is run again without leaving half a file.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.llm.frames import parts_of
+from ordertally.llm.frames import parts_of, store
+from ordertally.llm.words import slices
 
 ARCHIVE_BYTES = 16 << 20  # payload bytes of one archive file, about
 RECORD_ID = "urn:page:"
 NEWLINE = "\r\n"
+READ_BYTES = 16 << 10  # compressed bytes that are unpacked at once
 
 
 def payload_digest(payload: Column) -> Column:
@@ -48,9 +51,24 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
             .drop("original"))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each record, without the last byte, which is always zero.
+
+    A gzip member ends with the highest byte of its size, which is zero below 16 MB. A longer
+    record is followed by an empty member.
+    """
+    for batch in batches:
+        for part in slices(batch, "record"):
+            packed = []
+            for record in part.column("record"):
+                member = zlib.compress(record.as_buffer(), 6, wbits=31)
+                packed.append((member if member[-1] == 0 else member + zlib.compress(b"", wbits=31))[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(packed, type=pa.binary())], names=["packed"])
+
+
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url",
                    payload: str = "html", min_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write one WARC record per row of ``pages`` into gzipped archives in a new folder.
+    """Write one WARC record per row of ``pages`` into archives in a new folder.
 
     A null payload counts as empty and a null address as ``about:blank``; rows without a key
     cannot be named and are left out. Rows that repeat a key repeat its record. Other columns
@@ -70,35 +88,49 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
                .join(revisits, ["page_id", "digest"], "left"))
     again = F.col("refers_to").isNotNull()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(NEWLINE))
+    http = F.concat(F.lit("HTTP/1.1 200 OK" + NEWLINE), line("Content-Type", F.lit("text/html; charset=utf-8")),
+                    line("Content-Length", F.col("bytes").cast("string")), F.lit(NEWLINE))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     record = F.concat(
         F.lit("WARC/1.1" + NEWLINE),
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_ID}"), F.col("page_id").cast("string"), F.lit(">"))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(again, F.concat(
             line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
             line("WARC-Refers-To", F.concat(F.lit(f"<{RECORD_ID}"), F.col("refers_to").cast("string"), F.lit(">")))
         )).otherwise(""),
-        line("Content-Type", F.lit("text/html; charset=utf-8")),
-        line("Content-Length", F.when(again, 0).otherwise(F.col("bytes")).cast("string")),
-        F.lit(NEWLINE), F.when(again, "").otherwise(F.col("payload")),
-        F.lit(NEWLINE + "\r"))  # the writer's line end completes the last line break
-    (records.select(record.alias("value"))
-     .write.option("compression", "gzip").option("lineSep", "\n").text(path))
+        line("Content-Type", F.lit("application/http; msgtype=response")),
+        line("Content-Length", (F.octet_length(http) + F.when(again, 0).otherwise(F.col("bytes"))).cast("string")),
+        F.lit(NEWLINE), http, F.when(again, "").otherwise(F.col("payload")), F.lit(2 * NEWLINE))
+    # Spark's text files hold the bytes as they are; the line end is the last byte of each member.
+    (records.select(record.cast("binary").alias("record")).mapInArrow(_pack, "packed binary")
+     .select(F.col("packed").cast("string").alias("value")).write.option("lineSep", "\0").text(path))
 
 
-def _records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an archive, one after the other."""
+def _unpack(content: memoryview) -> Iterator[bytes]:
+    """What each gzip member of an archive holds."""
     at = 0
     while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        head = content[at:end].decode().split(NEWLINE)[1:]
-        headers = dict(line.split(": ", 1) for line in head)
-        start, at = end + 4, end + 4 + int(headers["Content-Length"])
-        yield headers, content[start:at]
-        at += 4
+        member, parts = zlib.decompressobj(wbits=31), []
+        while not member.eof:
+            if at >= len(content):
+                raise ValueError("the archive ends within a record")
+            piece = content[at:at + READ_BYTES]
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        yield b"".join(parts)
+
+
+def _records(content: memoryview) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and payload of each record of an archive, one after the other."""
+    for record in filter(None, _unpack(content)):
+        end = record.index(b"\r\n\r\n")
+        headers = dict(line.split(": ", 1) for line in record[:end].decode().split(NEWLINE)[1:])
+        block_end = end + 4 + int(headers["Content-Length"])
+        yield headers, record[record.index(b"\r\n\r\n", end + 4) + 4:block_end]
 
 
 def _named(reference: str | None) -> int | None:
@@ -111,13 +143,13 @@ def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for content in batch.column(0):
             rows = []
-            for headers, block in _records(zlib.decompress(content.as_buffer(), wbits=31)):
+            for headers, payload in _records(memoryview(content.as_buffer())):
                 stored = headers["WARC-Type"] == "response"
                 digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-                if stored and base64.b32encode(hashlib.sha1(block).digest()).decode() != digest:
+                if stored and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                     raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
                 rows.append((_named(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], headers["WARC-Type"],
-                             digest, _named(headers.get("WARC-Refers-To")), len(block) if stored else None))
+                             digest, _named(headers.get("WARC-Refers-To")), len(payload) if stored else None))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[i] for row in rows], type=kind) for i, kind in enumerate(kinds)], names=names)
 
@@ -127,11 +159,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``refers_to`` and ``payload_bytes``.
 
     Payloads are checked against their digests. Revisit records are joined to the responses
-    they refer to, from which they have the size of the payload.
+    they refer to, from which they have the size of the payload. The archives are unpacked once;
+    what their headers say is stored for the join.
     """
-    records = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
-               .mapInArrow(_read_headers, "page_id long, url string, record_type string, "
-                           "payload_digest string, refers_to long, payload_bytes long"))
+    records = store(spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+                    .mapInArrow(_read_headers, "page_id long, url string, record_type string, "
+                                "payload_digest string, refers_to long, payload_bytes long"), "archive-headers")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes")
     responses = records.where("record_type = 'response'")
     originals = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()

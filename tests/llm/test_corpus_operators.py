@@ -11,6 +11,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -119,6 +120,29 @@ def test_archives_store_equal_pages_once(spark, min_bytes):
         assert got[i]["record_type"] == ("response" if original is None else "revisit")
 
 
+def test_each_record_is_a_gzip_member_with_an_http_response(spark):
+    # Random letters, so that the long page stays over 16 MB; made up for the test.
+    long = base64.b64encode(random.Random(4).randbytes(13 << 20)).decode()
+    pages = spark.createDataFrame([(1, "http://x/1", "<p>a</p>"), (2, "http://x/2", long), (3, None, "<p>a</p>")],
+                                  "page_id long, url string, html string").coalesce(1)
+    path = new_folder(spark, "test_members")
+    archives.write_archives(pages, path)
+    members = []
+    for row in spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).collect():
+        rest = bytes(row["content"])
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append(member.decompress(rest))
+            rest = member.unused_data
+    records = {int(re.search(rb"WARC-Record-ID: <urn:page:(\d+)>", m)[1]): m for m in members if m}
+    assert len(records) == 3 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in records.values())
+    for page, body in ((1, b""), (2, long.encode()), (3, b"<p>a</p>")):
+        head, http, block = records[page][:-4].split(b"\r\n\r\n", 2)
+        assert http.startswith(b"HTTP/1.1 200 OK\r\n") and block == body
+        assert int(re.search(rb"Content-Length: (\d+)", head)[1]) == len(http) + 4 + len(body)
+    assert {r["page_id"]: r["payload_bytes"] for r in archives.read_archives(spark, path).collect()} == {1: 8, 2: len(long), 3: 8}
+
+
 # --- quality rules -----------------------------------------------------------------------
 
 def test_quality_counts_equal_a_plain_count(spark):
