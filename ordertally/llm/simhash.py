@@ -66,24 +66,35 @@ def tree_groups(values: np.ndarray, radius: int) -> np.ndarray:
     The values form a BK-tree: the first is the root, the rest hang below it by their
     distance to the root, and each such subtree is built alike. All values are looked up
     at once. At a node, a search goes on only below edges whose distance differs from its
-    own distance by at most the radius.
+    own distance by at most the radius. Where a subtree is one group already, its own group
+    no longer searches it; so the time for many nearly equal values grows little faster than they.
     """
-    labels = np.arange(len(values))
+    above = np.arange(len(values))  # leads from each value, in steps, to its group's label
+
+    def labels(members: np.ndarray) -> np.ndarray:
+        found = above[members]
+        while not np.array_equal(found, further := above[found]):
+            found = further
+        above[members] = found
+        return found
+
     everyone = np.arange(len(values))
     todo = [(everyone, everyone)]
     while todo:
         members, seekers = todo.pop()
+        groups = labels(members)
+        if (groups == groups[0]).all():
+            seekers = seekers[labels(seekers) != groups[0]]
         root, below = members[0], members[1:]
         away = np.bitwise_count(values[seekers] ^ values[root]).astype(np.int16)
-        near = np.unique(labels[seekers[away <= radius]])
-        if len(near) > 1:
-            labels[np.isin(labels, near)] = near[0]
+        linked = np.append(labels(seekers[away <= radius]), groups[0])
+        above[linked] = linked.min()
         edges = np.bitwise_count(values[below] ^ values[root]).astype(np.int16)
         for edge in np.unique(edges):
             follow = seekers[np.abs(away - edge) <= radius]
             if len(follow):
                 todo.append((below[edges == edge], follow))
-    return labels
+    return labels(everyone)
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:

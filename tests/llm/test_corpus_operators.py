@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -92,6 +93,21 @@ def test_tree_finds_every_close_fingerprint(spark):
     assert len({a for a, _ in seen}) == len({b for _, b in seen}) == len(seen)
 
 
+def test_dense_fingerprints_are_grouped_as_by_all_pairs():
+    rng = np.random.default_rng(7)
+    for bits, flips in ((14, 3), (37, 9), (37, 30)):
+        values = np.full(1500, 0x0123456789ABCDEF, dtype=np.uint64)
+        for _ in range(flips):
+            values ^= np.uint64(1) << rng.integers(0, bits, len(values)).astype(np.uint64)
+        values = rng.permutation(np.unique(values))
+        expected, before = np.arange(len(values)), None
+        near = np.bitwise_count(values[:, None] ^ values) <= 4
+        while before is None or (before != expected).any():
+            before, expected = expected, np.where(near, expected, len(values)).min(axis=1)
+        labels = simhash.tree_groups(values, 4)
+        assert len(set(zip(labels, expected))) == len(set(labels)) == len(set(expected))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, 1001 + i) for i in range(50)] + [(5000, 5000), (None, 3)]
     labels = {r["node"]: r["label"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
