@@ -13,7 +13,10 @@ from pyspark.sql import types as T
 from ordertally.plans import (lookup_reports_sql, order_reports_sql, seller_reports_sql,
                               stream_jobs)
 from ordertally.session import work_dir
+from ordertally.sources import topic
+from ordertally.streaming import jobs
 from ordertally.streaming.store import BatchTable, replace_table
+from tests.made_up import deliver_each, line, order_log
 from tests.oracle import assert_same
 
 
@@ -217,3 +220,16 @@ def test_backfill_rules_for_many_batches(spark, batches_per_folder):
         table.write_many(rows, transactional)
         table.write_many(again, transactional)
         assert sorted(r["value"] for r in table.rows().collect()) == expected
+
+
+def test_ids_of_a_small_batch_take_one_file_a_day(spark):
+    run = work_dir(spark, "test_seen_files")
+    sent = 1_790_812_800_000
+    messages = [(txid, 100 * txid + i, sent + i, line(sent + i)) for txid in (1, 2) for i in range(100)]
+    messages.append((2, 100, sent, line(sent)))  # a late copy of a message of the first delivery
+    got = []
+    deliver_each(order_log(spark, messages), f"{run}/topic", lambda trigger: jobs.start_feed(
+        topic.order_stream(spark, f"{run}/topic"), run, lambda new, batch_id: got.append(new.count()), trigger))
+    assert got == [100, 100]
+    ids = spark.read.parquet(f"{run}/seen")
+    assert ids.count() == 200 and len(ids.inputFiles()) == 2
