@@ -236,23 +236,30 @@ def answerable_keys(orders: DataFrame, only: DataFrame | None = None) -> DataFra
 
     Each order contributes its day, its region-hour key and its product in
     each of its three sliding windows (by window end). ``only`` (same
-    columns) keeps just those entries, with a semi-join before the distinct.
+    columns) keeps just those entries.
+
+    Orders are first reduced to the distinct days, region-hours and 20-second
+    slots of products, combined in every task before the shuffle. So the orders
+    of a busy day never meet in one task.
     """
     ts = F.col("ts_ms")
-    first_end = ts - F.pmod(ts, F.lit(WINDOW_SLIDE_MS)) + F.lit(WINDOW_SLIDE_MS)
-    entries = [
-        F.struct(F.lit("day").alias("kind"), keys.day_key(ts).alias("key"),
-                 F.lit(0).cast("bigint").alias("window_end_ms")),
-        F.struct(F.lit("region_hour").alias("kind"),
-                 keys.region_hour_key(F.col("city"), F.col("province"), F.col("country"),
-                                      keys.hour_key(ts)).alias("key"),
-                 F.lit(0).cast("bigint").alias("window_end_ms")),
-    ] + [
-        F.struct(F.lit("product_window").alias("kind"), F.col("product_name").alias("key"),
-                 (first_end + F.lit(i * WINDOW_SLIDE_MS)).cast("bigint").alias("window_end_ms"))
-        for i in range(WINDOW_LENGTH_MS // WINDOW_SLIDE_MS)
-    ]
-    entries_df = orders.select(F.inline(F.array(*entries)))
-    if only is not None:
-        entries_df = entries_df.join(only, ["kind", "key", "window_end_ms"], "left_semi")
-    return entries_df.distinct()
+    names = ["kind", "key", "slot_end_ms"]
+    entry = lambda kind, key, slot_end: F.struct(*[c.alias(name) for c, name in zip(
+        (F.lit(kind), key, slot_end.cast("bigint")), names)])
+    sold = orders.select(F.inline(F.array(
+        entry("day", keys.day_key(ts), F.lit(0)),
+        entry("region_hour", keys.region_hour_key(F.col("city"), F.col("province"), F.col("country"),
+                                                  keys.hour_key(ts)), F.lit(0)),
+        entry("product_window", F.col("product_name"), ts - F.pmod(ts, F.lit(WINDOW_SLIDE_MS)) + F.lit(WINDOW_SLIDE_MS)),
+    ))).distinct()
+
+    def shifted(column: str, sign: int) -> F.Column:
+        """The ends of a slot's windows, or of a window's slots; other kinds have none."""
+        steps = range(0, WINDOW_LENGTH_MS, WINDOW_SLIDE_MS)
+        return F.explode(F.when(F.col("kind") == "product_window", F.array(*[F.col(column) + F.lit(sign * s) for s in steps]))
+                         .otherwise(F.array(F.col(column))))
+
+    if only is None:
+        return sold.select("kind", "key", shifted("slot_end_ms", 1).alias("window_end_ms")).distinct()
+    wanted = only.select("kind", "key", "window_end_ms", shifted("window_end_ms", -1).alias("slot_end_ms"))
+    return wanted.join(sold, names, "left_semi").select("kind", "key", "window_end_ms").distinct()

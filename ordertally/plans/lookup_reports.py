@@ -66,8 +66,8 @@ def lookup_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
 
     A key is answered when the totals hold a row for it, which depends only
     on which keys occur, not on how often. So one pass over the orders (no
-    dedupe needed) emits every answerable key of the four functions, a
-    distinct reduces them, and one join tags each requested key as a hit.
+    dedupe needed) reduces them to what they can answer, and one join tags
+    each requested key as a hit.
     """
     requests = tables.lookup_requests(spark, folder)
     o = records.accepted_orders(tables.order_log(spark, folder), dedupe=False)

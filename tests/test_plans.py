@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from ordertally.operators import lookups
 from ordertally.plans import insight_reports, lookup_reports, order_reports, seller_reports, shop_reports
 
 JOBS = [
@@ -50,3 +51,18 @@ def test_send_time_filter_reaches_the_scan(spark, small_dir, capsys):
 def test_catalog_is_broadcast(spark, small_dir, capsys):
     plan = plan_of(shop_reports.catalog_price_join(spark, small_dir), capsys)
     assert "BroadcastHashJoin" in plan
+
+
+def test_answerable_keys_reduce_orders_before_the_join(spark, capsys):
+    orders = spark.createDataFrame([(1_790_812_805_000, "lamp", "NL", "Utrecht", "Zeist")] * 50,
+                                   "ts_ms bigint, product_name string, country string, province string, city string")
+    ends = [1_790_812_800_000 + 20_000 * i for i in range(5)]
+    only = spark.createDataFrame([("product_window", "lamp", end) for end in ends] + [("day", "20261001", 0), ("day", "20261002", 0)],
+                                 "kind string, key string, window_end_ms bigint")
+    found = lookups.answerable_keys(orders, only)
+    windows = {("product_window", "lamp", end) for end in ends[1:4]}
+    assert {tuple(row) for row in found.collect()} == windows | {("day", "20261001", 0)}
+    every = {tuple(row) for row in lookups.answerable_keys(orders).collect()}
+    assert every == windows | {("day", "20261001", 0), ("region_hour", "Zeist_Utrecht_NL_2026100100", 0)}
+    optimized = plan_of(found, capsys, "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "Aggregate" in optimized.split("LeftSemi")[1]
