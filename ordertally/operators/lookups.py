@@ -14,6 +14,8 @@ shuffled join above it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,47 +166,55 @@ def lookup_product_window(requests: DataFrame, sliding_counts: DataFrame) -> Dat
                          "window_start", "window_end", "units")
 
 
-def totals_as_of_calls(requests: DataFrame, sales: DataFrame) -> DataFrame:
+def totals_as_of_calls(requests: DataFrame, sales: DataFrame,
+                       keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Day and region-hour calls answered with the orders sent up to the time of each call.
 
     ``sales`` holds sums (``sale_amount``, ``order_count``) by ``day_key``, ``region_hour_key``
     and ``sent_at``. saleAmtOfDay and saleTotalAmtOfAddrAndHour give the amount, numOrderOfDay
     the count. Days without orders by then are omitted, such region-hours answered with null.
 
-    A key's sums are added up minute by minute, and within the minute of a call up to the
-    call. So neither a day's orders meet in one task, nor does each call meet each order.
+    A key's sales are added up minute by minute, and within the minute of a call up to the
+    call. So neither a day's orders meet in one task, nor does each call meet each order. Only
+    sales of a minute in which their own key was asked for are needed one by one.
+
+    ``keep`` may store a result that is used again, and compute it at once. Its size is then
+    known, so that a join with few keys does not shuffle the sales.
     """
-    calls = (split_request_keys(calls_of(requests, SALE_AMOUNT_OF_DAY, ORDERS_OF_DAY, SALE_AMOUNT_OF_REGION_HOUR))
-             .withColumn("by_day", F.col("fn") != SALE_AMOUNT_OF_REGION_HOUR)
-             .withColumnRenamed("requested_at", "at"))
-    asked = calls.select("by_day", "request_key").distinct()
-
-    def sums_by(column: str, by_day: bool) -> DataFrame:
-        named = asked.where(F.col("by_day") == by_day).select(F.col("request_key").alias(column))
-        return (sales.join(named, column, "left_semi").groupBy(F.col(column).alias("request_key"), F.col("sent_at").alias("at"))
-                .agg(F.sum("sale_amount").cast(TOTAL).alias("amount"), F.sum("order_count").alias("orders"))
-                .withColumn("by_day", F.lit(by_day)))
-
-    moments = (sums_by("day_key", True).unionByName(sums_by("region_hour_key", False))
-               .unionByName(calls, allowMissingColumns=True)
-               .withColumn("minute", F.date_trunc("minute", "at")))
-    key = ["by_day", "request_key"]
+    calls = keep(split_request_keys(calls_of(requests, SALE_AMOUNT_OF_DAY, ORDERS_OF_DAY, SALE_AMOUNT_OF_REGION_HOUR))
+                 .withColumnRenamed("requested_at", "at").withColumn("minute", F.date_trunc("minute", "at")))
+    of_region_hour = F.col("fn") == SALE_AMOUNT_OF_REGION_HOUR
+    by_day = _sums_up_to_calls(calls.where(~of_region_hour), sales, "day_key", keep).where(F.col("orders") > 0)
+    by_region_hour = _sums_up_to_calls(calls.where(of_region_hour), sales, "region_hour_key", keep)
+    return by_day.unionByName(by_region_hour).select(
+        "request_id", "pos", "fn", "request_key",
+        F.when((F.col("fn") != ORDERS_OF_DAY) & (F.col("orders") > 0), F.col("amount")).cast(TOTAL).alias("sale_amount"),
+        F.when(F.col("fn") == ORDERS_OF_DAY, F.col("orders")).alias("order_count"))
+
+
+def _sums_up_to_calls(calls: DataFrame, sales: DataFrame, column: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each call's key (``request_key``, ``at``, ``minute``) with ``amount`` and ``orders`` of the
+    sales that have it in ``column`` and were sent by then; 0 if there are none."""
+    place = ["request_key", "minute"]
+    sums = [F.sum("amount").cast(TOTAL).alias("amount"), F.sum("orders").alias("orders")]
+    sold = sales.select(F.col(column).alias("request_key"), F.date_trunc("minute", "sent_at").alias("minute"),
+                        F.col("sent_at").alias("at"), F.col("sale_amount").alias("amount"), F.col("order_count").alias("orders"))
+    named = keep(calls.select("request_key").distinct())
+    minutes = keep(named.join(sold, "request_key").groupBy(*place).agg(*sums))
+    asked = calls.select(*place).distinct()
+    shared = keep(asked.join(minutes, place, "left_semi"))
+
     # Rows of the same instant count as well: a range ends after its last equal row.
-    in_minute = Window.partitionBy(*key, "minute").orderBy("at").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(*key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = (moments.groupBy(*key, "minute").agg(F.sum("amount").alias("amount"), F.sum("orders").alias("orders"))
-               .select(*key, "minute", F.sum("amount").over(before).alias("amount_before"),
-                       F.sum("orders").over(before).alias("orders_before")))
-    answered = (moments.withColumns({"amount": F.sum("amount").over(in_minute), "orders": F.sum("orders").over(in_minute)})
-                .where(F.col("request_id").isNotNull()).join(minutes, [*key, "minute"]))
-    zero = F.lit(0)
-    amount = F.coalesce("amount", zero) + F.coalesce("amount_before", zero)
-    orders = F.coalesce("orders", zero) + F.coalesce("orders_before", zero)
-    return (answered.where((orders > 0) | ~F.col("by_day"))
-            .select("request_id", "pos", "fn", "request_key",
-                    F.when((F.col("fn") != ORDERS_OF_DAY) & (orders > 0), amount).cast(TOTAL).alias("sale_amount"),
-                    F.when(F.col("fn") == ORDERS_OF_DAY, orders).alias("order_count")))
+    in_minute = Window.partitionBy(*place).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("request_key").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (minutes.unionByName(asked, allowMissingColumns=True).groupBy(*place).agg(*sums)
+               .select(*place, F.sum("amount").over(before).alias("amount_before"), F.sum("orders").over(before).alias("orders_before")))
+    within = (shared.join(sold, place).unionByName(calls, allowMissingColumns=True)
+              .withColumns({"amount": F.sum("amount").over(in_minute), "orders": F.sum("orders").over(in_minute)})
+              .where(F.col("request_id").isNotNull()))
+    total = lambda name: F.coalesce(name, F.lit(0)) + F.coalesce(f"{name}_before", F.lit(0))
+    return within.join(earlier, place).select(
+        "request_id", "pos", "fn", "request_key", total("amount").alias("amount"), total("orders").alias("orders"))
 
 
 # Which totals a lookup function reads.

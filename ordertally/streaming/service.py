@@ -30,7 +30,7 @@ from ordertally.streaming import jobs
 from ordertally.streaming.runs import CONTINUOUS
 from ordertally.streaming.store import BatchTable
 
-# Sales by the moment they were sent, from which a call's answer is summed.
+# Orders with the moment they were sent, from which a call's answer is summed.
 SENT_SALES = T.StructType([
     T.StructField("region_hour_key", T.StringType()),
     T.StructField("sent_at", T.TimestampType()),
@@ -68,8 +68,9 @@ class OrderService:
             self.wait_for(orders, calls.agg(F.max("requested_at")).first()[0])
             self.answer_calls(calls, batch_id)
 
-        calls = (call_stream.writeStream.foreachBatch(answer)
-                 .option("checkpointLocation", f"{self.root}/checkpoint/calls").trigger(**trigger).start())
+        with jobs.query_settings(self.spark, jobs.FEW_PARTITIONS):
+            calls = (call_stream.writeStream.foreachBatch(answer)
+                     .option("checkpointLocation", f"{self.root}/checkpoint/calls").trigger(**trigger).start())
         return orders, calls
 
     def wait_for(self, orders: StreamingQuery, asked: dt.datetime | None) -> None:
@@ -83,14 +84,24 @@ class OrderService:
         idle.cancel()
 
     def take_orders(self, orders: DataFrame, batch_id: int) -> None:
-        """Publish what a batch of new orders changes."""
-        keyed = records.with_region_hour_key(records.with_day_key(orders))
-        sales = keyed.groupBy("day_key", "region_hour_key", "sent_at").agg(totals.sale_amount(), totals.order_count())
-        self.sales.write(sales, batch_id)
-        self.daily.make_room(["day_key"], batch_id, self.versions)
-        jobs.daily_totals_publisher(self.daily)(orders, batch_id)
-        jobs.region_hour_publisher(self.cells, self.versions)(orders, batch_id)
-        newest = orders.agg(F.max("sent_at")).first()[0]
+        """Publish what a batch of new orders changes.
+
+        The orders are read twice: to store each with its send time, as hardly two share a region
+        and a moment, and to sum them by region and hour. All totals come from these sums.
+        """
+        keyed = records.with_hour_key(records.with_region_hour_key(records.with_day_key(orders)))
+        self.sales.write(keyed.select("day_key", "region_hour_key", "sent_at", F.col("price").alias("sale_amount"),
+                                      F.lit(1).alias("order_count")), batch_id)
+        hours = keyed.groupBy("day_key", *jobs.REGION_HOUR).agg(
+            totals.sale_amount(), totals.order_count(), F.max("sent_at").alias("newest")).persist()
+        try:
+            days = hours.groupBy("day_key").agg(totals.sale_amount("sale_amount"), F.sum("order_count").alias("order_count"))
+            self.daily.make_room(["day_key"], batch_id, self.versions)
+            jobs.add_to_totals(self.daily, ["day_key"], days, batch_id, jobs.MEASURES, "day_key")
+            jobs.add_to_region_hours(self.cells, hours.select(*jobs.REGION_HOUR, *jobs.MEASURES), batch_id, self.versions)
+            newest = hours.agg(F.max("newest")).first()[0]
+        finally:
+            hours.unpersist()
         self.newest = max(filter(None, (self.newest, newest)), default=None)
 
     def answer_calls(self, calls: DataFrame, batch_id: int) -> None:
@@ -100,7 +111,18 @@ class OrderService:
             .otherwise(F.col("request_key")).alias("day")).distinct()
         days = [row["day"] for row in named.where(F.col("day").rlike("^[0-9]{8}$")).collect()]
         sales = self.sales.rows().where(F.col("day_key").isin(days))
-        self.answers.write(lookups.totals_as_of_calls(calls, sales), batch_id)
+        kept = []
+
+        def keep(rows: DataFrame) -> DataFrame:
+            kept.append(rows.persist())
+            rows.count()
+            return rows
+
+        try:
+            self.answers.write(lookups.totals_as_of_calls(calls, sales, keep), batch_id)
+        finally:
+            for rows in kept:
+                rows.unpersist()
 
     def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The new daily and region-hour totals that a batch published."""

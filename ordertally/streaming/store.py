@@ -138,12 +138,15 @@ class SeenIds:
 
         A batch that runs again gets the same rows again. Call :meth:`add` when they are used.
         """
+        new = batch.dropDuplicates(self.ids)
+        if batch_id == 0:  # nothing came earlier, so the batch need not be read for its times
+            return new
         first, last, days = batch.agg(F.min(self.time), F.max(self.time), F.collect_set(self._day().cast("string"))).first()
         schema = T.StructType([*batch.select(*self.ids, self.time).schema, T.StructField("batch_id", T.LongType())])
         # Only the folders of these days are listed, and files of other times are skipped.
         earlier = (read_or_empty(self.spark, f"{self.root}/day={{{','.join(sorted(days))}}}", schema)
                    .where(F.col(self.time).between(first, last) & (F.col("batch_id") < batch_id)))
-        return batch.dropDuplicates(self.ids).join(earlier.select(*self.ids), self.ids, "left_anti")
+        return new.join(earlier.select(*self.ids), self.ids, "left_anti")
 
     def add(self, new: DataFrame, batch_id: int) -> None:
         """Store the ids of the new rows of a batch, when everything else of the batch is stored.

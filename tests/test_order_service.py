@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertally import serve
+from ordertally.operators import lookups
 from ordertally.plans import lookup_reports_sql, order_reports_sql, repaired_totals, stream_jobs
 from ordertally.session import work_dir
 from ordertally.sources import topic
 from ordertally.streaming import jobs
+from ordertally.streaming.runs import AVAILABLE_NOW
 from ordertally.streaming.service import OrderService
+from ordertally.streaming.store import SeenIds
 from tests.made_up import HOUR_MS, line, order_log
 from tests.oracle import assert_same
 
@@ -102,6 +105,37 @@ def test_calls_are_answered_while_orders_keep_coming(spark):
     assert [r["order_count"] for r in service.answers.rows().collect()] == [2]
 
 
+def test_sales_are_taken_one_by_one_only_in_the_minutes_of_calls(spark):
+    minute, second = 60_000, 1_000
+    at = lambda df: df.withColumn("ms", F.timestamp_millis("ms"))
+    sales = at(spark.createDataFrame(
+        [("19700101", "x_1970010100", ms, Decimal(1), 1) for ms in (0, second, 5 * minute, 5 * minute + 2, 9 * minute)]
+        + [("19700102", "y_1970010200", 7 * minute, Decimal(1), 1)],
+        "day_key string, region_hour_key string, ms bigint, sale_amount decimal(28,2), order_count bigint"))
+    calls = at(spark.createDataFrame(
+        [(1, "numOrderOfDay", "19700101 19700102", 5 * minute + 1), (2, "saleAmtOfDay", "19700101", 7 * minute),
+         (3, "saleTotalAmtOfAddrAndHour", "x_1970010100 y_1970010200", 5 * minute + 2)],
+        "request_id bigint, fn string, args string, ms bigint"))
+    kept = []
+    answers = lookups.totals_as_of_calls(calls.withColumnRenamed("ms", "requested_at"), sales.withColumnRenamed("ms", "sent_at"),
+                                         lambda rows: kept.append(rows) or rows)
+    assert {(r["request_id"], r["pos"]): (r["sale_amount"], r["order_count"]) for r in answers.collect()} == {
+        (1, 0): (None, 3), (2, 0): (Decimal(3 + 1), None), (3, 0): (Decimal(4), None), (3, 1): (None, None)}
+    minutes = [{(r["request_key"], r["minute"].minute) for r in rows.collect()} for rows in kept if rows.columns == ["request_key", "minute"]]
+    assert minutes == [{("19700101", 5)}, {("x_1970010100", 5)}]
+
+
+def test_a_first_batch_is_not_read_for_its_times(spark):
+    """The raw lines of accepted orders are not kept either."""
+    unread = spark.range(1).select("id", F.raise_error(F.lit("read")).cast("timestamp").alias("at"))
+    assert SeenIds(spark, work_dir(spark, "test_first"), ["id"], "at").new_rows(unread, 0).columns == ["id", "at"]
+    folder, columns = work_dir(spark, "test_narrow"), []
+    order_log(spark, [(0, 0, 0, line(1))]).write.parquet(f"{folder}/order_log.parquet")
+    jobs.start_feed(topic.table_stream(spark, folder, "order_log"), f"{folder}/run",
+                    lambda orders, _: columns.extend(orders.columns), AVAILABLE_NOW).awaitTermination()
+    assert "price" in columns and not {"value", "msg_key", "consumer"} & set(columns)
+
+
 def test_trimming_removes_rows_from_storage(spark):
     schema = spark.createDataFrame([], "key string, batch_id bigint, n bigint").schema
     table = jobs.BatchTable(spark, work_dir(spark, "test_trim"), schema)
